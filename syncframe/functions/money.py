@@ -28,5 +28,5 @@ def line_sum(items: str | Column, field: str = "amount") -> Column:
     return F.aggregate(
         as_col(items),
         F.lit(0).cast("decimal(28,2)"),
-        lambda acc, x: acc + F.coalesce(x[field], F.lit(0)).cast("decimal(28,2)"),
+        lambda acc, x: (acc + F.coalesce(x[field], F.lit(0)).cast("decimal(28,2)")).cast("decimal(28,2)"),
     ).cast(MONEY)
