@@ -49,7 +49,7 @@ def summarize_runs(outcomes: DataFrame, by: list[str] | None = None) -> DataFram
         F.when(
             F.col("total") > 0, (F.col("created") + F.col("updated") + F.col("skipped")) / F.col("total")
         ).otherwise(F.lit(0.0)).alias("processed_rate"),
-        ((F.unix_micros("_last") - F.unix_micros("_first")) / 1e6).alias("duration_seconds"),
+        (F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")) / 1e6).alias("duration_seconds"),
     )
 
 
