@@ -289,3 +289,13 @@ def snapshot_key_health(spark: SparkSession, base: str, as_of: str = "2025-12-31
         (F.col("usable") == 0).alias("no_usable_key"),
         ((F.col("creates") > 0) & (F.col("matched") == 0) & (F.col("rows") > 0)).alias("all_creates"),
     )
+
+
+def outbox_payloads(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """The expense sync's payloads: one sparse JSON document per created or updated user, written
+    to the outbox partitioned by run, target and action, and returned as rows."""
+    run_dir = new_run_dir(spark, "outbox_payloads", out_dir)
+    run_id = run_dir.rsplit("=", 1)[-1]
+    plan = materialize(expense_plan(spark, base, as_of).drop("emp"), f"{run_dir}/plan")
+    write_outbox(user_payloads(plan, run_id), f"{run_dir}/outbox")
+    return spark.read.json(f"{run_dir}/outbox").select("run_id", "target", "action", "key", "payload")
