@@ -72,16 +72,15 @@ def stats(points: DataFrame) -> DataFrame:
     wanted = basic.select("series", F.array(lo, hi).alias("p")).select("series", F.explode(F.array_distinct("p")).alias("position"))
     mids = values_at(v, wanted).groupBy("series").agg(F.avg("value").alias("median"))
     x = basic.join(mids, "series", "left")
-    r = lambda c: F.bround(c, 6)
     return x.select(
         "series",
         "count",
         "sum",
-        r(F.col("mean")).alias("mean"),
-        r(F.col("median")).alias("median"),
-        r(F.col("min")).alias("min"),
-        r(F.col("max")).alias("max"),
-        r(F.when(F.col("count") >= 2, F.col("sd")).otherwise(F.lit(0.0))).alias("stddev"),
+        F.bround(F.col("mean"), 6).alias("mean"),
+        F.bround(F.col("median"), 6).alias("median"),
+        F.bround(F.col("min"), 6).alias("min"),
+        F.bround(F.col("max"), 6).alias("max"),
+        F.bround(F.when(F.col("count") >= 2, F.col("sd")).otherwise(F.lit(0.0)), 6).alias("stddev"),
     )
 
 

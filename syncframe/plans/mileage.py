@@ -56,6 +56,14 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _text_date(c: str | Column) -> Column:
+    return F.date_format(c, "yyyy-MM-dd")
+
+
+def _fail_blank(c: str | Column) -> Column:
+    return F.when(is_blank(c), F.lit("FAIL"))
+
+
 def first_attribute(attrs: str | Column, name: str) -> Column:
     """Value of the first attribute with exactly this name, blank as null."""
     attrs = F.col(attrs) if isinstance(attrs, str) else attrs
@@ -247,14 +255,13 @@ def mileage_driver_sync(
 def next_driver_snapshot(target: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
     """Target drivers overlaid with planned changes (updates keep their start date), plus creates."""
     cur = latest_targets(target)
-    text_date = lambda c: F.date_format(c, "yyyy-MM-dd")
     new = changes.select(
         F.col("employee_number").alias("client_employee_id1"),
         F.col("action").alias("_action"),
         F.col("program_id").alias("d_program_id"),
         *[F.col(c).alias(f"d_{c}") for c in ["first_name", "last_name", "email", "address1", "address2", "city", "state_province", "country", "postal_code", "phone", "alternate_phone"]],
-        F.coalesce(text_date("start_date"), F.lit(as_of)).alias("d_start_date"),
-        *[text_date(c).alias(f"d_{c}") for c in ["end_date", "leave_start_date", "leave_end_date"]],
+        F.coalesce(_text_date("start_date"), F.lit(as_of)).alias("d_start_date"),
+        *[_text_date(c).alias(f"d_{c}") for c in ["end_date", "leave_start_date", "leave_end_date"]],
         F.col("custom_variables").alias("d_custom_variables"),
     )
     x = cur.join(new, "client_employee_id1", "full_outer")
@@ -277,10 +284,9 @@ def driver_drift(spark: SparkSession, base: str) -> DataFrame:
     Custom attributes are compared by name for the attributes HR has."""
     target = _t(spark, base, "driver_target")
     d = built_drivers(spark, base, target)
-    text_date = lambda c: F.date_format(c, "yyyy-MM-dd")
     hr = d.select(
         "employee_number",
-        *[blank_null(F.col(f) if f not in ("end_date", "leave_start_date", "leave_end_date") else text_date(f)).alias(f) for f in DRIFT_FIELDS],
+        *[blank_null(F.col(f) if f not in ("end_date", "leave_start_date", "leave_end_date") else _text_date(f)).alias(f) for f in DRIFT_FIELDS],
         "custom_variables",
     )
     t = latest_targets(target).select(
@@ -341,16 +347,15 @@ def audit_new_hires(spark: SparkSession, base: str) -> DataFrame:
         F.col("client_employee_id1").alias("employee_number"), F.lit(True).alias("_in")
     )
     x = x.join(in_target, "employee_number", "left")
-    fail_blank = lambda c: F.when(is_blank(c), F.lit("FAIL"))
     checks = [
         ("program", F.when(F.col("program_id").isNull(), F.lit("FAIL"))),
-        ("first_name", fail_blank("per.first_name")),
-        ("last_name", fail_blank("per.last_name")),
-        ("email", fail_blank("per.email_address")),
-        ("address1", fail_blank("per.address_line1")),
-        ("city", fail_blank("per.address_city")),
-        ("state", fail_blank("per.address_state")),
-        ("postal_code", fail_blank("per.address_zip_code")),
+        ("first_name", _fail_blank("per.first_name")),
+        ("last_name", _fail_blank("per.last_name")),
+        ("email", _fail_blank("per.email_address")),
+        ("address1", _fail_blank("per.address_line1")),
+        ("city", _fail_blank("per.address_city")),
+        ("state", _fail_blank("per.address_state")),
+        ("postal_code", _fail_blank("per.address_zip_code")),
         ("in_target", F.when(F.col("_in"), F.lit("WARN"))),
         ("start_date", F.when(is_blank("emp.original_hire_date"), F.lit("WARN"))),
     ]
