@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from syncframe.functions import first_given, first_nonblank, nonblank, trimmed, trimmed_lower
 from syncframe.operators.hr import EMP_KEY, strip_zeros
 from syncframe.operators.keys import bounded_broadcast, pick_per_key, usable_keys
+from syncframe.sources.tables import shared_dir
 
 # ---------------------------------------------------------------- supervisor email
 
@@ -205,7 +206,7 @@ def chain_depth(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     node, the nodes left point into a cycle and get null depth and top.  Each round's state is
     checkpointed, so lineage stays short and a lost executor recomputes one round at most.
     """
-    spark = edges.sparkSession
+    shared_dir(edges.sparkSession)
     e = edges.select("employee_id", F.col("supervisor_id").alias("ptr"))
     tops = (
         e.where(F.col("ptr").isNotNull())

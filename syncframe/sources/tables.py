@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by `spark.checkpoint.dir`; every job writes under it."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder named by `spark.checkpoint.dir`; every job writes under it and
+    checkpoints into it.
+
+    On a cluster the setting must be present (a folder every executor can reach).  Only a
+    session with a `local` master, where the driver's machine is the whole cluster, gets a
+    fresh folder of its own when the setting is missing.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        path = tempfile.mkdtemp(prefix="syncframe-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
