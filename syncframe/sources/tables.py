@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def feed_schema(spark: SparkSession, base: str, name: str):
+    """Schema of a feed landed as one or more `<base>/<name>*.parquet` files."""
+    return spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(base).schema
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`; every job writes under it and
     checkpoints into it.

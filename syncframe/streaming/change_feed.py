@@ -1,38 +1,94 @@
 """Incremental expense user sync from the HR employment change feed.
 
-The employment feed is read as a stream.  Each micro-batch keeps, per (employee number,
-company), the row with the latest change time (dated rows beat undated ones; ties and undated
-keys take the highest row_no) and merges it with the stored latest row per key.  A change older
-than the one already applied for its key therefore loses; undated and late rows are still
-compared.  The merge is associative, so any split into batches, a restart from the checkpoint or
-a replayed batch gives the same final state as one batch.
+The employment feed is read as a stream.  The only state kept between micro-batches is, per
+(employee number, company), the change order of the row applied last: whether it was dated, its
+change time and its row_no.  A row applies when it is newer in that order than the stored one:
+dated rows beat undated ones, later change times beat earlier ones, and ties take the higher
+row_no.  So a change older than the one already applied for its key is ignored, while undated
+and late rows are still compared.
+
+Each micro-batch writes the rows it applied as the version `changes/batch=<id>`.  A replayed
+batch sees the same state (the state store commits with the batch) and rewrites the same
+version, so a restart from the checkpoint gives the same result as one uninterrupted run.  The
+current HR view is the latest applied row per key over all versions, and the plan is taken
+from it against the expense user snapshot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from syncframe.functions import change_time
 from syncframe.operators.hr import EMP_KEY
 from syncframe.plans.expense import EMPLOYMENT_COLS, desired_users, plan_users
-from syncframe.sources.tables import new_run_dir, read_table
-from syncframe.streaming.versions import latest_version, previous_version, write_batch_version
+from syncframe.sources.tables import feed_schema, new_run_dir, read_table
+from syncframe.streaming.versions import committed_versions
+
+ORDER_COLS = ["dated", "changed_us", "row_no"]
+STATE_SCHEMA = "dated boolean, changed_us long, row_no long"
+# Stand-in change time of undated rows when orders are compared (they lose to any dated row anyway).
+_NO_TIME = -(2**63)
+
+
+def with_change_order(rows: DataFrame) -> DataFrame:
+    """Adds the change order: dated, changed_us (UTC microseconds, null when undated)."""
+    changed = change_time("date_time_changed")
+    return rows.withColumn("changed_us", F.unix_micros(changed)).withColumn("dated", F.col("changed_us").isNotNull())
 
 
 def latest_change_per_key(rows: DataFrame) -> DataFrame:
-    """One row per key: the latest (dated first, change time, row_no)."""
-    rows = rows.withColumn("changed_at", change_time("date_time_changed"))
-    order = F.struct(F.col("changed_at").isNotNull().alias("dated"), F.col("changed_at"), F.col("row_no"))
+    """One row per key: the latest by (dated, change time, row_no)."""
+    if "changed_us" not in rows.columns:
+        rows = with_change_order(rows)
+    order = F.struct(*ORDER_COLS)
     rest = [c for c in rows.columns if c not in EMP_KEY]
     return rows.groupBy(*EMP_KEY).agg(F.max_by(F.struct(*rest), order).alias("_r")).select(*EMP_KEY, "_r.*")
 
 
-def merge_changes(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    latest = latest_change_per_key(batch.select(*EMPLOYMENT_COLS))
-    if state is None:
-        return latest
-    return latest_change_per_key(state.drop("changed_at").unionByName(latest.drop("changed_at")))
+def _order_key(dated, changed_us, row_no) -> tuple:
+    return (bool(dated), _NO_TIME if pd.isna(changed_us) else int(changed_us), int(row_no))
+
+
+def newer_than_applied(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one key: the newest row of this micro-batch when it beats the stored change order.
+
+    The key's rows arrive as Arrow-sized chunks and only the running best row is kept, so a key
+    with many resends never needs more than one chunk in memory.
+    """
+    best, best_key = None, None
+    for pdf in chunks:
+        if pdf.empty:
+            continue
+        ranks = pdf.assign(_t=pdf["changed_us"].fillna(_NO_TIME).astype("int64"))
+        top = ranks.sort_values(["dated", "_t", "row_no"], kind="mergesort").iloc[-1]
+        k = _order_key(top["dated"], top["changed_us"], top["row_no"])
+        if best_key is None or k > best_key:
+            best, best_key = top.drop(labels=["_t"]), k
+    if best is None:
+        return
+    if state.exists and _order_key(*state.get) >= best_key:
+        return
+    changed_us = None if best_key[1] == _NO_TIME else best_key[1]
+    state.update((best_key[0], changed_us, best_key[2]))
+    out = pd.DataFrame([best.to_dict()])
+    out["changed_us"] = pd.array([changed_us], dtype="Int64")
+    out["row_no"] = pd.array([best_key[2]], dtype="Int64")
+    out["dated"] = best_key[0]
+    yield out
+
+
+def applied_rows(spark: SparkSession, changes_root: str, schema) -> DataFrame:
+    """The latest applied row per key over every committed change version."""
+    versions = committed_versions(spark, changes_root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    paths = [f"{changes_root}/batch={v}" for v in versions]
+    return latest_change_per_key(spark.read.schema(schema).parquet(*paths))
 
 
 def change_stream_sync(
@@ -41,34 +97,39 @@ def change_stream_sync(
     state_dir: str | None = None,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Run the change feed to the end (available-now trigger) and return the resulting plan.
+    """Run the change feed to its end (available-now trigger) and return the resulting plan.
 
-    `state_dir` holds the stream checkpoint and the per-batch state versions; pass the same folder
-    to resume a stopped run.
+    `base` holds the feed files (`employment*.parquet`) with person and expense_target.  `state_dir`
+    holds the stream checkpoint and the change versions; pass the same folder to resume a stopped
+    run or to pick up files that arrived since.
     """
     root = state_dir or new_run_dir(spark, "change_stream_sync")
-    schema = read_table(spark, base, "employment").schema
-    source = (
+    schema = feed_schema(spark, base, "employment")
+    feed = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "employment*.parquet")
         .parquet(base)
+        .select(*EMPLOYMENT_COLS)
+    )
+    ordered = with_change_order(feed)
+    out_schema = ordered.schema
+    applied = ordered.groupBy(*EMP_KEY).applyInPandasWithState(
+        newer_than_applied, out_schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    state_root = f"{root}/state"
+    changes_root = f"{root}/changes"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(batch.sparkSession, state_root, batch_id)
-        write_batch_version(merge_changes(prev, batch), state_root, batch_id)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes_root}/batch={batch_id}")
 
     query = (
-        source.writeStream.foreachBatch(apply)
+        applied.writeStream.foreachBatch(write_changes)
+        .outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    state = latest_version(spark, state_root)
-    if state is None:
-        state = spark.createDataFrame([], read_table(spark, base, "employment").select(*EMPLOYMENT_COLS).schema)
-    plan = plan_users(desired_users(state.select(*EMPLOYMENT_COLS), read_table(spark, base, "person")), read_table(spark, base, "expense_target"))
+    current = applied_rows(spark, changes_root, out_schema).select(*EMPLOYMENT_COLS)
+    plan = plan_users(desired_users(current, read_table(spark, base, "person")), read_table(spark, base, "expense_target"))
     return plan.select(*EMP_KEY, "email", "action", "target_id")

@@ -1,58 +1,91 @@
 """Live run summaries from the outcomes log read as a stream.
 
-Each micro-batch adds its partial counts per (run_id, UTC day of ts) to the previous version of
-the summary table; late rows simply add to their day, so every row counts however late it is.
+A streaming aggregation keeps the counts per (run_id, UTC day of ts) in the state store and, in
+update mode, emits each micro-batch the current counts of every (run, day) it touched.  Those
+updates are written as the version `updates/batch=<id>`; the current summary is the newest
+update of each (run, day).  There is no watermark: a row that arrives days after its run still
+adds to its day.  A replayed batch rewrites its own version with the same counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from syncframe.operators.runs import ACTION_CLASSES, action_class
-from syncframe.sources.tables import new_run_dir, read_table
-from syncframe.streaming.versions import latest_version, previous_version, write_batch_version
+from syncframe.sources.tables import feed_schema, new_run_dir
+from syncframe.streaming.versions import committed_versions
 
 COUNTS = ["total", *ACTION_CLASSES.keys()]
+_MICROS_PER_DAY = 86_400_000_000
 
 
-def partial_counts(outcomes: DataFrame) -> DataFrame:
+def utc_day(ts: str | Column, zoned: bool = True) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone.
+
+    A zoned timestamp is an instant; a timestamp without zone holds UTC wall time as landed.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    if not zoned:
+        return F.to_date(ts)
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+
+
+def counts_per_run_day(outcomes: DataFrame) -> DataFrame:
     cls = action_class("action")
-    return outcomes.groupBy("run_id", F.to_date("ts").alias("day")).agg(
+    zoned = not isinstance(outcomes.schema["ts"].dataType, TimestampNTZType)
+    return outcomes.groupBy("run_id", utc_day("ts", zoned).alias("day")).agg(
         F.count(F.lit(1)).alias("total"), *[F.count_if(cls == c).alias(c) for c in ACTION_CLASSES]
     )
 
 
-def merge_counts(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    part = partial_counts(batch)
-    if prev is None:
-        return part
-    return prev.unionByName(part).groupBy("run_id", "day").agg(*[F.sum(c).alias(c) for c in COUNTS])
+def with_rate(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        "run_id",
+        "day",
+        *[F.col(c).cast("long").alias(c) for c in ["total", "created", "updated", "skipped", "errors"]],
+        (100.0 * (F.col("total") - F.col("errors")) / F.col("total")).alias("success_rate"),
+    )
+
+
+def current_counts(spark: SparkSession, updates_root: str, schema) -> DataFrame:
+    """The newest update of each (run, day) over every committed version."""
+    versions = committed_versions(spark, updates_root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    u = spark.read.schema(schema).parquet(*[f"{updates_root}/batch={v}" for v in versions]).withColumn(
+        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("long")
+    )
+    return u.groupBy("run_id", "day").agg(F.max_by(F.struct(*COUNTS), "_batch").alias("c")).select("run_id", "day", "c.*")
 
 
 def run_summary_stream(spark: SparkSession, base: str, state_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Per (run_id, day): outcome counts and success rate, kept current batch by batch."""
+    """Per (run_id, UTC day): outcome counts and success rate, kept current batch by batch.
+
+    `state_dir` holds the checkpoint (with the aggregation state) and the update versions; pass the
+    same folder to resume or to take in outcome files that arrived since.
+    """
     root = state_dir or new_run_dir(spark, "run_summary_stream")
-    schema = read_table(spark, base, "outcomes").schema
+    schema = feed_schema(spark, base, "outcomes")
     source = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "outcomes*.parquet")
         .parquet(base)
     )
-    state_root = f"{root}/summary"
+    counts = counts_per_run_day(source.select("run_id", "action", "ts"))
+    updates_root = f"{root}/updates"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_version(merge_counts(previous_version(batch.sparkSession, state_root, batch_id), batch), state_root, batch_id)
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}")
 
-    q = source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    s = latest_version(spark, state_root)
-    if s is None:
-        s = merge_counts(None, spark.createDataFrame([], schema))
-    return s.select(
-        "run_id",
-        "day",
-        *[F.col(c).cast("long").alias(c) for c in ["total", "created", "updated", "skipped", "errors"]],
-        (100.0 * (F.col("total") - F.col("errors")) / F.col("total")).alias("success_rate"),
+    q = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write_updates)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    q.awaitTermination()
+    return with_rate(current_counts(spark, updates_root, counts.schema))

@@ -1,12 +1,12 @@
-"""Versioned tables written by micro-batches.
+"""Versions written by micro-batches.
 
-Batch N writes `<root>/batch=N` from the latest earlier version plus its own input, so replaying
-a batch rewrites the same version from the same inputs and changes nothing.
+Batch N writes `<root>/batch=N` (overwriting on a replay, so a replayed batch rewrites the same
+version).  A version counts once its `_SUCCESS` marker exists.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, root: str):
@@ -26,19 +26,3 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         if name.startswith("batch=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
-
-
-def previous_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    earlier = [v for v in committed_versions(spark, root) if v < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{root}/batch={earlier[-1]}")
-
-
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(f"{root}/batch={versions[-1]}") if versions else None
-
-
-def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
