@@ -62,6 +62,10 @@ def redact_text(c: Column, profile: str = "expense", max_len: int | None = None)
     for name, pattern, placeholder in PII_PATTERNS:
         if name in PROFILE_SKIPS[profile]:
             continue
+        if name == "email":
+            # An email needs an '@'; most texts have none, so the costly scan is skipped for them.
+            out = F.when(out.contains("@"), F.regexp_replace(out, _unicode(pattern), placeholder)).otherwise(out)
+            continue
         out = F.regexp_replace(out, _unicode(pattern), placeholder)
     if max_len is not None:
         out = F.when(F.length(out) > max_len, F.concat(F.substring(out, 1, max_len), F.lit(TRUNCATION_MARK))).otherwise(out)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.functions import blank_null, first_given, first_nonblank, is_blank, nonblank, trimmed, trimmed_lower
-from syncframe.operators.enrich import resolve_supervisor_email
+from syncframe.operators.enrich import lookup_cost_center, match_budget, resolve_supervisor_email
 from syncframe.operators.hr import (
     EMP_KEY,
     active_code,
@@ -27,6 +27,7 @@ from syncframe.operators.hr import (
 )
 from syncframe.operators.keys import pick_per_key
 from syncframe.operators.runs import summarize_runs
+from syncframe.sources.decoders import department_records
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
@@ -46,6 +47,10 @@ EMPLOYMENT_COLS = [
     "date_time_changed",
 ]
 PERSON_COLS = ["row_no", "employee_id", "first_name", "last_name", "email_address", "work_phone", "mobile_phone"]
+# Employment fields the user payload's manager, cost center and budget are built from.
+ENRICHMENT_COLS = [
+    "supervisor_email_address", "supervisor_employee_id", "supervisor_employee_number", "supervisor", "cost_center", "cost_center_code",
+]
 
 
 def desired_users(
@@ -163,8 +168,26 @@ def apply_user_plan(target: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def enrich_users(
+    users: DataFrame, employment: DataFrame, supervisor: DataFrame, person: DataFrame, org_level: DataFrame, pages: DataFrame
+) -> DataFrame:
+    """Adds manager (the supervisor email, first successful lookup), cost_center (the expense label
+    of the employee's cost center) and budget (first department containing its leading digits).
+
+    `users` holds one row per (employee_number, company_id) with the employment row as struct `emp`.
+    """
+    mgr = resolve_supervisor_email(users.select(*EMP_KEY, "emp"), employment, supervisor, person)
+    x = users.join(mgr.select(*EMP_KEY, F.col("supervisor_email").alias("manager")), EMP_KEY, "left")
+    x = x.withColumn("_cc", first_given("emp.cost_center", "emp.cost_center_code"))
+    x = lookup_cost_center(x, org_level, code_col="_cc").drop("travel_cost_center").withColumnRenamed("expense_cost_center", "cost_center")
+    x = match_budget(x, department_records(pages), raw_col="_cc").drop("prefix")
+    return x.drop("_cc")
+
+
 def user_payloads(plan: DataFrame, run_id: str) -> DataFrame:
-    """Sparse JSON payload per create and update: blank fields are left out."""
+    """Sparse JSON payload per create and update: blank fields are left out.  Manager, cost center
+    and budget are included when the plan carries them."""
+    extra = [(c, name) for c, name in [("manager", "managerEmail"), ("cost_center", "costCenter"), ("budget", "budget")] if c in plan.columns]
     body = F.to_json(
         F.struct(
             F.col("email").alias("email"),
@@ -173,6 +196,8 @@ def user_payloads(plan: DataFrame, run_id: str) -> DataFrame:
             F.col("role").alias("role"),
             F.col("phone").alias("phone"),
             F.col("employee_number").alias("externalId"),
+            F.lit(False).alias("retired"),
+            *[blank_null(F.col(c)).alias(name) for c, name in extra],
         )
     )
     return plan.where(F.col("action").isin("create", "update")).select(
@@ -187,11 +212,13 @@ def user_payloads(plan: DataFrame, run_id: str) -> DataFrame:
 PLAN_COLUMNS = ["employee_number", "company_id", "email", "action", "target_id", "changed_fields"]
 
 
-def expense_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", days: int | None = None, job_codes=None) -> DataFrame:
+def expense_plan(
+    spark: SparkSession, base: str, as_of: str = "2025-12-31", days: int | None = None, job_codes=None, extra_employment_cols=()
+) -> DataFrame:
     employment = read_table(spark, base, "employment")
     person = read_table(spark, base, "person")
     target = read_table(spark, base, "expense_target")
-    return plan_users(desired_users(employment, person, as_of, days, job_codes), target)
+    return plan_users(desired_users(employment, person, as_of, days, job_codes, extra_employment_cols), target)
 
 
 def expense_user_sync(
@@ -204,14 +231,22 @@ def expense_user_sync(
 ) -> DataFrame:
     """Plan every HR employee against the expense user snapshot and deliver the run.
 
-    Writes, under a fresh run folder: the plan, the outbox payloads, the next user snapshot
-    version, the outcomes and their summary.  Returns the written plan.
+    Writes, under a fresh run folder: the plan, the outbox payloads (with manager, cost center and
+    budget), the next user snapshot version, the outcomes and their summary.  Returns the plan.
     """
     run_dir = new_run_dir(spark, "expense_user_sync", out_dir)
     run_id = run_dir.rsplit("=", 1)[-1]
     target = read_table(spark, base, "expense_target")
-    plan = materialize(expense_plan(spark, base, as_of, days, job_codes).drop("emp"), f"{run_dir}/plan")
-    write_outbox(user_payloads(plan, run_id), f"{run_dir}/outbox")
+    plan = materialize(expense_plan(spark, base, as_of, days, job_codes, ENRICHMENT_COLS), f"{run_dir}/plan")
+    changes = enrich_users(
+        plan.where(F.col("action").isin("create", "update")),
+        read_table(spark, base, "employment"),
+        read_table(spark, base, "supervisor"),
+        read_table(spark, base, "person"),
+        read_table(spark, base, "org_level"),
+        read_table(spark, base, "landed_pages"),
+    )
+    write_outbox(user_payloads(changes, run_id), f"{run_dir}/outbox")
     write_version(apply_user_plan(target, plan).drop("target_id"), f"{run_dir}/snapshots/expense_users", run_id)
     outcomes = materialize(outcome_rows(plan, run_id, "expense", "employee_number"), f"{run_dir}/outcomes")
     summarize_runs(outcomes).write.parquet(f"{run_dir}/summary")
