@@ -146,7 +146,8 @@ def driver_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def travel_columns() -> list:
-    cc = F.regexp_replace(first_nonblank("per.country_code"), r"^\+", "")
+    # The dialling code with a leading + dropped first; blank (or only "+") falls back to 1.
+    cc = trimmed(F.regexp_replace(F.trim("per.country_code"), r"^\+", ""))
     number = first_nonblank("per.work_phone", "per.mobile_phone", "per.home_phone")
     gender = trimmed_upper("per.gender")
     return [
