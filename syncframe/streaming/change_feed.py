@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,24 +63,21 @@ def newer_than_applied(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupS
     """
     best, best_key = None, None
     for pdf in chunks:
-        if pdf.empty:
+        n = len(pdf)
+        if n == 0:
             continue
-        ranks = pdf.assign(_t=pdf["changed_us"].fillna(_NO_TIME).astype("int64"))
-        top = ranks.sort_values(["dated", "_t", "row_no"], kind="mergesort").iloc[-1]
-        k = _order_key(top["dated"], top["changed_us"], top["row_no"])
+        if n == 1:
+            i = 0
+        else:
+            times = pdf["changed_us"].fillna(_NO_TIME).to_numpy(dtype="int64")
+            i = int(np.lexsort((pdf["row_no"].to_numpy(), times, pdf["dated"].to_numpy()))[-1])
+        k = _order_key(pdf["dated"].iat[i], pdf["changed_us"].iat[i], pdf["row_no"].iat[i])
         if best_key is None or k > best_key:
-            best, best_key = top.drop(labels=["_t"]), k
-    if best is None:
+            best, best_key = pdf.iloc[[i]], k
+    if best is None or (state.exists and _order_key(*state.get) >= best_key):
         return
-    if state.exists and _order_key(*state.get) >= best_key:
-        return
-    changed_us = None if best_key[1] == _NO_TIME else best_key[1]
-    state.update((best_key[0], changed_us, best_key[2]))
-    out = pd.DataFrame([best.to_dict()])
-    out["changed_us"] = pd.array([changed_us], dtype="Int64")
-    out["row_no"] = pd.array([best_key[2]], dtype="Int64")
-    out["dated"] = best_key[0]
-    yield out
+    state.update((best_key[0], None if best_key[1] == _NO_TIME else best_key[1], best_key[2]))
+    yield best
 
 
 def applied_rows(spark: SparkSession, changes_root: str, schema) -> DataFrame:
