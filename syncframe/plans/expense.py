@@ -29,7 +29,7 @@ from syncframe.operators.keys import pick_per_key
 from syncframe.operators.runs import summarize_runs
 from syncframe.sources.decoders import department_records
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
-from syncframe.sources.tables import materialize, new_run_dir, read_table
+from syncframe.sources.tables import materialize, new_run_dir, read_table, shared_dir
 
 USER_FIELDS = ["email", "first_name", "last_name", "role", "phone"]
 DEFAULT_ROLE = "MEMBER"
@@ -105,6 +105,10 @@ def plan_users(desired: DataFrame, target: DataFrame) -> DataFrame:
     Rows without an email bypass the join, so null keys never pile into one partition.
     """
     targets = usable_targets(target)
+    # The desired users feed three branches (winners, matches, rows without email); a checkpoint in
+    # the shared folder computes their joins once and cuts the lineage.
+    shared_dir(desired.sparkSession)
+    desired = desired.checkpoint()
     with_email = desired.where(F.col("email").isNotNull())
     winners = with_email.groupBy("email").agg(F.max("employment_row").alias("_winner"))
     matched = with_email.join(winners, "email").join(

@@ -30,7 +30,7 @@ from syncframe.operators.runs import summarize_runs
 from syncframe.plans.hr import driver_columns
 from syncframe.sources.decoders import location_records
 from syncframe.sources.sinks import outcome_rows, write_outbox, write_version
-from syncframe.sources.tables import materialize, new_run_dir, read_table
+from syncframe.sources.tables import materialize, new_run_dir, read_table, shared_dir
 
 # Driver fields compared between HR-built and target drivers.
 DRIFT_FIELDS = [
@@ -294,7 +294,9 @@ def driver_drift(spark: SparkSession, base: str) -> DataFrame:
         *[blank_null(F.col(f)).alias(f"t_{f}") for f in DRIFT_FIELDS],
         F.col("custom_variables").alias("t_custom_variables"),
     )
-    x = hr.join(t, "employee_number", "inner")
+    # The joined pairs feed the field diff and both attribute sides: compute them once.
+    shared_dir(spark)
+    x = hr.join(t, "employee_number", "inner").checkpoint()
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("hr_value"), F.col(f"t_{f}").alias("target_value")) for f in DRIFT_FIELDS])
     plain = x.select("employee_number", F.inline(fields)).where(~F.col("hr_value").eqNullSafe(F.col("target_value")))
     plain = plain.withColumn("change", F.when(F.col("hr_value").isNotNull(), "UPDATE").otherwise("CLEAR"))

@@ -204,8 +204,9 @@ def created_id(prefix: str, key: F.Column) -> F.Column:
 def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Plan every vendor record against the expense-system vendors and deliver payloads and snapshot."""
     pages = _t(spark, base, "landed_pages")
-    targets = decoders.vendor_records(pages)
     run = new_run_dir(spark, "vendor_sync", out_dir)
+    # Target vendors feed both match keys, the latest-record lookup and the next snapshot: parse once.
+    targets = materialize(decoders.vendor_records(pages), f"{run}/targets")
     run_id = run.rsplit("=", 1)[-1]
     plan = materialize(plan_vendors(_t(spark, base, "vendor_feed"), targets), f"{run}/plan")
     changes = plan.where(F.col("action").isin("create", "update"))
@@ -333,10 +334,12 @@ def invoice_payload() -> F.Column:
 def invoice_sync(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validate invoice records, map vendors and plan them against the expense-system bills."""
     pages = _t(spark, base, "landed_pages")
-    bills = decoders.decode_bills(pages)
     run = new_run_dir(spark, "invoice_sync", out_dir)
     run_id = run.rsplit("=", 1)[-1]
-    plan = materialize(plan_invoices(_t(spark, base, "invoice_feed"), bills, decoders.vendor_id_map(pages)), f"{run}/plan")
+    # Target bills feed both match keys, the latest-record lookup and the next snapshot: parse once.
+    bills = materialize(decoders.decode_bills(pages), f"{run}/targets/bills")
+    vendor_map = materialize(decoders.vendor_id_map(pages), f"{run}/targets/vendor_map")
+    plan = materialize(plan_invoices(_t(spark, base, "invoice_feed"), bills, vendor_map), f"{run}/plan")
     plan.where("invalid").select("row_no", "errors").write.parquet(f"{run}/quarantined")
     changes = plan.where(F.col("action").isin("create", "update"))
     write_outbox(

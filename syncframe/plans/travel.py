@@ -22,7 +22,7 @@ from syncframe.operators.matching import match_cascade
 from syncframe.plans.hr import travel_columns
 from syncframe.sources import decoders
 from syncframe.sources.sinks import outcome_rows, write_outbox
-from syncframe.sources.tables import materialize, new_run_dir, read_table
+from syncframe.sources.tables import materialize, new_run_dir, read_table, shared_dir
 
 # SCIM schema URNs.
 SCIM_CORE = "urn:ietf:params:scim:schemas:core:2.0:User"
@@ -245,7 +245,9 @@ def scim_patch(include_manager: bool = True, vendor_urn: str = DEFAULT_VENDOR_UR
 
 def rendered_plan(spark: SparkSession, base: str, company: str | None = None, states: Sequence[str] = ()) -> DataFrame:
     """The travel plan with everything the SCIM documents need, managers resolved once."""
-    plan = plan_travel(spark, base, company, states)
+    # The plan feeds both the crosswalk and the manager join: compute it once.
+    shared_dir(spark)
+    plan = plan_travel(spark, base, company, states).checkpoint()
     targets = travel_targets(_t(spark, base, "landed_pages"))
     cw = crosswalk_from(targets, plan)
     x = resolve_managers(plan, cw)
