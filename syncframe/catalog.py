@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "payment_totals": targets.payment_totals,
     "status_transitions": targets.status_transitions,
     "external_payment_recording": targets.external_payment_recording,
+    "payment_cancellation": targets.payment_cancellation,
     "vendor_search": payables.vendor_search,
     "vendor_csv_export": payables.vendor_csv_export,
     "invoice_csv_export": payables.invoice_csv_export,
@@ -66,6 +67,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "payment_scheduling": payables.payment_scheduling,
     "payment_result_pairing": payables.payment_result_pairing,
     "payables_batch": payables.payables_batch,
+    "vendor_field_diff": payables.vendor_field_diff,
+    "invoice_field_diff": payables.invoice_field_diff,
+    "vendor_validation": payables.vendor_validation,
     "mileage_driver_sync": mileage.mileage_driver_sync,
     "driver_attributes": mileage.driver_attributes,
     "driver_drift": mileage.driver_drift,

@@ -8,13 +8,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.functions import blank_null, is_blank, money, strict_date, trimmed, trimmed_lower, trimmed_upper
+from syncframe.functions import blank_null, is_blank, money, nonblank, strict_date, trimmed, trimmed_lower, trimmed_upper
 from syncframe.functions.dates import date_lit
 from syncframe.functions.money import MONEY
 from syncframe.operators import payables as ops
 from syncframe.operators.keys import pick_per_key
 from syncframe.operators.matching import match_cascade, spread_blank_key
-from syncframe.operators.quality import split_valid, validation_counts
+from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
 from syncframe.operators.runs import summarize_runs
 from syncframe.sources import decoders
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
@@ -467,3 +467,115 @@ def payables_batch(spark: SparkSession, base: str, out_dir: str | None = None) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- field differences and vendor checks
+
+
+# Vendor fields compared between a vendor record and the expense-system vendor it matched.
+VENDOR_DIFF_FIELDS = [
+    "name", "short_name", "email", "phone", "payment_method", "payment_term_days",
+    "address.line1", "address.line2", "address.city", "address.state", "address.zip", "address.country",
+]
+
+
+def _vendor_compare_columns(line1, line2, city, state, zip_code, country) -> list:
+    """The compared vendor fields as text, named as in VENDOR_DIFF_FIELDS."""
+    values = [
+        trimmed("name"), trimmed("short_name"), trimmed_lower("email"), trimmed("phone"),
+        ops.vendor_method("payment_method"), F.coalesce(F.col("payment_term_days"), F.lit(ops.DEFAULT_TERMS)),
+        line1, line2, city, state, zip_code, country,
+    ]
+    return [v.cast("string").alias(f.replace(".", "_")) for f, v in zip(VENDOR_DIFF_FIELDS, values)]
+
+
+def _field_pairs(fields: list[str], old_prefix: str, new_prefix: str) -> F.Column:
+    return F.array(
+        *[
+            F.struct(F.lit(f).alias("field"), F.col(f"{old_prefix}{f.replace('.', '_')}").alias("old"),
+                     F.col(f"{new_prefix}{f.replace('.', '_')}").alias("new"))
+            for f in fields
+        ]
+    )
+
+
+def vendor_field_diff(spark: SparkSession, base: str) -> DataFrame:
+    """One row per field that differs between a planned vendor record and the expense-system vendor it
+    matched: six vendor fields and six address fields, both sides normalized alike (trimmed, email lower
+    case, method upper case with ACH by default, terms 30 by default, country US by default)."""
+    feed = _t(spark, base, "vendor_feed")
+    targets = decoders.vendor_records(_t(spark, base, "landed_pages"))
+    plan = plan_vendors(feed, targets).where(F.col("target_id").isNotNull()).select("row_no", "target_id")
+    line1, city, state, zip_code, country = ops.vendor_address(prefer_flat=True)
+    desired = feed.select(
+        "row_no",
+        *[
+            c.alias("new_" + f.replace(".", "_"))
+            for f, c in zip(
+                VENDOR_DIFF_FIELDS,
+                _vendor_compare_columns(line1, trimmed("address.line2"), city, state, zip_code, country),
+            )
+        ],
+    )
+    t = last_in_pages(targets, "vendor_id")
+    current = t.select(
+        F.col("vendor_id").alias("target_id"),
+        *[
+            c.alias("old_" + f.replace(".", "_"))
+            for f, c in zip(
+                VENDOR_DIFF_FIELDS,
+                _vendor_compare_columns(
+                    trimmed("address.line1"), trimmed("address.line2"), trimmed("address.city"), trimmed("address.state"),
+                    trimmed("address.zip"), F.coalesce(trimmed("address.country"), F.lit(ops.DEFAULT_COUNTRY)),
+                ),
+            )
+        ],
+    )
+    x = plan.join(desired, "row_no").join(current, "target_id")
+    rows = x.select("row_no", "target_id", F.inline(_field_pairs(VENDOR_DIFF_FIELDS, "old_", "new_")))
+    return rows.where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+# Two invoice totals differ only when they are more than this far apart.
+TOTAL_TOLERANCE = "0.01"
+
+
+def invoice_field_diff(spark: SparkSession, base: str) -> DataFrame:
+    """One row per field that differs between a planned invoice record and the bill it matched: due
+    date, PO number (blank equals null), and the total when it differs by more than 0.01.  Totals on
+    both sides are the header total, else the exact line sum."""
+    pages = _t(spark, base, "landed_pages")
+    bills = decoders.decode_bills(pages)
+    plan = plan_invoices(_t(spark, base, "invoice_feed"), bills, decoders.vendor_id_map(pages)).where(F.col("target_id").isNotNull())
+    current = last_in_pages(bills, "bill_id").select(
+        F.col("bill_id").alias("target_id"),
+        F.col("due_date").alias("t_due"),
+        blank_null("po_number").alias("t_po"),
+        F.coalesce("total", "line_sum").alias("t_total"),
+    )
+    x = plan.select("row_no", "target_id", "due", blank_null("po_number").alias("po"), "total").join(current, "target_id")
+    far = F.abs(F.col("total") - F.col("t_total")) > F.lit(TOTAL_TOLERANCE).cast("decimal(18,2)")
+    pairs = F.array(
+        F.struct(F.lit("due_date").alias("field"), F.date_format("t_due", "yyyy-MM-dd").alias("old"),
+                 F.date_format("due", "yyyy-MM-dd").alias("new"), (~F.col("due").eqNullSafe(F.col("t_due"))).alias("differs")),
+        F.struct(F.lit("po_number").alias("field"), F.col("t_po").alias("old"), F.col("po").alias("new"),
+                 (~F.col("po").eqNullSafe(F.col("t_po"))).alias("differs")),
+        F.struct(F.lit("total_amount").alias("field"), F.col("t_total").cast("string").alias("old"),
+                 F.col("total").cast("string").alias("new"), F.coalesce(far, F.col("total").isNull() != F.col("t_total").isNull()).alias("differs")),
+    )
+    return x.select("row_no", "target_id", F.inline(pairs)).where("differs").drop("differs")
+
+
+def vendor_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every vendor record checked before submission, errors in a fixed order: invalid_name (blank or
+    under two characters), invalid_email (present but not local@domain.tld), negative_terms."""
+    v = _t(spark, base, "vendor_feed")
+    name = F.trim("name")
+    errors = errors_in_order(
+        [
+            ("invalid_name", F.col("name").isNull() | (F.length(name) < 2)),
+            ("invalid_email", nonblank("email") & ~email_ok(F.col("email"))),
+            ("negative_terms", F.coalesce(F.col("payment_term_days") < 0, F.lit(False))),
+        ]
+    )
+    return split_valid(v, errors).select("row_no", "valid", "errors")

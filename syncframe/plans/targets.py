@@ -199,3 +199,27 @@ def external_payment_recording(spark: SparkSession, base: str) -> DataFrame:
         F.when(valid, F.lit("paid")).alias("bill_status"),
         F.when(~valid, F.lit("invalid")).alias("reason"),
     )
+
+
+def payment_cancellation(spark: SparkSession, base: str) -> DataFrame:
+    """Guarded cancellation of target payments: only a PENDING payment can be cancelled; it becomes
+    CANCELLED and its bill goes back to approved.  Any other status is an error (not_allowed, status
+    unchanged) and an unknown id is an error (not_found).
+
+    Commands are derived from the payments themselves: a cancel of every payment (last record per id
+    in page order) plus one cancel of an unknown id.
+    """
+    payments = last_by_id(decoders.decode_payments(_pages(spark, base)), "payment_id").select("payment_id", "bill_id", "status")
+    commands = payments.select("payment_id").unionByName(spark.createDataFrame([("missing",)], "payment_id string"))
+    x = commands.join(payments, "payment_id", "left")
+    known = F.col("status").isNotNull()
+    allowed = F.col("status") == "PENDING"
+    ok = known & allowed
+    return x.select(
+        "payment_id",
+        F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("result"),
+        F.when(~known, F.lit("not_found")).when(~allowed, F.lit("not_allowed")).alias("reason"),
+        F.when(ok, F.lit("CANCELLED")).when(known, F.col("status")).alias("new_status"),
+        "bill_id",
+        F.when(ok & F.col("bill_id").isNotNull(), F.lit("approved")).alias("bill_status"),
+    )
