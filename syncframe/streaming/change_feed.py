@@ -7,9 +7,9 @@ dated rows beat undated ones, later change times beat earlier ones, and ties tak
 row_no.  So a change older than the one already applied for its key is ignored, while undated
 and late rows are still compared.
 
-Each micro-batch writes the rows it applied as the version `changes/batch=<id>`.  A replayed
-batch sees the same state (the state store commits with the batch) and rewrites the same
-version, so a restart from the checkpoint gives the same result as one uninterrupted run.  The
+Each micro-batch writes the rows it applied once, as the version `changes/batch=<id>`.  A replayed
+batch sees the same input and state (the state store commits with the batch) and finds its version
+already committed, so a restart from the checkpoint gives the same result as one uninterrupted run.  The
 current HR view is the latest applied row per key over all versions, and the plan is taken
 from it against the expense user snapshot.
 """
@@ -28,7 +28,7 @@ from syncframe.functions import change_time
 from syncframe.operators.hr import EMP_KEY
 from syncframe.plans.expense import EMPLOYMENT_COLS, desired_users, plan_users
 from syncframe.sources.tables import feed_schema, new_run_dir, read_table
-from syncframe.streaming.versions import committed_versions
+from syncframe.streaming.versions import committed_versions, write_batch_version
 
 ORDER_COLS = ["dated", "changed_us", "row_no"]
 STATE_SCHEMA = "dated boolean, changed_us long, row_no long"
@@ -85,8 +85,7 @@ def applied_rows(spark: SparkSession, changes_root: str, schema) -> DataFrame:
     versions = committed_versions(spark, changes_root)
     if not versions:
         return spark.createDataFrame([], schema)
-    paths = [f"{changes_root}/batch={v}" for v in versions]
-    return latest_change_per_key(spark.read.schema(schema).parquet(*paths))
+    return latest_change_per_key(spark.read.schema(schema).parquet(*versions.values()))
 
 
 def change_stream_sync(
@@ -118,7 +117,7 @@ def change_stream_sync(
     changes_root = f"{root}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_root}/batch={batch_id}")
+        write_batch_version(batch, changes_root, batch_id)
 
     query = (
         applied.writeStream.foreachBatch(write_changes)

@@ -4,7 +4,7 @@ A streaming aggregation keeps the counts per (run_id, UTC day of ts) in the stat
 update mode, emits each micro-batch the current counts of every (run, day) it touched.  Those
 updates are written as the version `updates/batch=<id>`; the current summary is the newest
 update of each (run, day).  There is no watermark: a row that arrives days after its run still
-adds to its day.  A replayed batch rewrites its own version with the same counts.
+adds to its day.  A replayed batch finds its version already committed and writes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from syncframe.operators.runs import ACTION_CLASSES, action_class
 from syncframe.sources.tables import feed_schema, new_run_dir
-from syncframe.streaming.versions import committed_versions
+from syncframe.streaming.versions import committed_versions, write_batch_version
 
 COUNTS = ["total", *ACTION_CLASSES.keys()]
 _MICROS_PER_DAY = 86_400_000_000
@@ -54,7 +54,7 @@ def current_counts(spark: SparkSession, updates_root: str, schema) -> DataFrame:
     versions = committed_versions(spark, updates_root)
     if not versions:
         return spark.createDataFrame([], schema)
-    u = spark.read.schema(schema).parquet(*[f"{updates_root}/batch={v}" for v in versions]).withColumn(
+    u = spark.read.schema(schema).parquet(*versions.values()).withColumn(
         "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("long")
     )
     return u.groupBy("run_id", "day").agg(F.max_by(F.struct(*COUNTS), "_batch").alias("c")).select("run_id", "day", "c.*")
@@ -78,7 +78,7 @@ def run_summary_stream(spark: SparkSession, base: str, state_dir: str | None = N
     updates_root = f"{root}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}")
+        write_batch_version(batch, updates_root, batch_id)
 
     q = (
         counts.writeStream.outputMode("update")

@@ -1,12 +1,17 @@
 """Versions written by micro-batches.
 
-Batch N writes `<root>/batch=N` (overwriting on a replay, so a replayed batch rewrites the same
-version).  A version counts once its `_SUCCESS` marker exists.
+Batch N writes its output once, under `<root>/batch=N/attempt=<id>`, and the version counts once that
+attempt's `_SUCCESS` marker exists.  A replayed batch (after a restart from the checkpoint) sees the
+same input and state, so when batch N already has a committed attempt the replay writes nothing; when
+an earlier attempt died half-way, the replay writes a fresh attempt beside it.  Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, root: str):
@@ -15,14 +20,35 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a completed version (a `_SUCCESS` marker) under root."""
+def _committed_attempt(spark: SparkSession, fs, batch_dir) -> str | None:
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    attempts = sorted(s.getPath() for s in fs.listStatus(batch_dir) if s.getPath().getName().startswith("attempt="))
+    for attempt in attempts:
+        if fs.exists(Path(attempt, "_SUCCESS")):
+            return attempt.toString()
+    return None
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> path of its committed attempt, for every committed batch under root."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        if name.startswith("batch="):
+            attempt = _committed_attempt(spark, fs, status.getPath())
+            if attempt is not None:
+                out[int(name.split("=", 1)[1])] = attempt
+    return dict(sorted(out.items()))
+
+
+def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write batch `batch_id`'s version unless a committed one exists already."""
+    spark = df.sparkSession
+    fs, _ = _fs(spark, root)
+    batch_dir = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch={batch_id}")
+    if fs.exists(batch_dir) and _committed_attempt(spark, fs, batch_dir) is not None:
+        return
+    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")

@@ -83,3 +83,20 @@ def test_run_summary_stream_equals_batch(spark, feed):
         shutil.copy(f, landing / f.name)
     got = _rows(run_summary_stream(spark, str(landing), str(state)))
     assert got == _rows(with_rate(counts_per_run_day(read_table(spark, str(src), "outcomes"))))
+
+
+def test_batch_versions_are_written_once(spark, tmp_path):
+    from syncframe.streaming.versions import committed_versions, write_batch_version
+
+    root = str(tmp_path / "versions")
+    write_batch_version(spark.createDataFrame([(1,)], "v int"), root, 0)
+    write_batch_version(spark.createDataFrame([(2,)], "v int"), root, 0)  # a replay of batch 0 writes nothing
+    # an attempt that died before committing leaves a folder without its _SUCCESS marker
+    broken = tmp_path / "versions" / "batch=1" / "attempt=0"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_bytes(b"")
+    write_batch_version(spark.createDataFrame([(3,)], "v int"), root, 1)
+    versions = committed_versions(spark, root)
+    assert sorted(versions) == [0, 1]
+    assert [r.v for r in spark.read.parquet(versions[0]).collect()] == [1]
+    assert [r.v for r in spark.read.parquet(versions[1]).collect()] == [3]
