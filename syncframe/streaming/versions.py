@@ -22,10 +22,10 @@ def _fs(spark: SparkSession, root: str):
 
 def _committed_attempt(spark: SparkSession, fs, batch_dir) -> str | None:
     Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    attempts = sorted(s.getPath() for s in fs.listStatus(batch_dir) if s.getPath().getName().startswith("attempt="))
+    attempts = sorted(s.getPath().toString() for s in fs.listStatus(batch_dir) if s.getPath().getName().startswith("attempt="))
     for attempt in attempts:
-        if fs.exists(Path(attempt, "_SUCCESS")):
-            return attempt.toString()
+        if fs.exists(Path(attempt + "/_SUCCESS")):
+            return attempt
     return None
 
 
