@@ -2,8 +2,9 @@
 
     python -m syncframe <job> <tables folder> <output folder>
 
-The session's `spark.checkpoint.dir` (the shared folder for run outputs) must be set, for
-example with `--conf spark.checkpoint.dir=...` under spark-submit.
+On a cluster the session's `spark.checkpoint.dir` (the shared folder for run outputs and
+checkpoints) must be set, for example with `--conf spark.checkpoint.dir=...` under spark-submit;
+a local session without it gets a fresh folder of its own.
 """
 
 from __future__ import annotations
