@@ -53,6 +53,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "status_transitions": targets.status_transitions,
     "external_payment_recording": targets.external_payment_recording,
     "payment_cancellation": targets.payment_cancellation,
+    "payment_validation": targets.payment_validation,
+    "active_expense_users": targets.active_expense_users,
+    "active_vendors": targets.active_vendors,
     "vendor_search": payables.vendor_search,
     "vendor_csv_export": payables.vendor_csv_export,
     "invoice_csv_export": payables.invoice_csv_export,
@@ -94,6 +97,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "change_stream_sync": change_feed.change_stream_sync,
     "run_summary_stream": run_summary.run_summary_stream,
     "run_summary": runs.run_summary,
+    "run_summary_by_target": runs.run_summary_by_target,
     "acceptance_gate": runs.acceptance_gate,
     "errors_by_type": runs.errors_by_type,
     "error_samples": runs.error_samples,

@@ -24,6 +24,14 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_summary_by_target(spark: SparkSession, base: str) -> DataFrame:
+    """Per run and target system: counts per action, duration, and success rates."""
+    s = runs.summarize_runs(_outcomes(spark, base), ["run_id", "target"])
+    return s.select(
+        "run_id", "target", "total", "created", "updated", "skipped", "errors", "saved", "success_rate", "processed_rate", "duration_seconds"
+    )
+
+
 def acceptance_gate(spark: SparkSession, base: str, target: float = 99.0) -> DataFrame:
     """Per run: does the success rate meet the acceptance target; band pass / warn / fail."""
     return runs.acceptance(runs.summarize_runs(_outcomes(spark, base)), target)

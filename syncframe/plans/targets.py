@@ -7,11 +7,13 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.functions import money_display, strict_date, trimmed, trimmed_lower, trimmed_upper
+from syncframe.functions import first_nonblank, money_display, strict_date, trimmed, trimmed_lower, trimmed_upper
 from syncframe.functions.dates import date_lit
 from syncframe.functions.money import MONEY
 from syncframe.sources import decoders
 from syncframe.sources.landing import landed_records, last_by_id, unusable_fetches, vget, with_usable
+from syncframe.operators.keys import pick_per_key
+from syncframe.operators.quality import errors_in_order, split_valid
 from syncframe.sources.tables import new_run_dir, read_table
 
 # Status codes worth retrying.
@@ -223,3 +225,42 @@ def payment_cancellation(spark: SparkSession, base: str) -> DataFrame:
         "bill_id",
         F.when(ok & F.col("bill_id").isNotNull(), F.lit("approved")).alias("bill_status"),
     )
+
+
+def active_expense_users(spark: SparkSession, base: str) -> DataFrame:
+    """Expense users that are active: not retired and with a role that has access (anything but
+    NO_ACCESS; a missing role is the default MEMBER).  One row per user id (uuid, else id), the
+    highest row_no when an id repeats."""
+    t = read_table(spark, base, "expense_target")
+    t = t.withColumn("target_id", first_nonblank("uuid", "id")).where(F.col("target_id").isNotNull())
+    t = pick_per_key(t.select("target_id", "row_no", "email", "role", "retired"), ["target_id"], keep="last")
+    role = F.coalesce(trimmed_upper("role"), F.lit("MEMBER"))
+    active = ~F.coalesce(F.col("retired"), F.lit(False)) & (role != "NO_ACCESS")
+    return t.where(active).select("target_id", trimmed_lower("email").alias("email"), role.alias("role"))
+
+
+def active_vendors(spark: SparkSession, base: str) -> DataFrame:
+    """Expense-system vendors whose status is active (a missing status counts as active), one per
+    vendor id, last record in page order."""
+    v = last_by_id(decoders.vendor_records(_pages(spark, base)), "vendor_id")
+    status = F.coalesce(trimmed_lower("status"), F.lit("active"))
+    return v.where(status == "active").select("vendor_id", trimmed("name").alias("name"), status.alias("status"))
+
+
+def payment_validation(spark: SparkSession, base: str, as_of: str | _dt.date = "2025-12-31") -> DataFrame:
+    """Every target payment (last record per id) checked against the payment rules, errors in a fixed
+    order: missing_bill (no bill id), bad_amount (not a number above 0), missing_date (no yyyy-MM-dd
+    process date), past_date (process date before as_of), missing_funding_account (no account id)."""
+    p = last_by_id(decoders.payment_records(_pages(spark, base)), "payment_id")
+    amount = F.trim("amount_text").try_cast(MONEY)
+    date = strict_date("process_date_text")
+    errors = errors_in_order(
+        [
+            ("missing_bill", F.col("bill_id").isNull() | (F.trim("bill_id") == "")),
+            ("bad_amount", F.coalesce(amount <= 0, F.lit(True))),
+            ("missing_date", date.isNull()),
+            ("past_date", F.coalesce(date < date_lit(as_of), F.lit(False))),
+            ("missing_funding_account", F.col("funding_account_id").isNull() | (F.trim("funding_account_id") == "")),
+        ]
+    )
+    return split_valid(p, errors).select("payment_id", "valid", "errors")
