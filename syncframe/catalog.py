@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "date_cleaning": hr.date_cleaning,
     "hr_employee_load": hr.hr_employee_load,
     "field_violations": hr.field_violations,
+    "employee_record_violations": hr.employee_record_violations,
     "people_quarantine": hr.people_quarantine,
     "snapshot_landing": targets.snapshot_landing,
     "response_classification": targets.response_classification,

@@ -364,6 +364,19 @@ def field_violations(spark: SparkSession, base: str) -> DataFrame:
     return quality.person_violations(_t(spark, base, "person"))
 
 
+def employee_record_violations(spark: SparkSession, base: str) -> DataFrame:
+    """One row per assembled employee and failed entity rule (number, email, names, state, country,
+    phone, hire date), with the value that failed."""
+    x = assemble_employees(
+        _t(spark, base, "employment").select("row_no", *EMP_KEY, "employee_id", "original_hire_date"),
+        person=_t(spark, base, "person").select(
+            "row_no", "employee_id", "first_name", "last_name", "email_address", "address_state", "address_country",
+            "work_phone", "mobile_phone",
+        ),
+    )
+    return quality.employee_record_checks(x)
+
+
 def quarantine_errors() -> "F.Column":
     num = F.col("employee_number")
     return quality.errors_in_order(

@@ -80,3 +80,29 @@ def test_phone_shapes(spark):
     assert dashed == ["555-123-4567", "555-123-4567", "555-1234", "+44 20 7946 0958", "", None]
     last10 = _one(spark, rows, "c string", last10_digits(F.col("c")))
     assert last10 == ["5551234567", "5551234567", "5551234", "2079460958", None, None]
+
+
+def test_date_text_shapes_match_python_strptime(spark):
+    from datetime import datetime
+
+    from syncframe.operators.quality import date_text_ok
+
+    formats = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%dT%H:%M:%S.%fZ"]
+
+    def python_ok(s):
+        for f in formats:
+            try:
+                datetime.strptime(s.strip(), f)
+                return True
+            except ValueError:
+                pass
+        return False
+
+    values = [
+        "2024-01-05", "2024-1-5", "2024-02-30", "2024-02-29", "2023-02-29", "01/05/2024", "13/05/2024", "13/13/2024",
+        "5/ 1/2024", "2024-01- 5", "2024-01-05T10:11:12", "2024-01-05T10:11:12Z", "2024-01-05T10:11:12.123Z",
+        "2024-01-05T10:11:12.1234567Z", "2024-01-05T10:11:12.123", "2024-01-05T24:00:00", "2024-01-05T10:60:00",
+        "2024-01-05T10:11:60", "2024-01-05T00:00:00-05:00", " 2024-01-05 ", "2024", "N/A", "24-01-05", "2024-01-05T1:2:3Z",
+    ]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "c string").select(date_text_ok(F.col("c"))).collect()]
+    assert got == [python_ok(v) for v in values]
