@@ -579,3 +579,49 @@ def vendor_validation(spark: SparkSession, base: str) -> DataFrame:
         ]
     )
     return split_valid(v, errors).select("row_no", "valid", "errors")
+
+
+# Description of a CSV invoice line when the row has none.
+DEFAULT_LINE_DESCRIPTION = "Invoice payment"
+
+
+def _csv_date(c: F.Column) -> F.Column:
+    """yyyy-MM-dd text (month and day may have one digit) as a date, else null."""
+    t = F.trim(c)
+    parts = F.split(t, "-")
+    text = F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def load_invoice_csv(rows: DataFrame, vendor_map: DataFrame | None = None, as_of: str | _dt.date = "2025-12-31") -> DataFrame:
+    """Single-line invoices from CSV rows (text columns, any of them may be missing).
+
+    A missing or unreadable invoice date is as_of; a missing or unreadable due date is the invoice
+    date plus payment_term_days (30 when blank).  The vendor id is translated through `vendor_map`
+    (external_id -> target_vendor_id) when it has one.  The one line carries the amount (0 when
+    blank), the trimmed description ("Invoice payment" when blank) and the GL account.
+    """
+    def text(name: str) -> F.Column:
+        return F.col(name) if name in rows.columns else F.lit(None).cast("string")
+
+    inv = F.coalesce(_csv_date(text("invoice_date")), date_lit(as_of))
+    terms = F.coalesce(F.trim(text("payment_term_days")).try_cast("int"), F.lit(ops.DEFAULT_TERMS))
+    # row_no keeps the file's own line key; files without one get a unique stand-in per row.
+    row_no = F.coalesce(F.trim(text("row_no")).try_cast("long"), -1 - F.monotonically_increasing_id())
+    x = rows.select(
+        row_no.alias("row_no"),
+        F.coalesce(F.trim(text("invoice_number")), F.lit("")).alias("invoice_number"),
+        trimmed(text("vendor_id")).alias("vendor_id"),
+        inv.alias("invoice_date"),
+        F.coalesce(_csv_date(text("due_date")), F.date_add(inv, terms)).alias("due_date"),
+        F.coalesce(F.trim(text("amount")).try_cast(MONEY), F.lit(0).cast(MONEY)).alias("amount"),
+        F.coalesce(trimmed(text("description")), F.lit(DEFAULT_LINE_DESCRIPTION)).alias("description"),
+        F.coalesce(F.trim(text("gl_account")), F.lit("")).alias("gl_account_id"),
+        F.coalesce(F.trim(text("po_number")), F.lit("")).alias("po_number"),
+    )
+    if vendor_map is not None:
+        x = remap_vendors(x, vendor_map).drop("vendor_id", "mapped").withColumnRenamed("mapped_vendor_id", "vendor_id")
+    x = x.withColumn("vendor_id", F.coalesce("vendor_id", F.lit("")))
+    return x.select(
+        "row_no", "invoice_number", "vendor_id", "invoice_date", "due_date", "amount", "description", "gl_account_id", "po_number"
+    )

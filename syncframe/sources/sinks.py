@@ -25,10 +25,30 @@ def write_version(df: DataFrame, root: str, version: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, fields quoted with double quotes when needed, UTF-8."""
-    df.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"').option(
-        "encoding", "UTF-8"
-    ).csv(path)
+    """CSV with a header row, fields quoted with double quotes when needed, UTF-8.  Values are written
+    as given: Spark would otherwise trim their leading and trailing white space."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_csv(spark, path: str) -> DataFrame:
+    """A CSV file with a header row read as text columns; quoted fields may span lines."""
+    return (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
 
 
 def outcome_rows(plan: DataFrame, run_id: str, target: str, key: str, message: str = "reason") -> DataFrame:
