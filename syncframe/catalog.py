@@ -84,6 +84,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "audit_manager_changes": mileage.audit_manager_changes,
     "audit_addresses": mileage.audit_addresses,
     "audit_rollup": mileage.audit_rollup,
+    "driver_validation": mileage.driver_validation,
     "manager_phases": travel.manager_phases,
     "phase_limit": travel.phase_limit,
     "travel_user_sync": travel.travel_user_sync,
@@ -91,6 +92,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "manager_id_resolution": travel.manager_id_resolution,
     "scim_create_payloads": travel.scim_create_payloads,
     "scim_patch_payloads": travel.scim_patch_payloads,
+    "travel_user_validation": travel.travel_user_validation,
     "text_redaction": privacy.text_redaction,
     "record_redaction": privacy.record_redaction,
     "column_masking": privacy.column_masking,

@@ -26,6 +26,7 @@ from syncframe.operators.hr import (
     mileage_status,
 )
 from syncframe.operators.keys import pick_per_key, usable_keys
+from syncframe.operators.quality import errors_in_order, split_valid
 from syncframe.operators.runs import summarize_runs
 from syncframe.plans.hr import driver_columns
 from syncframe.sources.decoders import location_records
@@ -443,3 +444,28 @@ def audit_rollup(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("status") == "WARN").alias("warned"),
     )
     return agg.withColumn("issue", F.col("failed") > 0)
+
+
+def driver_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every assigned employee's driver checked against the mileage system's required fields, errors in a
+    fixed order: missing_employee_id1, missing_program, missing_first_name, missing_last_name,
+    missing_email or invalid_email (no '@'), missing_address1, missing_city, missing_state,
+    missing_postal_code, missing_start_date."""
+    d = built_drivers(spark, base)
+    email = F.col("email")
+    errors = errors_in_order(
+        [
+            ("missing_employee_id1", is_blank("employee_number")),
+            ("missing_program", F.coalesce(F.col("program_id"), F.lit(0)) == 0),
+            ("missing_first_name", is_blank("first_name")),
+            ("missing_last_name", is_blank("last_name")),
+            ("missing_email", is_blank(email)),
+            ("invalid_email", ~is_blank(email) & ~email.contains("@")),
+            ("missing_address1", is_blank("address1")),
+            ("missing_city", is_blank("city")),
+            ("missing_state", is_blank("state_province")),
+            ("missing_postal_code", is_blank("postal_code")),
+            ("missing_start_date", F.col("start_date").isNull()),
+        ]
+    )
+    return split_valid(d, errors).select(*EMP_KEY, "valid", "errors")

@@ -19,6 +19,7 @@ from syncframe.operators import enrich
 from syncframe.operators.hr import EMP_KEY, assemble_employees, full_name
 from syncframe.operators.keys import first_n_per_group, pick_per_key, usable_keys
 from syncframe.operators.matching import match_cascade
+from syncframe.operators.quality import errors_in_order, split_valid
 from syncframe.plans.hr import travel_columns
 from syncframe.sources import decoders
 from syncframe.sources.sinks import outcome_rows, write_outbox
@@ -289,3 +290,24 @@ def travel_user_sync(
         )
     outcome_rows(plan, run_id, "travel", "employee_number").write.parquet(f"{run}/outcomes")
     return plan.select(*EMP_KEY, "phase", "action", "reason", "target_id", "manager_number")
+
+
+def travel_user_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every assigned employee's travel user checked before it is sent, errors in a fixed order:
+    missing_external_id, missing_user_name or invalid_user_name (no '@'), missing_given_name,
+    missing_family_name."""
+    asg = _t(spark, base, "assignment").select("row_no", *EMP_KEY, "employee_id")
+    emp = _t(spark, base, "employment").select("row_no", *EMP_KEY, "employee_id")
+    per = _t(spark, base, "person").select("row_no", "employee_id", "first_name", "last_name", "email_address")
+    x = assemble_employees(asg, employment=emp, person=per, driver="assignment")
+    user = F.trim("per.email_address")
+    errors = errors_in_order(
+        [
+            ("missing_external_id", is_blank("employee_number")),
+            ("missing_user_name", is_blank(user)),
+            ("invalid_user_name", ~is_blank(user) & ~user.contains("@")),
+            ("missing_given_name", is_blank("per.first_name")),
+            ("missing_family_name", is_blank("per.last_name")),
+        ]
+    )
+    return split_valid(x, errors).select(*EMP_KEY, "valid", "errors")
