@@ -197,5 +197,17 @@ def dashed_phone(c: Column) -> Column:
     return F.when(ten.isNotNull(), fmt).otherwise(F.trim(c))
 
 
+def dashed_ten_only(c: Column) -> Column:
+    """ddd-ddd-dddd for exactly 10 digits; otherwise the trimmed input."""
+    d = digits(c)
+    fmt = F.concat_ws("-", F.substring(d, 1, 3), F.substring(d, 4, 3), F.substring(d, 7, 4))
+    return F.when(F.length(d) == 10, fmt).otherwise(F.trim(c))
+
+
+# Phone styles of the contact cleaner: dashed (10 digits, or 11 starting with 1), dashed for
+# exactly 10 digits only, and the last 10 digits.
+PHONE_STYLES = {"dashed": dashed_phone, "dashed10": dashed_ten_only, "last10": last10_digits}
+
+
 def full_name(first: Column, last: Column) -> Column:
     return F.trim(F.concat_ws(" ", F.trim(first), F.trim(last)))

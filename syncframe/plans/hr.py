@@ -25,6 +25,7 @@ from syncframe.functions import (
 from syncframe.operators import enrich, quality
 from syncframe.operators.hr import (
     EMP_KEY,
+    PHONE_STYLES,
     active_code,
     assemble_employees,
     changed_since,
@@ -302,8 +303,8 @@ def filter_funnel(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- cleansing and loading
 
 
-def contact_cleaning(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned contact fields of every person row."""
+def contact_cleaning(spark: SparkSession, base: str, phone_style: str = "dashed") -> DataFrame:
+    """Cleaned contact fields of every person row; `phone_style` is one of PHONE_STYLES."""
     p = _t(spark, base, "person")
     complete = nonblank("address_line1") & nonblank("address_city") & nonblank("address_state") & nonblank("address_zip_code")
     country = trimmed_upper("address_country")
@@ -313,7 +314,7 @@ def contact_cleaning(spark: SparkSession, base: str) -> DataFrame:
         F.trim("last_name").alias("last_name"),
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
         trimmed_lower("email_address").alias("email"),
-        dashed_phone(F.col("work_phone")).alias("phone"),
+        PHONE_STYLES[phone_style](F.col("work_phone")).alias("phone"),
         complete.alias("complete_address"),
         (complete & (country.isNull() | country.isin("US", "USA"))).alias("us_address"),
     )

@@ -106,3 +106,13 @@ def test_date_text_shapes_match_python_strptime(spark):
     ]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "c string").select(date_text_ok(F.col("c"))).collect()]
     assert got == [python_ok(v) for v in values]
+
+
+def test_phone_styles(spark):
+    from syncframe.operators.hr import PHONE_STYLES
+
+    rows = [("(555) 123-4567",), ("1-555-123-4567",), (" 555-1234 ",), (None,)]
+    got = {name: _one(spark, rows, "c string", fn(F.col("c"))) for name, fn in PHONE_STYLES.items()}
+    assert got["dashed"] == ["555-123-4567", "555-123-4567", "555-1234", None]
+    assert got["dashed10"] == ["555-123-4567", "1-555-123-4567", "555-1234", None]
+    assert got["last10"] == ["5551234567", "5551234567", "5551234", None]
