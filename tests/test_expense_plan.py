@@ -84,3 +84,23 @@ def test_apply_converges_and_is_idempotent(spark, tables):
     actions = {r.action for r in replan.collect()}
     assert "create" not in actions and "update" not in actions
     assert once.where(F.col("email") == "cy@x.com").count() == 1
+
+
+def test_a_third_of_employees_sharing_one_email(spark):
+    # made-up employees for the test: every third one shares the same mailbox
+    n = 3000
+    emp = spark.createDataFrame(
+        [(i, f"E{i}", f"{i:06d}", "C1", "A", "FTC", "1", None, None, None) for i in range(n)], EMP
+    ).repartition(7)
+    person = spark.createDataFrame(
+        [(i, f"E{i}", f"F{i}", f"L{i}", "shared@x.com" if i % 3 == 0 else f"u{i}@x.com", None, None) for i in range(n)], PER
+    )
+    target = spark.createDataFrame([(1, "u-shared", None, "SHARED@x.com", "F0", "L0", "MEMBER", None, None, False)], TGT)
+    plan = plan_users(desired_users(emp, person), target)
+    shared = plan.where(F.col("email") == "shared@x.com")
+    winner = n - 3 if (n - 1) % 3 else n - 1
+    rows = {r.employee_number: r for r in shared.collect()}
+    assert len(rows) == n // 3
+    assert rows[f"{winner:06d}"].action == "update" and rows[f"{winner:06d}"].target_id == "u-shared"
+    assert {r.action for k, r in rows.items() if k != f"{winner:06d}"} == {"skip"}
+    assert plan.where(F.col("action") == "create").count() == n - n // 3
