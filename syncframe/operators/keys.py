@@ -97,3 +97,29 @@ def running_totals(
         out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_off_{name}"))
     drop = ["_blk", "_pos", "_off_pos"] + [f"_{p}_{name}" for name in sums for p in ("v", "l", "off")]
     return out.drop(*drop)
+
+
+def join_unique(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    max_broadcast_rows: int = 200_000,
+    salt_buckets: int = 32,
+) -> DataFrame:
+    """Join a large left side, whose join keys may be hot, to a right side with at most one row per key.
+
+    A right side proven (by a bounded count) to hold at most `max_broadcast_rows` rows is broadcast, so
+    the left side is not shuffled at all.  Otherwise the join is salted: each left row gets one of
+    `salt_buckets` salts from a hash of the whole row, and every right row is copied once per salt.  A
+    key holding a third of the left rows is then split over `salt_buckets` tasks.  This does not rely
+    on AQE's skew handling, which cannot split a join whose right side keeps the partitioning of the
+    aggregate that made its keys unique.
+    """
+    on = list(on)
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return left.join(F.broadcast(right), on, how)
+    hashable = [f.name for f in left.schema.fields if "map<" not in f.dataType.simpleString()]
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets)))
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+    return salted_left.join(copies, [*on, "_salt"], how).drop("_salt")

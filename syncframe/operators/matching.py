@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncframe.operators.keys import join_unique
+
 # Prefix of the stand-in keys given to rows whose match key is blank; no real key starts with it.
 NO_KEY_PREFIX = "\u0001nokey:"
 
@@ -40,7 +42,7 @@ def match_cascade(
     for i, (name, skey, tkey) in enumerate(keys):
         t = targets.select(tkey.alias("_k"), F.col(target_id).alias("_id"), *order).where(F.col("_k").isNotNull())
         t = t.groupBy("_k").agg(F.max_by("_id", F.struct(*order)).alias(f"_id{i}"))
-        x = x.withColumn("_k", spread_blank_key(skey, F.col(unique))).join(t, "_k", "left").drop("_k")
+        x = join_unique(x.withColumn("_k", spread_blank_key(skey, F.col(unique))), t, ["_k"]).drop("_k")
         ids.append(F.col(f"_id{i}"))
         names.append((name, F.col(f"_id{i}")))
     matched_on = F.lit(None).cast("string")

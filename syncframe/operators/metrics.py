@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.operators.keys import running_totals
+from syncframe.operators.keys import join_unique, running_totals
 
 # Default histogram bucket bounds, as written in bucket labels.
 DEFAULT_BOUNDS = [0.01, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 10]
@@ -134,7 +134,7 @@ def gauges(points: DataFrame) -> DataFrame:
     last_set = g.where(F.col("kind") == "gauge_set").groupBy("series").agg(
         F.max_by("value", "at").alias("set_value"), F.max("at").alias("set_at")
     )
-    x = g.join(last_set, "series", "left")
+    x = join_unique(g, last_set, ["series"])
     after = F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
     delta = F.when(after & (F.col("kind") == "gauge_inc"), F.col("value")).when(after & (F.col("kind") == "gauge_dec"), -F.col("value"))
     return x.groupBy("series").agg(

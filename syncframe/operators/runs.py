@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions import trimmed_lower
-from syncframe.operators.keys import first_n_per_group, running_totals
+from syncframe.operators.keys import first_n_per_group, join_unique, running_totals
 
 # Action spellings read as each outcome class.
 ACTION_CLASSES = {
@@ -97,7 +97,7 @@ def progress(outcomes: DataFrame, every: int = 100) -> DataFrame:
     )
     totals = x.groupBy("run_id").agg(F.count(F.lit(1)).alias("_total"))
     run = running_totals(x, ["run_id"], ["ts", "row_no"], {"saved": "is_saved", "skipped": "is_skipped", "errors": "is_error"})
-    run = run.join(totals, "run_id")
+    run = join_unique(run, totals, ["run_id"], "inner")
     keep = (F.col("position") % every == 0) | (F.col("position") == F.col("_total"))
     return run.where(keep).select(
         "run_id",

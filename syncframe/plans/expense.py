@@ -25,7 +25,7 @@ from syncframe.operators.hr import (
     expense_status,
     last10_digits,
 )
-from syncframe.operators.keys import pick_per_key
+from syncframe.operators.keys import join_unique, pick_per_key
 from syncframe.operators.runs import summarize_runs
 from syncframe.sources.decoders import department_records
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
@@ -111,9 +111,9 @@ def plan_users(desired: DataFrame, target: DataFrame) -> DataFrame:
     desired = desired.checkpoint()
     with_email = desired.where(F.col("email").isNotNull())
     winners = with_email.groupBy("email").agg(F.max("employment_row").alias("_winner"))
-    matched = with_email.join(winners, "email").join(
-        targets.withColumnRenamed("match_email", "email").drop("row_no"), "email", "left"
-    )
+    # A mailbox shared by many employees is a hot key: both lookups are one row per email.
+    matched = join_unique(with_email, winners, ["email"], "inner")
+    matched = join_unique(matched, targets.withColumnRenamed("match_email", "email").drop("row_no"), ["email"])
     no_email = desired.where(F.col("email").isNull()).select(
         "*",
         F.lit(None).cast("long").alias("_winner"),

@@ -12,7 +12,7 @@ from syncframe.functions import blank_null, is_blank, money, nonblank, strict_da
 from syncframe.functions.dates import date_lit
 from syncframe.functions.money import MONEY
 from syncframe.operators import payables as ops
-from syncframe.operators.keys import pick_per_key
+from syncframe.operators.keys import join_unique, pick_per_key
 from syncframe.operators.matching import match_cascade, spread_blank_key
 from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
 from syncframe.operators.runs import summarize_runs
@@ -129,7 +129,7 @@ def remap_vendors(invoices: DataFrame, mapping: DataFrame) -> DataFrame:
     """Adds mapped_vendor_id and mapped.  Rows without a vendor id get unique stand-in keys, so they
     spread over the shuffle like every other row."""
     m = mapping.select(F.col("external_id").alias("_k"), "target_vendor_id")
-    x = invoices.withColumn("_k", spread_blank_key(F.col("vendor_id"), F.col("row_no"))).join(m, "_k", "left").drop("_k")
+    x = join_unique(invoices.withColumn("_k", spread_blank_key(F.col("vendor_id"), F.col("row_no"))), m, ["_k"]).drop("_k")
     return x.withColumn("mapped_vendor_id", F.coalesce("target_vendor_id", "vendor_id")).withColumn(
         "mapped", F.col("target_vendor_id").isNotNull()
     ).drop("target_vendor_id")

@@ -102,3 +102,19 @@ def test_gauges_last_set_plus_later_changes(spark):
     ).drop("ts").withColumnRenamed("t", "ts")
     got = {r.series: r.value for r in metrics.gauges(df).collect()}
     assert got == {"g": 11.0, "h": 2.5}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from syncframe.operators.keys import join_unique
+
+    rnd = random.Random(5)
+    # a third of the left rows carry one hot key; some keys have no partner and some are null
+    left = spark.createDataFrame(
+        [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{rnd.randint(0, 60)}"), i) for i in range(3000)], "k string, v long"
+    )
+    right = spark.createDataFrame([("hot", "H")] + [(f"k{j}", f"R{j}") for j in range(0, 60, 2)], "k string, r string")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = sorted((tuple(r) for r in left.join(right, ["k"], how).collect()), key=repr)
+        for limit in (0, 10_000):  # salted, then broadcast
+            got = sorted((tuple(r) for r in join_unique(left, right, ["k"], how, max_broadcast_rows=limit, salt_buckets=8).collect()), key=repr)
+            assert got == plain, (how, limit)
