@@ -105,21 +105,42 @@ def join_unique(
     on: Sequence[str],
     how: str = "left",
     max_broadcast_rows: int = 200_000,
+    hot_rows: int = 1_000_000,
     salt_buckets: int = 32,
 ) -> DataFrame:
     """Join a large left side, whose join keys may be hot, to a right side with at most one row per key.
 
     A right side proven (by a bounded count) to hold at most `max_broadcast_rows` rows is broadcast, so
-    the left side is not shuffled at all.  Otherwise the join is salted: each left row gets one of
-    `salt_buckets` salts from a hash of the whole row, and every right row is copied once per salt.  A
-    key holding a third of the left rows is then split over `salt_buckets` tasks.  This does not rely
-    on AQE's skew handling, which cannot split a join whose right side keeps the partitioning of the
+    the left side is not shuffled at all.  Otherwise only the hot keys are salted: the keys that hold
+    more than `hot_rows` left rows are found with one aggregate over the left side's key columns (at
+    most len(left) / hot_rows keys; broadcast after a bounded count proves at most 100,000).  Left rows of a hot key take one of `salt_buckets`
+    salts from a hash of the row, and that key's right row is copied once per salt; every other key
+    keeps salt 0 and a single right row.  A key holding a third of the left rows is then split over
+    `salt_buckets` tasks, while the right side grows by `salt_buckets` rows per hot key only.  AQE's
+    own skew handling cannot split these joins, because the right side keeps the partitioning of the
     aggregate that made its keys unique.
     """
     on = list(on)
     if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return left.join(F.broadcast(right), on, how)
+    hot = (
+        left.groupBy(*on)
+        .count()
+        .where(F.col("count") > hot_rows)
+        .select(*on, F.lit(True).alias("_hot"))
+    )
+    hot = bounded_broadcast(hot, 100_000)
     hashable = [f.name for f in left.schema.fields if "map<" not in f.dataType.simpleString()]
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets)))
-    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets))
+    # Rows with a null key never match; they are spread too, so that many of them are no hot spot.
+    null_key = F.lit(False)
+    for k in on:
+        null_key = null_key | F.col(k).isNull()
+    salted_left = left.join(hot, on, "left").withColumn(
+        "_salt", F.when(F.coalesce(F.col("_hot"), F.lit(False)) | null_key, salt).otherwise(F.lit(0).cast("long"))
+    ).drop("_hot")
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    copies = right.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.when(F.coalesce(F.col("_hot"), F.lit(False)), every_salt).otherwise(F.array(F.lit(0).cast("long"))))
+    ).drop("_hot")
     return salted_left.join(copies, [*on, "_salt"], how).drop("_salt")

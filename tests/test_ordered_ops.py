@@ -115,6 +115,7 @@ def test_salted_join_equals_plain_join(spark):
     right = spark.createDataFrame([("hot", "H")] + [(f"k{j}", f"R{j}") for j in range(0, 60, 2)], "k string, r string")
     for how in ("left", "inner", "left_semi", "left_anti"):
         plain = sorted((tuple(r) for r in left.join(right, ["k"], how).collect()), key=repr)
-        for limit in (0, 10_000):  # salted, then broadcast
-            got = sorted((tuple(r) for r in join_unique(left, right, ["k"], how, max_broadcast_rows=limit, salt_buckets=8).collect()), key=repr)
+        for limit in (0, 10_000):  # hot key salted, then broadcast
+            joined = join_unique(left, right, ["k"], how, max_broadcast_rows=limit, hot_rows=100, salt_buckets=8)
+            got = sorted((tuple(r) for r in joined.collect()), key=repr)
             assert got == plain, (how, limit)
