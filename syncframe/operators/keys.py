@@ -107,11 +107,14 @@ def join_unique(
     max_broadcast_rows: int = 200_000,
     hot_rows: int = 1_000_000,
     salt_buckets: int = 32,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large left side, whose join keys may be hot, to a right side with at most one row per key.
 
     A right side proven (by a bounded count) to hold at most `max_broadcast_rows` rows is broadcast, so
-    the left side is not shuffled at all.  Otherwise only the hot keys are salted: the keys that hold
+    the left side is not shuffled at all.  `bound` may name a cheaper table with at least as many rows
+    as the right side (the table it was reduced from); counting that proves the same bound without
+    computing the right side twice.  Otherwise only the hot keys are salted: the keys that hold
     more than `hot_rows` left rows are found with one aggregate over the left side's key columns (at
     most len(left) / hot_rows keys; broadcast after a bounded count proves at most 100,000).  Left rows of a hot key take one of `salt_buckets`
     salts from a hash of the row, and that key's right row is copied once per salt; every other key
@@ -121,7 +124,8 @@ def join_unique(
     aggregate that made its keys unique.
     """
     on = list(on)
-    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    sized = bound if bound is not None else right
+    if sized.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return left.join(F.broadcast(right), on, how)
     hot = (
         left.groupBy(*on)

@@ -134,7 +134,7 @@ def gauges(points: DataFrame) -> DataFrame:
     last_set = g.where(F.col("kind") == "gauge_set").groupBy("series").agg(
         F.max_by("value", "at").alias("set_value"), F.max("at").alias("set_at")
     )
-    x = join_unique(g, last_set, ["series"])
+    x = join_unique(g, last_set, ["series"], bound=points)
     after = F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
     delta = F.when(after & (F.col("kind") == "gauge_inc"), F.col("value")).when(after & (F.col("kind") == "gauge_dec"), -F.col("value"))
     return x.groupBy("series").agg(

@@ -97,7 +97,7 @@ def progress(outcomes: DataFrame, every: int = 100) -> DataFrame:
     )
     totals = x.groupBy("run_id").agg(F.count(F.lit(1)).alias("_total"))
     run = running_totals(x, ["run_id"], ["ts", "row_no"], {"saved": "is_saved", "skipped": "is_skipped", "errors": "is_error"})
-    run = join_unique(run, totals, ["run_id"], "inner")
+    run = join_unique(run, totals, ["run_id"], "inner", bound=outcomes)
     keep = (F.col("position") % every == 0) | (F.col("position") == F.col("_total"))
     return run.where(keep).select(
         "run_id",

@@ -112,8 +112,8 @@ def plan_users(desired: DataFrame, target: DataFrame) -> DataFrame:
     with_email = desired.where(F.col("email").isNotNull())
     winners = with_email.groupBy("email").agg(F.max("employment_row").alias("_winner"))
     # A mailbox shared by many employees is a hot key: both lookups are one row per email.
-    matched = join_unique(with_email, winners, ["email"], "inner")
-    matched = join_unique(matched, targets.withColumnRenamed("match_email", "email").drop("row_no"), ["email"])
+    matched = join_unique(with_email, winners, ["email"], "inner", bound=desired)
+    matched = join_unique(matched, targets.withColumnRenamed("match_email", "email").drop("row_no"), ["email"], bound=target)
     no_email = desired.where(F.col("email").isNull()).select(
         "*",
         F.lit(None).cast("long").alias("_winner"),
