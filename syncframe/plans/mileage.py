@@ -337,7 +337,7 @@ def manager_carry_forward(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 
-def _checks(rows: DataFrame, keys: Sequence[str], checks: Sequence[tuple[str, Column]]) -> DataFrame:
+def _audit_rows(rows: DataFrame, keys: Sequence[str], checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """One row per key and check; each check expression yields FAIL, WARN or null (PASS)."""
     arr = F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(c, F.lit("PASS")).alias("status")) for n, c in checks])
     return rows.select(*keys, F.inline(arr))
@@ -362,7 +362,7 @@ def audit_new_hires(spark: SparkSession, base: str) -> DataFrame:
         ("in_target", F.when(F.col("_in"), F.lit("WARN"))),
         ("start_date", F.when(is_blank("emp.original_hire_date"), F.lit("WARN"))),
     ]
-    return _checks(x, EMP_KEY, checks)
+    return _audit_rows(x, EMP_KEY, checks)
 
 
 def _status_population(spark: SparkSession, base: str, status: str) -> DataFrame:
@@ -390,7 +390,7 @@ def audit_terminations(spark: SparkSession, base: str) -> DataFrame:
         ("target_status", F.when(~F.coalesce(F.col("t_status") == "Terminated", F.lit(False)), F.lit("FAIL"))),
         ("code", F.when(~F.coalesce(trimmed_upper("employee_status_code").isin(MILEAGE_TERMINATED_CODES), F.lit(False)), F.lit("WARN"))),
     ]
-    return _checks(x, EMP_KEY, checks)
+    return _audit_rows(x, EMP_KEY, checks)
 
 
 def audit_leaves(spark: SparkSession, base: str) -> DataFrame:
@@ -405,7 +405,7 @@ def audit_leaves(spark: SparkSession, base: str) -> DataFrame:
         ("leave_end", F.when(is_blank("employee_status_expected_end_date"), F.lit("WARN"))),
         ("derived_status", F.when(F.col("derived_status") != "Leave", F.lit("WARN"))),
     ]
-    return _checks(x, EMP_KEY, checks)
+    return _audit_rows(x, EMP_KEY, checks)
 
 
 def audit_manager_changes(spark: SparkSession, base: str) -> DataFrame:
