@@ -52,13 +52,13 @@ def _by_document(doc: np.ndarray, tokens: np.ndarray, counts: np.ndarray, n_buck
 def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n, set_id, tokens) per document: its number of distinct shingles and, if at least `percent` of
     them occur in other documents too, those, rarest first.  Equal sets have equal set_ids."""
-    n_buckets = packed.bucket_count(docs.sparkSession)
+    n_buckets, n_answers = packed.bucket_count(docs.sparkSession), packed.bucket_count(docs.sparkSession, 1)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (ids,), counts, hashes in packed.text_runs(batches, lower=True):
             text, tokens = _shingles(counts, hashes, size)
             sizes = np.bincount(text, minlength=len(ids)).astype(np.uint32)
-            yield _by_document(ids, np.zeros(len(ids), np.uint64), sizes, n_buckets)
+            yield _by_document(ids, np.zeros(len(ids), np.uint64), sizes, n_answers)
             if len(tokens):
                 batch = packed.deal(tokens, n_buckets, docs=ids[text])
                 none = pa.nulls(batch.num_rows, pa.binary())
@@ -76,7 +76,7 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if not shared.any():
             return table.slice(0, 0)
         counts = np.repeat(sizes, sizes)[shared].astype(np.uint32)
-        return pa.Table.from_batches([_by_document(doc[shared], tokens[shared], counts, n_buckets)], schema=table.schema)
+        return pa.Table.from_batches([_by_document(doc[shared], tokens[shared], counts, n_answers)], schema=table.schema)
 
     def sets(table: pa.Table) -> pa.Table:
         _, doc, tokens, counts = packed.gather(table, docs=np.int64, tokens=np.uint64, counts=np.uint32)

@@ -21,9 +21,10 @@ from syncframe.llm import words
 RUN_WORDS = 1_500_000
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets of one exchange: four for each shuffle partition, so that partitions come out even."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, per_partition: int = 4) -> int:
+    """Buckets of one exchange.  Several for each shuffle partition make them small and partitions even; one is
+    enough for answers, which are few and come from every bucket of the exchange before."""
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(values: np.ndarray) -> bytes:

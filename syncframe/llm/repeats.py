@@ -46,7 +46,7 @@ def _doc_keys(docs: np.ndarray) -> np.ndarray:
 
 def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """(doc_id, spans) of documents with words to remove: spans holds first and end word, pair after pair."""
-    n_buckets = packed.bucket_count(docs.sparkSession)
+    n_buckets, n_answers = packed.bucket_count(docs.sparkSession), packed.bucket_count(docs.sparkSession, 1)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (ids,), counts, hashes in packed.text_runs(batches, lower=False):
@@ -56,7 +56,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
             keys, doc, first, later = _nodes(keys, doc, first.astype(np.uint32))
             if (~later).any():
                 yield _rows(keys[~later], n_buckets, doc[~later], first[~later], False)
-            yield from _to_documents(doc[later], first[later], n_buckets)
+            yield from _to_documents(doc[later], first[later], n_answers)
 
     def nodes(table: pa.Table) -> pa.Table:
         known = table.filter(table["known"])
@@ -67,7 +67,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
         heads = np.flatnonzero(~later)
         if len(heads):
             later &= (doc != doc[heads][node]) | (first != first[heads][node])
-        found = pa.Table.from_batches(_to_documents(doc[later], first[later], n_buckets), schema=table.schema)
+        found = pa.Table.from_batches(_to_documents(doc[later], first[later], n_answers), schema=table.schema)
         return pa.concat_tables([known, found])
 
     def joined(table: pa.Table) -> pa.Table:
