@@ -71,6 +71,9 @@ def _states(tokens: np.ndarray, place: np.ndarray, tree: Tree) -> np.ndarray:
     if len(tree.keys):
         for depth in range(1, tree.depth + 1):
             at, keys = _contexts(tokens, place, depth)
+            if depth > 1:  # only where the shorter context is a state
+                longer = state[at] > 0
+                at, keys = at[longer], keys[longer]
             found = np.minimum(np.searchsorted(tree.keys, keys), len(tree.keys) - 1)
             hit = tree.keys[found] == keys
             state[at[hit]] = found[hit] + 1
@@ -109,10 +112,14 @@ def _frequent_contexts(texts: DataFrame, min_share: float, max_depth: int) -> Tr
             tokens, place = _tokens(counts, hashes)
             least = max(1.0, min_share / 2 * len(tokens))
             rows = [(0, 0, 0, len(tokens))]
+            frequent = np.ones(len(tokens), bool)
             for depth in range(1, max_depth + 1):
                 at, keys = _contexts(tokens, place, depth)
+                at, keys = at[frequent[at]], keys[frequent[at]]  # a frequent context's shorter ones are frequent too
                 found, first, n = np.unique(keys, return_index=True, return_counts=True)
                 often = n >= least
+                frequent[:] = False
+                frequent[at] = np.isin(keys, found[often])
                 shorter = np.zeros(int(often.sum()), np.uint64)
                 if depth > 1:
                     start = at[first[often]] - depth + 1
@@ -150,7 +157,7 @@ def _deal_pairs(tokens, state, counts, n_buckets: int) -> tuple[pa.RecordBatch,
 
 def learn_tree(texts: DataFrame, min_share: float = 1e-4, max_depth: int = 3) -> Tree:
     """Fit the suffix tree on every text (columns doc_id and text, without null ids)."""
-    n_buckets = packed.bucket_count(texts.sparkSession)
+    n_buckets = packed.bucket_count(texts.sparkSession, 1)  # each answers for every candidate
     candidates = _frequent_contexts(texts, min_share, max_depth)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +222,8 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
             text = np.repeat(np.arange(len(counts)), counts + 1)
             run, number = (part << 32) + number, number + 1
             pairs, group = _deal_pairs(tokens, _states(tokens, place, tree), train[text].astype(np.int64), n_buckets)
-            text, pair, times, _ = _summed(text, group, counts=np.ones(len(text), np.int64))
+            pair, times = np.unique(text * len(text) + group, return_counts=True)
+            text, pair = np.divmod(pair, len(group))
             sizes = np.bincount(text, minlength=len(ids))
             none = pa.nulls(pairs.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays([*pairs.columns, pa.array([run] * pairs.num_rows, pa.int64()), none, none, none, none], _NAMES)
