@@ -10,9 +10,18 @@ def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: White space that surrounds values as sent; `trim` alone removes spaces only.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def stripped(c: str | Column) -> Column:
+    """Text without white space at either end."""
+    return F.trim(as_col(c), F.lit(WHITE_SPACE))
+
+
 def trimmed(c: str | Column) -> Column:
     """Trimmed text with blank turned into null."""
-    t = F.trim(as_col(c))
+    t = stripped(c)
     return F.when(t != "", t)
 
 
@@ -27,12 +36,12 @@ def trimmed_upper(c: str | Column) -> Column:
 def blank_null(c: str | Column) -> Column:
     """The value as given, or null when it is blank."""
     c = as_col(c)
-    return F.when(F.trim(c) != "", c)
+    return F.when(stripped(c) != "", c)
 
 
 def is_blank(c: str | Column) -> Column:
     c = as_col(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (stripped(c) == "")
 
 
 def nonblank(c: str | Column) -> Column:

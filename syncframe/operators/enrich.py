@@ -37,13 +37,13 @@ def resolve_supervisor_email(emp: DataFrame, employment: DataFrame, supervisor:
     ).withColumn("_direct", F.lower("_direct"))
     # Many employees share one manager, so the manager lookups go through join_unique.
     x = x.join(sup.select(*EMP_KEY, trimmed_lower("supervisor_email").alias("_table")), EMP_KEY, "left")
-    x = join_unique(x, per_email.withColumnRenamed("employee_id", "_mgr_id").withColumnRenamed("_email", "_by_id"), ["_mgr_id"], bound=person)
+    x = join_unique(x, per_email.withColumnRenamed("employee_id", "_mgr_id").withColumnRenamed("_email", "_by_id"), ["_mgr_id"])
     mgr = mgr_emp.select(
         F.col("employee_number").alias("_mgr_number"), "company_id", F.col("employee_id").alias("_mgr_emp_id")
     )
-    x = join_unique(x, mgr, ["_mgr_number", "company_id"], bound=employment)
+    x = join_unique(x, mgr, ["_mgr_number", "company_id"])
     x = join_unique(
-        x, per_email.withColumnRenamed("employee_id", "_mgr_emp_id").withColumnRenamed("_email", "_by_number"), ["_mgr_emp_id"], bound=person
+        x, per_email.withColumnRenamed("employee_id", "_mgr_emp_id").withColumnRenamed("_email", "_by_number"), ["_mgr_emp_id"]
     )
     steps = [("direct", "_direct"), ("table", "_table"), ("manager_id", "_by_id"), ("manager_number", "_by_number")]
     step = F.lit(None).cast("string")
@@ -144,7 +144,7 @@ def assign_program(df: DataFrame, programs: DataFrame, code_col: str = "primary_
     stripped = programs.select(strip_zeros(F.trim("job_code")).alias("_stripped"), F.col("program_id").cast("int").alias("_p2"))
     stripped = stripped.groupBy("_stripped").agg(F.min("_p2").alias("_p2"))
     x = df.withColumn("_exact", trimmed(code_col)).withColumn("_stripped", strip_zeros(F.col("_exact")))
-    x = join_unique(join_unique(x, exact, ["_exact"], bound=programs), stripped, ["_stripped"], bound=programs)
+    x = join_unique(join_unique(x, exact, ["_exact"]), stripped, ["_stripped"])
     return x.withColumn("program_id", F.coalesce("_p1", "_p2")).drop("_exact", "_stripped", "_p1", "_p2")
 
 
@@ -200,7 +200,7 @@ def frequent_managers(employment: DataFrame, min_reports: int = 50) -> DataFrame
     )
 
 
-def chain_depth(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_depth(edges: DataFrame) -> DataFrame:
     """Depth and top of every node of a forest given as (employee_id, supervisor_id) edges.
 
     Pointer doubling: each round replaces a node's pointer by its pointer's pointer and adds
@@ -228,9 +228,7 @@ def chain_depth(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("ptr").isNull().alias("done"),
     ).checkpoint()
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         nxt = state.select(
             F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr2"), F.col("dist").alias("_d2"), F.col("done").alias("_done2")
         )

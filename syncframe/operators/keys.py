@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions import nonblank
+from syncframe.sources.tables import materialize, new_run_dir
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], keep: str = "first", order: str = "row_no") -> DataFrame:
@@ -78,6 +79,8 @@ def running_totals(
     ranged = df.repartitionByRange(n_blocks, *group, *order).withColumn("_blk", F.spark_partition_id())
     for name, expr in sums.items():
         ranged = ranged.withColumn(f"_v_{name}", F.coalesce((F.col(expr) if isinstance(expr, str) else expr).cast("long"), F.lit(0)))
+    # Both uses below need the same block borders, so the blocks are written once.
+    ranged = materialize(ranged, f"{new_run_dir(df.sparkSession, 'running_totals')}/blocks")
     wl = Window.partitionBy(*group, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_pos", F.count(F.lit(1)).over(wl))
     for name in sums:
@@ -99,52 +102,12 @@ def running_totals(
     return out.drop(*drop)
 
 
-def join_unique(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = 200_000,
-    hot_rows: int = 1_000_000,
-    salt_buckets: int = 32,
-    bound: DataFrame | None = None,
-) -> DataFrame:
+def join_unique(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a large left side, whose join keys may be hot, to a right side with at most one row per key.
 
-    A right side proven (by a bounded count) to hold at most `max_broadcast_rows` rows is broadcast, so
-    the left side is not shuffled at all.  `bound` may name a cheaper table with at least as many rows
-    as the right side (the table it was reduced from); counting that proves the same bound without
-    computing the right side twice.  Otherwise only the hot keys are salted: the keys that hold
-    more than `hot_rows` left rows are found with one aggregate over the left side's key columns (at
-    most len(left) / hot_rows keys; broadcast after a bounded count proves at most 100,000).  Left rows of a hot key take one of `salt_buckets`
-    salts from a hash of the row, and that key's right row is copied once per salt; every other key
-    keeps salt 0 and a single right row.  A key holding a third of the left rows is then split over
-    `salt_buckets` tasks, while the right side grows by `salt_buckets` rows per hot key only.  AQE's
-    own skew handling cannot split these joins, because the right side keeps the partitioning of the
-    aggregate that made its keys unique.
+    The right side is written first.  Spark then knows its real size and broadcasts it if it is small; if not,
+    both sides are shuffled for this join alone, which lets adaptive execution split the partitions of hot and
+    null keys.  A right side that still had the partitioning of its own aggregate would prevent that.
     """
-    on = list(on)
-    sized = bound if bound is not None else right
-    if sized.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return left.join(F.broadcast(right), on, how)
-    hot = (
-        left.groupBy(*on)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(*on, F.lit(True).alias("_hot"))
-    )
-    hot = bounded_broadcast(hot, 100_000)
-    hashable = [f.name for f in left.schema.fields if "map<" not in f.dataType.simpleString()]
-    salt = F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets))
-    # Rows with a null key never match; they are spread too, so that many of them are no hot spot.
-    null_key = F.lit(False)
-    for k in on:
-        null_key = null_key | F.col(k).isNull()
-    salted_left = left.join(hot, on, "left").withColumn(
-        "_salt", F.when(F.coalesce(F.col("_hot"), F.lit(False)) | null_key, salt).otherwise(F.lit(0).cast("long"))
-    ).drop("_hot")
-    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
-    copies = right.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.when(F.coalesce(F.col("_hot"), F.lit(False)), every_salt).otherwise(F.array(F.lit(0).cast("long"))))
-    ).drop("_hot")
-    return salted_left.join(copies, [*on, "_salt"], how).drop("_salt")
+    lookup = materialize(right, f"{new_run_dir(right.sparkSession, 'lookups')}/lookup")
+    return left.join(lookup, list(on), how)

@@ -27,7 +27,7 @@ WITH e AS (
 )
 SELECT employee_number, company_id, r.rule, r.value FROM v, LATERAL (VALUES
   ('employee_number', employee_number, coalesce(trim(employee_number), '') = '' OR NOT regexp_matches(trim(employee_number), '^[A-Za-z0-9]{1,20}$')),
-  ('email', email_address, coalesce(trim(email_address), '') <> '' AND NOT regexp_matches(trim(email_address), '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$')),
+  ('email', email_address, coalesce(trim(email_address), '') <> '' AND NOT regexp_matches(trim(email_address), '^[^@\s]+@[^@\s]+\.[^@\s]+$')),
   ('first_name', first_name, coalesce(trim(first_name), '') = ''),
   ('last_name', last_name, coalesce(trim(last_name), '') = ''),
   ('state', address_state, coalesce(trim(address_state), '') <> '' AND upper(trim(address_state)) NOT IN (

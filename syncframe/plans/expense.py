@@ -112,8 +112,8 @@ def plan_users(desired: DataFrame, target: DataFrame) -> DataFrame:
     with_email = desired.where(F.col("email").isNotNull())
     winners = with_email.groupBy("email").agg(F.max("employment_row").alias("_winner"))
     # A mailbox shared by many employees is a hot key: both lookups are one row per email.
-    matched = join_unique(with_email, winners, ["email"], "inner", bound=desired)
-    matched = join_unique(matched, targets.withColumnRenamed("match_email", "email").drop("row_no"), ["email"], bound=target)
+    matched = join_unique(with_email, winners, ["email"], "inner")
+    matched = join_unique(matched, targets.withColumnRenamed("match_email", "email").drop("row_no"), ["email"])
     no_email = desired.where(F.col("email").isNull()).select(
         "*",
         F.lit(None).cast("long").alias("_winner"),
@@ -337,4 +337,5 @@ def outbox_payloads(spark: SparkSession, base: str, as_of: str = "2025-12-31", o
     run_id = run_dir.rsplit("=", 1)[-1]
     plan = materialize(expense_plan(spark, base, as_of).drop("emp"), f"{run_dir}/plan")
     write_outbox(user_payloads(plan, run_id), f"{run_dir}/outbox")
-    return spark.read.json(f"{run_dir}/outbox").select("run_id", "target", "action", "key", "payload")
+    written = spark.read.schema("run_id string, target string, action string, key string, payload string").json(f"{run_dir}/outbox")
+    return written.select("run_id", "target", "action", "key", "payload")

@@ -277,7 +277,10 @@ def next_driver_snapshot(target: DataFrame, changes: DataFrame, as_of: str) -> D
             cols.append(F.coalesce(blank_null(F.col(d)) if f != "program_id" and f != "custom_variables" else F.col(d), F.col(f)).alias(f))
         else:
             cols.append(F.col(f))
-    return x.select("row_no", "client_employee_id1", *cols)
+    # New drivers follow the last row, so the next run can tell which row of a driver is the latest.
+    last = target.agg(F.coalesce(F.max("row_no"), F.lit(0))).first()[0]
+    row_no = F.coalesce("row_no", F.lit(last + 1) + F.monotonically_increasing_id()).alias("row_no")
+    return x.select(row_no, "client_employee_id1", *cols)
 
 
 def driver_drift(spark: SparkSession, base: str) -> DataFrame:

@@ -432,7 +432,7 @@ def payment_result_pairing(spark: SparkSession, base: str, as_of: str = "2025-12
     """Pair bulk payment results with the payment requests by bill id."""
     requests = payment_plan(spark, base, as_of).where(F.col("action") == "create").select("bill_id")
     results = decoders.payment_records(_t(spark, base, "landed_pages")).where(F.col("bill_id").isNotNull())
-    results = results.withColumn("payment_id", blank_null("payment_id"))
+    results = results.withColumn("payment_id", blank_null("payment_id")).where("payment_id is not null")
     last = results.groupBy("bill_id").agg(F.max_by("payment_id", F.struct("page_no", "position")).alias("payment_id"))
     x = requests.join(last, "bill_id", "left")
     ok = F.col("payment_id").isNotNull()
@@ -461,7 +461,7 @@ def payables_batch(spark: SparkSession, base: str, out_dir: str | None = None) -
         except Exception as exc:  # a failed stage becomes an error row; later stages still run
             log.warning("payables stage %s failed: %s", name, exc)
             parts.append(
-                spark.createDataFrame([(name, None, "error", str(exc)[:500])], "stage string, key string, action string, reason string")
+                spark.createDataFrame([(name, None, "error", str(exc))], "stage string, key string, action string, reason string")
             )
     out = parts[0]
     for p in parts[1:]:

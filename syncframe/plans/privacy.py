@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.operators.privacy import has_match, mask, redact_text, redact_value
+from syncframe.operators.privacy import has_match, mask, redact_record, redact_text
 from syncframe.sources.landing import landed_records
 from syncframe.sources.tables import read_table
 
@@ -32,7 +36,7 @@ def document_pii_scan(spark: SparkSession, base: str) -> DataFrame:
     return d.groupBy("lang").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_if(has_match(t, ["email"])).alias("with_email"),
-        F.count_if(has_match(t, ["phone", "phone_parens", "phone_plus1"])).alias("with_phone"),
+        F.count_if(has_match(t, ["phone"])).alias("with_phone"),
         F.count_if(has_match(t, ["ip"])).alias("with_ip"),
         F.count_if(F.coalesce(t.rlike(DASHED_SSN), F.lit(False))).alias("with_ssn"),
     )
@@ -45,28 +49,17 @@ def column_masking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_redaction(spark: SparkSession, base: str, profile: str = "expense") -> DataFrame:
-    """Landed records with secret keys, token-like values and PII redacted, as JSON text.
+    """Landed records with secret fields, token-like values and personal data redacted, as JSON text.
 
-    Each endpoint's record schema is inferred once by a distributed aggregate
-    (`schema_of_variant_agg`); only that schema string reaches the driver.  Records are then read
-    into that typed shape and redacted by a schema walk of built-in expressions.
+    Records are redacted in one pass as they are, whatever their fields hold: objects, lists, plain text, or
+    different types from record to record.
     """
     recs = landed_records(read_table(spark, base, "landed_pages"))
-    schemas = recs.groupBy("endpoint").agg(F.expr("schema_of_variant_agg(rec)").alias("schema")).collect()
-    parts = []
-    for row in schemas:
-        ddl = row["schema"].replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
-        part = recs.where(F.col("endpoint") == row["endpoint"])
-        if ddl.startswith("STRUCT<"):
-            typed = part.select("endpoint", "page_no", "position", "record_id", F.try_variant_get("rec", "$", ddl).alias("r"))
-            dtype = typed.schema["r"].dataType
-            out = typed.select("endpoint", "page_no", "position", "record_id", F.to_json(redact_value(F.col("r"), dtype, profile)).alias("redacted"))
-        else:
-            out = part.select("endpoint", "page_no", "position", "record_id", F.to_json("rec").alias("redacted"))
-        parts.append(out)
-    if not parts:
-        return spark.createDataFrame([], "endpoint string, page_no int, position int, record_id string, redacted string")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    texts = recs.select("endpoint", "page_no", "position", "record_id", F.to_json("rec").alias("redacted"))
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = [None if x is None else json.dumps(redact_record(json.loads(x), profile), ensure_ascii=False, separators=(",", ":")) for x in batch["redacted"].to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("redacted"), "redacted", pa.array(done, pa.string()))
+
+    return texts.mapInArrow(redact, texts.schema)

@@ -13,9 +13,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def feed_path(base: str, name: str) -> str:
+    """All of a feed: `<base>/<name>*.parquet`, each a file or a folder of files."""
+    return f"{base.rstrip('/')}/{name}*.parquet"
+
+
 def feed_schema(spark: SparkSession, base: str, name: str):
-    """Schema of a feed landed as one or more `<base>/<name>*.parquet` files."""
-    return spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(base).schema
+    """Schema of a feed landed as one or more files or folders."""
+    return spark.read.parquet(feed_path(base, name)).schema
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from syncframe.functions import change_time
 from syncframe.operators.hr import EMP_KEY
 from syncframe.plans.expense import EMPLOYMENT_COLS, desired_users, plan_users
-from syncframe.sources.tables import feed_schema, new_run_dir, read_table
+from syncframe.sources.tables import feed_path, feed_schema, new_run_dir, read_table
 from syncframe.streaming.versions import committed_versions, write_batch_version
 
 ORDER_COLS = ["dated", "changed_us", "row_no"]
@@ -105,8 +105,7 @@ def change_stream_sync(
     feed = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "employment*.parquet")
-        .parquet(base)
+        .parquet(feed_path(base, "employment"))
         .select(*EMPLOYMENT_COLS)
     )
     ordered = with_change_order(feed)

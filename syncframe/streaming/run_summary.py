@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from syncframe.operators.runs import ACTION_CLASSES, action_class
-from syncframe.sources.tables import feed_schema, new_run_dir
+from syncframe.sources.tables import feed_path, feed_schema, new_run_dir
 from syncframe.streaming.versions import committed_versions, write_batch_version
 
 COUNTS = ["total", *ACTION_CLASSES.keys()]
@@ -71,8 +71,7 @@ def run_summary_stream(spark: SparkSession, base: str, state_dir: str | None = N
     source = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "outcomes*.parquet")
-        .parquet(base)
+        .parquet(feed_path(base, "outcomes"))
     )
     counts = counts_per_run_day(source.select("run_id", "action", "ts"))
     updates_root = f"{root}/updates"

@@ -104,7 +104,7 @@ def test_gauges_last_set_plus_later_changes(spark):
     assert got == {"g": 11.0, "h": 2.5}
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_join_with_hot_and_null_keys_equals_plain_join(spark):
     from syncframe.operators.keys import join_unique
 
     rnd = random.Random(5)
@@ -115,7 +115,15 @@ def test_salted_join_equals_plain_join(spark):
     right = spark.createDataFrame([("hot", "H")] + [(f"k{j}", f"R{j}") for j in range(0, 60, 2)], "k string, r string")
     for how in ("left", "inner", "left_semi", "left_anti"):
         plain = sorted((tuple(r) for r in left.join(right, ["k"], how).collect()), key=repr)
-        for limit in (0, 10_000):  # hot key salted, then broadcast
-            joined = join_unique(left, right, ["k"], how, max_broadcast_rows=limit, hot_rows=100, salt_buckets=8)
-            got = sorted((tuple(r) for r in joined.collect()), key=repr)
-            assert got == plain, (how, limit)
+        got = sorted((tuple(r) for r in join_unique(left, right, ["k"], how).collect()), key=repr)
+        assert got == plain, how
+
+
+def test_running_totals_do_not_need_shuffle_reuse(spark):
+    df = spark.range(50_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("t"), F.col("id").alias("row_no"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = running_totals(df, ["g"], ["t", "row_no"], blocks=16).groupBy("g").agg(F.count_distinct("position"), F.max("position"), F.count("*")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert len(got) == 3 and all(r[1] == r[2] == r[3] for r in got)

@@ -9,7 +9,7 @@ from oracle import data_dir
 from syncframe.plans import expense, mileage, payables, privacy, travel
 from syncframe.plans.travel import SCIM_CORE, SCIM_ENTERPRISE, SCIM_PATCH
 
-EMAIL = re.compile(r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}\b")
+EMAIL = re.compile(r"[\w.+-]+@[\w-]+\.[a-z]+")
 
 
 def test_outbox_payloads_round_trip(spark, tmp_path):

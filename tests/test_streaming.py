@@ -100,3 +100,12 @@ def test_batch_versions_are_written_once(spark, tmp_path):
     assert sorted(versions) == [0, 1]
     assert [r.v for r in spark.read.parquet(versions[0]).collect()] == [1]
     assert [r.v for r in spark.read.parquet(versions[1]).collect()] == [3]
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    base = data_dir("sf0.001")
+    for name in ("employment", "person", "expense_target", "outcomes"):
+        read_table(spark, base, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (change_stream_sync, run_summary_stream):
+        want = sorted((tuple(r) for r in job(spark, base).collect()), key=repr)
+        assert sorted((tuple(r) for r in job(spark, str(tmp_path), files_per_batch=3).collect()), key=repr) == want

@@ -59,7 +59,7 @@ def test_pii_scan_matches_python(spark):
         w = want.setdefault(d["lang"], [0, 0, 0, 0, 0])
         w[0] += 1
         w[1] += bool(pats["email"].search(t)) if d["text"] is not None else 0
-        w[2] += any(pats[n].search(t) for n in ("phone", "phone_parens", "phone_plus1")) if d["text"] is not None else 0
+        w[2] += bool(pats["phone"].search(t)) if d["text"] is not None else 0
         w[3] += bool(pats["ip"].search(t)) if d["text"] is not None else 0
         w[4] += bool(ssn.search(t)) if d["text"] is not None else 0
     got = {r.lang: [r.documents, r.with_email, r.with_phone, r.with_ip, r.with_ssn] for r in document_pii_scan(spark, base).collect()}
