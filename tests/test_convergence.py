@@ -41,3 +41,15 @@ def test_vendor_replan_after_apply_changes_nothing(spark):
     blanks = plan.where(F.col("email").isNull() | F.col("name").isNull()).select("row_no")
     again = replan.join(blanks, "row_no", "left_anti").where(F.col("action").isin("create", "update"))
     assert again.count() == 0
+
+
+def test_created_drivers_are_found_in_the_next_snapshot(spark, tmp_path):
+    from syncframe.plans.mileage import latest_targets, mileage_driver_sync
+
+    plan = mileage_driver_sync(spark, data_dir("sf0.001"), out_dir=str(tmp_path))
+    created = {r.employee_number for r in plan.where("action = 'create'").collect()}
+    written = next(tmp_path.glob("**/snapshots/drivers/*"))
+    snapshot = spark.read.parquet(str(written))
+    assert created and snapshot.where("row_no is null").count() == 0
+    found = {r.client_employee_id1: r.email for r in latest_targets(snapshot).collect()}
+    assert created <= found.keys() and sum(found[k] is not None for k in created) > len(created) // 2
