@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.llm import packed, words
-from syncframe.sources.tables import read_table
+from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIRS = "bucket int, keys binary, states binary, counts binary, run long, docs binary, sizes binary, places binary, times binary"
+#: Candidates whose sums travel in one row.
+_PART = 4096
 
 
 class Tree:
@@ -129,6 +131,7 @@ def _frequent_contexts(texts: DataFrame, min_share: float, max_depth: int) -> Tr
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["depth", "key", "shorter", "n"]), preserve_index=False)
 
     found = texts.mapInArrow(local, "depth long, key long, shorter long, n long").groupBy("depth", "key", "shorter").agg(F.sum("n").alias("n"))
+    found = materialize(found, f"{new_run_dir(texts.sparkSession, 'language_model')}/contexts")
     total = found.where("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # Shares add up to one per depth, so at most 2 / min_share contexts of each depth come back.
     rows = found.where((F.col("depth") > 0) & (F.col("n") >= min_share / 2 * total)).toPandas()
@@ -157,7 +160,7 @@ def _deal_pairs(tokens, state, counts, n_buckets: int) -> tuple[pa.RecordBatch,
 
 def learn_tree(texts: DataFrame, min_share: float = 1e-4, max_depth: int = 3) -> Tree:
     """Fit the suffix tree on every text (columns doc_id and text, without null ids)."""
-    n_buckets = packed.bucket_count(texts.sparkSession, 1)  # each answers for every candidate
+    n_buckets = packed.bucket_count(texts.sparkSession)
     candidates = _frequent_contexts(texts, min_share, max_depth)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,12 +176,18 @@ def learn_tree(texts: DataFrame, min_share: float = 1e-4, max_depth: int = 3) ->
         gain = counts * (np.log(counts) - np.log(in_parent))
         size = len(candidates.parents)
         sums = {"tokens": np.bincount(state, counts, size), "nexts": np.bincount(state, minlength=size), "gain": np.bincount(state, np.where(is_root, 0, gain), size)}
-        seen = np.flatnonzero(sums["nexts"])
-        return pa.table({"state": seen, "tokens": sums["tokens"][seen].astype(np.int64), "nexts": sums["nexts"][seen].astype(np.int64), "gain": sums["gain"][seen]})
+        # Every bucket has something to say on every candidate, so the sums travel packed, some thousand in a row.
+        cuts = range(0, size, _PART)
+        packs = {name: pa.array([packed.pack(x[a : a + _PART].astype(float)) for a in cuts], pa.binary()) for name, x in sums.items()}
+        return pa.table({"part": pa.array(range(len(cuts)), pa.int32()), **packs})
+
+    def total(table: pa.Table) -> pa.Table:
+        sums = {name: np.sum([packed.unpack(x, np.float64) for x in table[name].to_pylist()], 0) for name in ("tokens", "nexts", "gain")}
+        return pa.table({"state": table["part"][0].as_py() * _PART + np.arange(len(sums["gain"])), **sums})
 
     dealt = texts.mapInArrow(local, "bucket int, keys binary, states binary, counts binary")
-    stats = dealt.groupBy("bucket").applyInArrow(divergence, "state long, tokens long, nexts long, gain double")
-    stats = stats.groupBy("state").agg(F.sum("tokens").alias("tokens"), F.sum("nexts").alias("nexts"), F.sum("gain").alias("gain")).toPandas()
+    parts = dealt.groupBy("bucket").applyInArrow(divergence, "part int, tokens binary, nexts binary, gain binary")
+    stats = parts.groupBy("part").applyInArrow(total, "state long, tokens double, nexts double, gain double").toPandas()
     tokens, nexts, gain = (np.zeros(len(candidates.parents)) for _ in range(3))
     for name, into in (("tokens", tokens), ("nexts", nexts), ("gain", gain)):
         into[stats["state"]] = stats[name]
