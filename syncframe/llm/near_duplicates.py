@@ -23,6 +23,8 @@ from syncframe.sources.tables import materialize, new_run_dir, read_table
 _TOKENS = "bucket int, keys binary, docs binary, tokens binary, counts binary"
 #: Tokens keep 48 bits: in two documents of 500 shingles, two different ones then meet once in a billion pairs.
 _TOKEN_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+#: Tokens of one family that a single task compares; larger families are split among tasks.
+FAMILY_TOKENS = 4_000_000
 
 
 def _shingles(counts: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +175,27 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"set_id": ids, "linked": ids[group]})
 
 
-def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+def _solved(sets: DataFrame, percent: int, family_tokens: int, folder: str) -> DataFrame:
+    """(set_id, linked): sets connected by links within their family (column component) have the same `linked`.
+
+    A family with more than `family_tokens` tokens is cut into blocks by a hash of its sets.  Every two blocks
+    are compared in a task of their own, and what those tasks found is joined up afterwards.
+    """
+    totals = sets.groupBy("component").agg((F.sum(F.length("tokens")) / 8).alias("total")).where(F.col("total") > family_tokens)
+    large = materialize(totals.select("component", F.ceil(2 * F.col("total") / family_tokens).alias("blocks")), f"{folder}/large")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")))
+    dealt = sets.join(large, "component", "left").select("component", "set_id", "n", "tokens", F.explode(F.coalesce(pairs, whole)).alias("pair"))
+    dealt = dealt.select("component", "set_id", "n", "tokens", "pair.a", "pair.b")
+    linked = dealt.groupBy("component", "a", "b").applyInArrow(lambda t: _linked(t, percent), "set_id long, linked long")
+    if large.isEmpty():
+        return linked
+    return components(linked.select(F.col("set_id").alias("a"), F.col("linked").alias("b"))).select(F.col("id").alias("set_id"), F.col("component").alias("linked"))
+
+
+def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75, family_tokens: int = FAMILY_TOKENS) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of at least `percent` / 100.
 
     Words are runs of characters other than space and the controls 0x09 to 0x0D, with A-Z in lower case.  A
@@ -181,6 +203,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     and texts without words have an empty set and are linked with nothing.  Returns one row per doc_id:
     n_shingles and component_id, the smallest doc_id that links reach, itself included.  Rows that share a
     doc_id are one document with the shingles of all of them.  Rows without a doc_id are left out.
+    `family_tokens` bounds what one task compares at a time; it does not change the result.
     """
     folder = new_run_dir(docs.sparkSession, "near_duplicates")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -189,7 +212,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     sets = found.where("set_id is not null").groupBy("set_id").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
     sets = materialize(sets, f"{folder}/distinct")
     families = _families(sets, percent).withColumnRenamed("id", "set_id")
-    linked = sets.join(families, "set_id").groupBy("component").applyInArrow(lambda t: _linked(t, percent), "set_id long, linked long")
+    linked = _solved(sets.join(families, "set_id"), percent, family_tokens, folder)
     members = found.where("set_id is not null").select("doc_id", "set_id").join(linked, "set_id", "left")
     members = materialize(members.select("doc_id", F.coalesce("linked", "set_id").alias("linked")), f"{folder}/members")
     smallest = members.groupBy("linked").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members")).where("members > 1")

@@ -43,8 +43,9 @@ def test_near_duplicate_texts(spark):
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     of = components(list(sets), links)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(table(spark, [*rows, (None, "x")])).collect()}
-    assert got == {i: (len(s), of[i]) for i, s in sets.items()}
+    for family_tokens in (4_000_000, 60):  # each family in one task, then large ones in blocks
+        groups = jaccard_components(table(spark, [*rows, (None, "x")]), family_tokens=family_tokens)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == {i: (len(s), of[i]) for i, s in sets.items()}
     assert len(links) > 10
     assert jaccard_components(table(spark, [])).count() == 0
 
