@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncframe.plans import expense, hr, mileage, payables, privacy, runs, targets, travel
+from syncframe.plans import expense, hr, mileage, payables, privacy, reviews, runs, snapshots, targets, travel
 from syncframe.streaming import change_feed, run_summary
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -98,6 +98,18 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "column_masking": privacy.column_masking,
     "document_pii_scan": privacy.document_pii_scan,
     "change_stream_sync": change_feed.change_stream_sync,
+    "expense_user_payloads": expense.expense_user_payloads,
+    "expense_external_id_match": expense.expense_external_id_match,
+    "expense_user_retirement": snapshots.expense_user_retirement,
+    "payables_snapshot_apply": snapshots.payables_snapshot_apply,
+    "vendor_archive": snapshots.vendor_archive,
+    "travel_snapshot_apply": snapshots.travel_snapshot_apply,
+    "travel_user_diff": travel.travel_user_diff,
+    "payment_payloads": payables.payment_payloads,
+    "bill_payment_reconciliation": reviews.bill_payment_reconciliation,
+    "payables_aging": reviews.payables_aging,
+    "open_failures": reviews.open_failures,
+    "account_access_review": reviews.account_access_review,
     "run_summary_stream": run_summary.run_summary_stream,
     "run_summary": runs.run_summary,
     "run_summary_by_target": runs.run_summary_by_target,

@@ -27,6 +27,7 @@ from syncframe.operators.hr import (
 )
 from syncframe.operators.keys import join_unique, pick_per_key
 from syncframe.operators.runs import summarize_runs
+from syncframe.plans.hr import canonical_employees
 from syncframe.sources.decoders import department_records
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
 from syncframe.sources.tables import materialize, new_run_dir, read_table, shared_dir
@@ -47,9 +48,9 @@ EMPLOYMENT_COLS = [
     "date_time_changed",
 ]
 PERSON_COLS = ["row_no", "employee_id", "first_name", "last_name", "email_address", "work_phone", "mobile_phone"]
-# Employment fields the user payload's manager, cost center and budget are built from.
+# Employment fields the user payload's manager is found by.
 ENRICHMENT_COLS = [
-    "supervisor_email_address", "supervisor_employee_id", "supervisor_employee_number", "supervisor", "cost_center", "cost_center_code",
+    "supervisor_email_address", "supervisor_employee_id", "supervisor_employee_number", "supervisor",
 ]
 
 
@@ -80,6 +81,14 @@ def desired_users(
     )
 
 
+def hr_accounts(employment: DataFrame, person: DataFrame) -> DataFrame:
+    """Each employee (number and company) with their email and whether they are active.  Leave is not active."""
+    emp = employment.select("row_no", *EMP_KEY, "employee_id", "employee_status_code", "termination_date")
+    x = assemble_employees(emp, person=person.select("row_no", "employee_id", "email_address"))
+    status = expense_status(F.col("emp.termination_date"), F.col("emp.employee_status_code"))
+    return x.select(*EMP_KEY, trimmed_lower("per.email_address").alias("email"), (status == "A").alias("active"))
+
+
 def usable_targets(target: DataFrame) -> DataFrame:
     """Snapshot users with a non-blank email and id, one per trimmed lower email (highest row_no)."""
     t = target.where(nonblank("email")).withColumn("target_id", first_nonblank("uuid", "id")).where("target_id is not null")
@@ -172,19 +181,19 @@ def apply_user_plan(target: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def enrich_users(
-    users: DataFrame, employment: DataFrame, supervisor: DataFrame, person: DataFrame, org_level: DataFrame, pages: DataFrame
-) -> DataFrame:
+def enrich_users(spark: SparkSession, base: str, users: DataFrame) -> DataFrame:
     """Adds manager (the supervisor email, first successful lookup), cost_center (the expense label
     of the employee's cost center) and budget (first department containing its leading digits).
 
     `users` holds one row per (employee_number, company_id) with the employment row as struct `emp`.
     """
+    employment, supervisor, person = (read_table(spark, base, name) for name in ("employment", "supervisor", "person"))
     mgr = resolve_supervisor_email(users.select(*EMP_KEY, "emp"), employment, supervisor, person)
+    codes = canonical_employees(spark, base).select(*EMP_KEY, F.col("cost_center").alias("_cc"))
     x = users.join(mgr.select(*EMP_KEY, F.col("supervisor_email").alias("manager")), EMP_KEY, "left")
-    x = x.withColumn("_cc", first_given("emp.cost_center", "emp.cost_center_code"))
-    x = lookup_cost_center(x, org_level, code_col="_cc").drop("travel_cost_center").withColumnRenamed("expense_cost_center", "cost_center")
-    x = match_budget(x, department_records(pages), raw_col="_cc").drop("prefix")
+    x = x.join(codes, EMP_KEY, "left")
+    x = lookup_cost_center(x, read_table(spark, base, "org_level"), code_col="_cc").drop("travel_cost_center").withColumnRenamed("expense_cost_center", "cost_center")
+    x = match_budget(x, department_records(read_table(spark, base, "landed_pages")), raw_col="_cc").drop("prefix")
     return x.drop("_cc")
 
 
@@ -242,14 +251,7 @@ def expense_user_sync(
     run_id = run_dir.rsplit("=", 1)[-1]
     target = read_table(spark, base, "expense_target")
     plan = materialize(expense_plan(spark, base, as_of, days, job_codes, ENRICHMENT_COLS), f"{run_dir}/plan")
-    changes = enrich_users(
-        plan.where(F.col("action").isin("create", "update")),
-        read_table(spark, base, "employment"),
-        read_table(spark, base, "supervisor"),
-        read_table(spark, base, "person"),
-        read_table(spark, base, "org_level"),
-        read_table(spark, base, "landed_pages"),
-    )
+    changes = enrich_users(spark, base, plan.where(F.col("action").isin("create", "update")))
     write_outbox(user_payloads(changes, run_id), f"{run_dir}/outbox")
     write_version(apply_user_plan(target, plan).drop("target_id"), f"{run_dir}/snapshots/expense_users", run_id)
     outcomes = materialize(outcome_rows(plan, run_id, "expense", "employee_number"), f"{run_dir}/outcomes")
@@ -339,3 +341,34 @@ def outbox_payloads(spark: SparkSession, base: str, as_of: str = "2025-12-31", o
     write_outbox(user_payloads(plan, run_id), f"{run_dir}/outbox")
     written = spark.read.schema("run_id string, target string, action string, key string, payload string").json(f"{run_dir}/outbox")
     return written.select("run_id", "target", "action", "key", "payload")
+
+
+def expense_user_payloads(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """The complete payload of every expense user to create or update, with manager, cost center and budget,
+    written to the outbox without its blank fields and returned as columns."""
+    run_dir = new_run_dir(spark, "expense_user_payloads", out_dir)
+    plan = expense_plan(spark, base, as_of, extra_employment_cols=ENRICHMENT_COLS).where(F.col("action").isin("create", "update"))
+    users = materialize(enrich_users(spark, base, materialize(plan, f"{run_dir}/plan")), f"{run_dir}/users")
+    write_outbox(user_payloads(users, run_dir.rsplit("=", 1)[-1]), f"{run_dir}/outbox")
+    fields = [*USER_FIELDS, "external_id", "manager", "cost_center", "budget"]
+    users = users.withColumn("external_id", F.col("employee_number"))
+    return users.select(*EMP_KEY, "action", "target_id", *[blank_null(f).alias(f) for f in fields])
+
+
+def expense_external_id_match(spark: SparkSession, base: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Planned new expense users who exist already under another email, found by employee number.
+
+    The existing user is updated instead.  If several employees claim one user, the latest employment row
+    updates it and the others are skipped.
+    """
+    users = read_table(spark, base, "expense_target").withColumn("found_id", first_nonblank("uuid", "id"))
+    users = users.where(F.col("found_id").isNotNull() & nonblank("external_id"))
+    users = users.select(F.col("external_id").alias("employee_number"), "row_no", "found_id", trimmed_lower("email").alias("old_email"))
+    creates = expense_plan(spark, base, as_of).where("action = 'create'").select(*EMP_KEY, "employment_row", F.col("email").alias("new_email"))
+    x = creates.join(pick_per_key(users, ["employee_number"]).drop("row_no"), "employee_number", "left")
+    shared_dir(spark)
+    x = x.checkpoint()
+    winners = x.where("found_id is not null").groupBy("found_id").agg(F.max("employment_row").alias("_winner"))
+    x = x.join(winners, "found_id", "left")
+    action = F.when(F.col("found_id").isNull(), "create").when(F.col("employment_row") == F.col("_winner"), "update").otherwise("skip")
+    return x.select(*EMP_KEY, action.alias("action"), F.col("found_id").alias("target_id"), "old_email", "new_email")

@@ -12,6 +12,7 @@ from syncframe.functions import blank_null, is_blank, money, nonblank, strict_da
 from syncframe.functions.dates import date_lit
 from syncframe.functions.money import MONEY
 from syncframe.operators import payables as ops
+from syncframe.operators.hr import last10_digits
 from syncframe.operators.keys import join_unique, pick_per_key
 from syncframe.operators.matching import match_cascade, spread_blank_key
 from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
@@ -38,9 +39,15 @@ def vendor_search(spark: SparkSession, base: str, query: str = "medical") -> Dat
 
 def vendor_csv_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every vendor record as a flat CSV row for bulk import."""
-    v = _t(spark, base, "vendor_feed")
+    out = vendor_csv_rows(_t(spark, base, "vendor_feed"))
+    write_csv(out, f"{new_run_dir(spark, 'vendor_csv_export', out_dir)}/vendors.csv")
+    return out
+
+
+def vendor_csv_rows(vendors: DataFrame, more: tuple[F.Column, ...] = ()) -> DataFrame:
+    """Vendor records as flat rows under the import's column names; `more` columns follow."""
     terms = F.col("payment_term_days")
-    out = v.select(
+    return vendors.select(
         "row_no",
         F.trim("name").alias("name"),
         F.trim("email").alias("email"),
@@ -48,9 +55,8 @@ def vendor_csv_export(spark: SparkSession, base: str, out_dir: str | None = None
         ops.vendor_address(prefer_flat=False)[4],
         ops.vendor_method("payment_method").alias("payment_method"),
         F.when(terms.isNull() | (terms == 0), F.lit(ops.DEFAULT_TERMS)).otherwise(terms).alias("payment_term_days"),
+        *more,
     )
-    write_csv(out, f"{new_run_dir(spark, 'vendor_csv_export', out_dir)}/vendors.csv")
-    return out
 
 
 def invoice_csv_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -395,20 +401,69 @@ def plan_payments(bills: DataFrame, payments: DataFrame, as_of: str | _dt.date =
     )
 
 
-def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31") -> DataFrame:
+def payment_requests(plan: DataFrame, funding_account: str) -> DataFrame:
+    """One payment request per payment that the plan creates."""
+    return plan.where(F.col("action") == "create").select(
+        "bill_id",
+        "amount",
+        F.date_format("process_date", "yyyy-MM-dd").alias("process_date"),
+        F.lit("ACH").alias("payment_method"),
+        F.lit(funding_account).alias("funding_account_id"),
+        F.lit("BANK_ACCOUNT").alias("funding_account_type"),
+    )
+
+
+def write_payment_requests(requests: DataFrame, run: str) -> None:
+    """The requests as JSON payloads in the outbox of a run."""
+    account = F.struct(F.col("funding_account_type").alias("type"), F.col("funding_account_id").alias("id"))
+    payload = F.to_json(
+        F.struct(
+            F.col("bill_id").alias("billId"), "amount", F.col("process_date").alias("processDate"),
+            account.alias("fundingAccount"), F.col("payment_method").alias("paymentMethod"),
+        )
+    )
+    write_outbox(
+        requests.select(
+            F.lit(run.rsplit("=", 1)[-1]).alias("run_id"), F.lit("payments").alias("target"), F.lit("create").alias("action"),
+            F.col("bill_id").alias("key"), payload.alias("payload"),
+        ),
+        f"{run}/outbox",
+    )
+
+
+def payment_payloads(
+    spark: SparkSession, base: str, as_of: str = "2025-12-31", funding_account: str = "fa001", out_dir: str | None = None
+) -> DataFrame:
+    """The request of every payment that payment scheduling creates, written to the outbox."""
+    run = new_run_dir(spark, "payment_payloads", out_dir)
+    requests = materialize(payment_requests(payment_plan(spark, base, as_of), funding_account), f"{run}/requests")
+    write_payment_requests(requests, run)
+    return requests
+
+
+def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None) -> DataFrame:
+    """The payment plan over the landed bills and payments, and over payments `sent` since the pages landed."""
     pages = _t(spark, base, "landed_pages")
     bills = last_in_pages(decoders.bill_records(pages), "bill_id").withColumn("status", decoders.bill_status("status_text"))
-    return plan_payments(bills, decoders.payment_records(pages), as_of)
+    payments = decoders.payment_records(pages).select("bill_id", "status_text")
+    if sent is not None:
+        payments = payments.unionByName(sent.select("bill_id", F.col("status").alias("status_text")))
+    return plan_payments(bills, payments, as_of)
 
 
 def payment_scheduling(
-    spark: SparkSession, base: str, as_of: str = "2025-12-31", funding_account: str = "fa001", out_dir: str | None = None
+    spark: SparkSession, base: str, as_of: str = "2025-12-31", funding_account: str = "fa001", out_dir: str | None = None,
+    sent: DataFrame | None = None,
 ) -> DataFrame:
-    """One pending payment per payable bill not already being paid; delivers the new payments,
-    the next bill snapshot (paid bills scheduled) and the batch count and exact total."""
+    """One pending payment per payable bill not already being paid; delivers the payment requests, the new
+    payments, the next bill snapshot (paid bills scheduled) and the batch count and exact total.
+
+    A rerun before the next landing passes the payments that earlier runs wrote (`snapshots/new_payments`) as
+    `sent`, so no bill is paid twice.
+    """
     run = new_run_dir(spark, "payment_scheduling", out_dir)
     run_id = run.rsplit("=", 1)[-1]
-    plan = materialize(payment_plan(spark, base, as_of), f"{run}/plan")
+    plan = materialize(payment_plan(spark, base, as_of, sent), f"{run}/plan")
     creates = plan.where(F.col("action") == "create")
     new_payments = creates.select(
         created_id("pay_", F.concat_ws(":", "bill_id", F.date_format("process_date", "yyyy-MM-dd"))).alias("payment_id"),
@@ -416,6 +471,7 @@ def payment_scheduling(
         F.lit("PENDING").alias("status"), F.lit("ACH").alias("method"), F.lit(funding_account).alias("funding_account_id"),
     )
     write_version(new_payments, f"{run}/snapshots/new_payments", run_id)
+    write_payment_requests(payment_requests(plan, funding_account), run)
     pages = _t(spark, base, "landed_pages")
     bills = last_in_pages(decoders.decode_bills(pages, as_of), "bill_id").select("bill_id", "vendor_id", "number", "due_date", "total", "status")
     paid = creates.select("bill_id", F.lit("scheduled").alias("_new"))
@@ -593,6 +649,49 @@ def _csv_date(c: F.Column) -> F.Column:
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+# Column names under which a vendor file may hold each field.
+VENDOR_CSV_NAMES = {
+    "external_id": ["external_id", "vendor_id"],
+    "name": ["name", "vendor_name"],
+    "short_name": ["short_name"],
+    "email": ["email", "vendor_email"],
+    "phone": ["phone", "vendor_phone"],
+    "line1": ["line1", "address1", "address_line1"],
+    "line2": ["line2", "address2", "address_line2"],
+    "city": ["city", "address_city"],
+    "state": ["state", "address_state"],
+    "zip": ["zip", "postal_code", "address_zip"],
+    "country": ["country"],
+    "payment_method": ["payment_method"],
+    "payment_term_days": ["payment_term_days"],
+}
+# Payment methods a vendor can have; any other is read as ACH.
+VENDOR_METHODS = ["CHECK", "ACH", "WIRE", "CARD_ACCOUNT"]
+
+
+def load_vendor_csv(rows: DataFrame) -> DataFrame:
+    """Typed vendors from CSV rows (text columns, any of them may be missing), one per row.
+
+    Where a file has several names of one field, the first non-blank value counts.  Defaults: country US,
+    method ACH, terms 30 days.
+    """
+    def text(field: str) -> F.Column:
+        found = [blank_null(name) for name in VENDOR_CSV_NAMES[field] if name in rows.columns]
+        return F.coalesce(*found, F.lit(None).cast("string"))
+
+    method = trimmed_upper(text("payment_method"))
+    typed = {
+        "name": trimmed(text("name")),
+        "short_name": trimmed(text("short_name")),
+        "email": trimmed_lower(text("email")),
+        "phone": last10_digits(text("phone")),
+        "country": F.coalesce(text("country"), F.lit(ops.DEFAULT_COUNTRY)),
+        "payment_method": F.when(method.isin(VENDOR_METHODS), method).otherwise(ops.DEFAULT_METHOD),
+        "payment_term_days": F.coalesce(F.trim(text("payment_term_days")).try_cast("int"), F.lit(ops.DEFAULT_TERMS)),
+    }
+    return rows.select(*[typed.get(field, text(field)).alias(field) for field in VENDOR_CSV_NAMES])
+
+
 def load_invoice_csv(rows: DataFrame, vendor_map: DataFrame | None = None, as_of: str | _dt.date = "2025-12-31") -> DataFrame:
     """Single-line invoices from CSV rows (text columns, any of them may be missing).
 

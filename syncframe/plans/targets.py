@@ -156,14 +156,17 @@ def payment_totals(spark: SparkSession, base: str) -> DataFrame:
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Guarded bulk status changes on bills: approve open bills, void bills not paid or voided.
 
-    Commands are derived from the bills themselves (approve at even positions, void at odd
-    ones) plus one approve of an unknown id; each is checked against the bill's current status.
+    Each command of `bill_commands` is checked against the bill's current status.
     """
     bills = decoders.latest_bills(_pages(spark, base)).select("bill_id", "position", "status")
-    commands = bills.select(
-        "bill_id", F.when(F.col("position") % 2 == 0, F.lit("approve")).otherwise(F.lit("void")).alias("command")
-    ).unionByName(spark.createDataFrame([("missing", "approve")], "bill_id string, command string"))
-    return apply_bill_commands(bills.select("bill_id", "status"), commands)
+    return apply_bill_commands(bills.select("bill_id", "status"), bill_commands(bills))
+
+
+def bill_commands(bills: DataFrame) -> DataFrame:
+    """Commands derived from the bills themselves (approve at even positions, void at odd ones) plus one
+    approve of an unknown id."""
+    commands = bills.select("bill_id", F.when(F.col("position") % 2 == 0, F.lit("approve")).otherwise(F.lit("void")).alias("command"))
+    return commands.unionByName(bills.sparkSession.createDataFrame([("missing", "approve")], "bill_id string, command string"))
 
 
 def apply_bill_commands(bills: DataFrame, commands: DataFrame) -> DataFrame:
@@ -185,7 +188,11 @@ def apply_bill_commands(bills: DataFrame, commands: DataFrame) -> DataFrame:
 
 def external_payment_recording(spark: SparkSession, base: str) -> DataFrame:
     """Payments made outside the system recorded as completed check payments; their bills become paid."""
-    pages = _pages(spark, base)
+    return external_payments(_pages(spark, base))
+
+
+def external_payments(pages: DataFrame) -> DataFrame:
+    """Completed payments of the landed pages, checked and recorded as check payments of their bills."""
     pay = decoders.payment_records(pages)
     pay = pay.where(trimmed_upper("status_text").isin("COMPLETED", "PAID"))
     bills = decoders.bill_records(pages).select("bill_id").where("bill_id is not null").distinct()
@@ -211,8 +218,13 @@ def payment_cancellation(spark: SparkSession, base: str) -> DataFrame:
     Commands are derived from the payments themselves: a cancel of every payment (last record per id
     in page order) plus one cancel of an unknown id.
     """
-    payments = last_by_id(decoders.decode_payments(_pages(spark, base)), "payment_id").select("payment_id", "bill_id", "status")
-    commands = payments.select("payment_id").unionByName(spark.createDataFrame([("missing",)], "payment_id string"))
+    return cancel_payments(last_by_id(decoders.decode_payments(_pages(spark, base)), "payment_id"))
+
+
+def cancel_payments(payments: DataFrame) -> DataFrame:
+    """Result of cancelling every payment (payment_id, bill_id, status) and one unknown id."""
+    payments = payments.select("payment_id", "bill_id", "status")
+    commands = payments.select("payment_id").unionByName(payments.sparkSession.createDataFrame([("missing",)], "payment_id string"))
     x = commands.join(payments, "payment_id", "left")
     known = F.col("status").isNotNull()
     allowed = F.col("status") == "PENDING"

@@ -22,6 +22,7 @@ from syncframe.operators.matching import match_cascade
 from syncframe.operators.quality import errors_in_order, split_valid
 from syncframe.plans.hr import travel_columns
 from syncframe.sources import decoders
+from syncframe.sources.landing import landed_records, last_by_id, vget
 from syncframe.sources.sinks import outcome_rows, write_outbox
 from syncframe.sources.tables import materialize, new_run_dir, read_table, shared_dir
 
@@ -311,3 +312,36 @@ def travel_user_validation(spark: SparkSession, base: str) -> DataFrame:
         ]
     )
     return split_valid(x, errors).select(*EMP_KEY, "valid", "errors")
+
+
+def _extension(record: Column, suffix: str) -> Column:
+    """The SCIM extension of a record whose name ends in `suffix`."""
+    fields = F.map_filter(F.try_variant_get(record, "$", "map<string,variant>"), lambda name, _: name.endswith(suffix))
+    return F.try_element_at(F.map_values(fields), F.lit(1))
+
+
+def travel_user_diff(spark: SparkSession, base: str) -> DataFrame:
+    """What each planned update changes on its travel user: one row per field with its old and new text.
+    Blank desired values change nothing."""
+    plan = plan_travel(spark, base).where(F.col("action") == "update").withColumn("primary_project_code", F.col("asg.primary_project_code"))
+    plan = enrich.lookup_cost_center(plan, _t(spark, base, "org_level"))
+    users = last_by_id(landed_records(_t(spark, base, "landed_pages"), [decoders.TRAVEL_USERS])).select(F.col("record_id").alias("target_id"), "rec")
+    # Each field: its desired value and where the travel user holds it.
+    fields = {
+        "external_id": ("employee_number", vget("rec", "$.externalId")),
+        "user_name": ("user_name", vget("rec", "$.userName")),
+        "phone": ("phone", vget("rec", "$.phoneNumbers[0].value")),
+        "gender": ("gender", vget(_extension(F.col("rec"), "travel:2.0:User"), "$.gender")),
+        "language": ("language", vget("rec", "$.preferredLanguage")),
+        "locale": ("locale", vget("rec", "$.locale")),
+        "active": ("active", vget("rec", "$.active")),
+        "given_name": ("first_name", vget("rec", "$.name.givenName")),
+        "family_name": ("last_name", vget("rec", "$.name.familyName")),
+        "cost_center": ("travel_cost_center", vget(_extension(F.col("rec"), "enterprise:2.0:User"), "$.costCenter")),
+    }
+    rows = [
+        F.struct(F.lit(field).alias("field"), blank_null(old).alias("old"), blank_null(F.col(new).cast("string")).alias("new"))
+        for field, (new, old) in fields.items()
+    ]
+    x = plan.join(users, "target_id").select(*EMP_KEY, F.inline(F.array(*rows)))
+    return x.where(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))

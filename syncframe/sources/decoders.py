@@ -52,6 +52,7 @@ def bill_records(pages: DataFrame) -> DataFrame:
         vget("rec", "$.poNumber").alias("po_number"),
         vget("rec", "$.externalId").alias("external_id"),
         vget("rec", "$.totalAmount").alias("total_text"),
+        vget("rec", "$.amountDue").alias("amount_due_text"),
         vget("rec", "$.billLineItems", LINE_TYPE).alias("lines"),
     )
 
@@ -75,6 +76,7 @@ def decode_bills(pages: DataFrame, as_of: str | _dt.date = "2025-12-31") -> Data
         inv_date.alias("invoice_date"),
         F.coalesce(strict_date("due_date_text"), F.date_add(inv_date, 30)).alias("due_date"),
         F.when(total != 0, total).alias("total"),
+        F.coalesce(money("amount_due_text"), F.lit(0).cast(MONEY)).alias("amount_due"),
         bill_status("status_text").alias("status"),
         line_sum(F.coalesce("lines", F.array())).alias("line_sum"),
         "external_id",
