@@ -8,7 +8,6 @@ with summary counts.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,6 @@ from syncframe.functions import blank_null, first_given, first_nonblank, is_blan
 from syncframe.operators.enrich import lookup_cost_center, match_budget, resolve_supervisor_email
 from syncframe.operators.hr import (
     EMP_KEY,
-    active_code,
     assemble_employees,
     changed_since,
     expense_eligible,
