@@ -186,9 +186,13 @@ def plan_vendors(feed: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("matched_on", F.when(F.col("target_id").isNotNull(), F.col("matched_on")))
 
 
-def vendor_payload() -> F.Column:
+def complete_address() -> F.Column:
+    """The address of a planned vendor, null unless line, city, state and zip are all known."""
     complete = F.col("line1").isNotNull() & F.col("city").isNotNull() & F.col("state").isNotNull() & F.col("zip").isNotNull()
-    address = F.when(complete, F.struct("line1", "city", "state", "zip", "country"))
+    return F.when(complete, F.struct("line1", "city", "state", "zip", "country"))
+
+
+def vendor_payload() -> F.Column:
     return F.to_json(
         F.struct(
             F.col("name").alias("name"),
@@ -197,7 +201,7 @@ def vendor_payload() -> F.Column:
             F.col("external_id").alias("externalId"),
             F.col("payment_method").alias("paymentMethod"),
             F.col("payment_term_days").alias("paymentTermDays"),
-            address.alias("address"),
+            complete_address().alias("address"),
         )
     )
 
@@ -209,6 +213,11 @@ def created_id(prefix: str, key: F.Column) -> F.Column:
 
 def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Plan every vendor record against the expense-system vendors and deliver payloads and snapshot."""
+    return deliver_vendors(spark, base, out_dir)[0]
+
+
+def deliver_vendors(spark: SparkSession, base: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The vendor plan and the vendors as they are after it, with its payloads, snapshot and outcomes written."""
     pages = _t(spark, base, "landed_pages")
     run = new_run_dir(spark, "vendor_sync", out_dir)
     # Target vendors feed both match keys, the latest-record lookup and the next snapshot: parse once.
@@ -223,31 +232,31 @@ def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None) -> D
         ),
         f"{run}/outbox",
     )
-    snapshot = next_vendor_snapshot(targets, changes)
-    write_version(snapshot, f"{run}/snapshots/vendors", run_id)
+    snapshot = spark.read.parquet(write_version(next_vendor_snapshot(targets, changes), f"{run}/snapshots/vendors", run_id))
     write_outcomes(plan, run, run_id, "payables", "row_no")
-    return plan.select("row_no", "action", "reason", "target_id", "matched_on")
+    return plan.select("row_no", "action", "reason", "target_id", "matched_on"), snapshot
 
 
 def next_vendor_snapshot(targets: DataFrame, changes: DataFrame) -> DataFrame:
-    cur = last_in_pages(targets, "vendor_id").select(
-        "vendor_id", "name", "email", "external_id", "status", "payment_method", "payment_term_days"
-    )
+    """The vendors after the planned changes, with the columns of `targets`.
+
+    A blank source field keeps what the vendor has.  Created vendors have no place in the landed pages.  If
+    several records change one vendor, the last one counts.
+    """
     new = changes.select(
+        "row_no",
         F.coalesce("target_id", created_id("ven_", F.col("source_key"))).alias("vendor_id"),
-        F.col("name").alias("d_name"), F.col("email").alias("d_email"), F.col("external_id").alias("d_external_id"),
-        F.col("status").alias("d_status"), F.col("payment_method").alias("d_method"), F.col("payment_term_days").alias("d_terms"),
-    )
-    x = cur.join(new, "vendor_id", "full_outer")
-    return x.select(
-        "vendor_id",
-        F.coalesce("d_name", "name").alias("name"),
-        F.coalesce("d_email", "email").alias("email"),
-        F.coalesce("d_external_id", "external_id").alias("external_id"),
-        F.coalesce("d_status", "status").alias("status"),
-        F.coalesce("d_method", "payment_method").alias("payment_method"),
-        F.coalesce("d_terms", "payment_term_days").alias("payment_term_days"),
+        *[F.col(c).alias(f"d_{c}") for c in ("name", "email", "external_id", "status", "payment_method", "payment_term_days", "phone")],
+        F.when(complete_address().isNotNull(), F.struct("line1", F.lit(None).cast("string").alias("line2"), "city", "state", "zip", "country")).alias("d_address"),
     )
+    return apply_changes(last_in_pages(targets, "vendor_id"), new, "vendor_id").select(*targets.columns)
+
+
+def apply_changes(current: DataFrame, new: DataFrame, id_col: str) -> DataFrame:
+    """`current` records with the non-null `d_<column>` values of `new`, and a record for every new id."""
+    new = pick_per_key(new, [id_col], keep="last").drop("row_no")
+    changed = {c[2:]: F.coalesce(c, c[2:]) for c in new.columns if c != id_col}
+    return current.join(new, id_col, "full_outer").withColumns(changed)
 
 
 def last_in_pages(records: DataFrame, id_col: str) -> DataFrame:
@@ -339,12 +348,22 @@ def invoice_payload() -> F.Column:
 
 def invoice_sync(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validate invoice records, map vendors and plan them against the expense-system bills."""
+    return deliver_invoices(spark, base, out_dir)[0]
+
+
+def deliver_invoices(
+    spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The invoice plan and the bills as they are after it, with its payloads, snapshot and outcomes written.
+
+    `vendors` are the expense system's current vendors, if they changed since the pages landed.
+    """
     pages = _t(spark, base, "landed_pages")
     run = new_run_dir(spark, "invoice_sync", out_dir)
     run_id = run.rsplit("=", 1)[-1]
     # Target bills feed both match keys, the latest-record lookup and the next snapshot: parse once.
     bills = materialize(decoders.decode_bills(pages), f"{run}/targets/bills")
-    vendor_map = materialize(decoders.vendor_id_map(pages), f"{run}/targets/vendor_map")
+    vendor_map = materialize(decoders.vendor_ids(decoders.vendor_records(pages) if vendors is None else vendors), f"{run}/targets/vendor_map")
     plan = materialize(plan_invoices(_t(spark, base, "invoice_feed"), bills, vendor_map), f"{run}/plan")
     plan.where("invalid").select("row_no", "errors").write.parquet(f"{run}/quarantined")
     changes = plan.where(F.col("action").isin("create", "update"))
@@ -355,24 +374,27 @@ def invoice_sync(spark: SparkSession, base: str, out_dir: str | None = None) ->
         ),
         f"{run}/outbox",
     )
-    cur = last_in_pages(bills, "bill_id").select("bill_id", "vendor_id", "number", "invoice_date", "due_date", "total", "status")
+    snapshot = spark.read.parquet(write_version(next_bill_snapshot(bills, changes), f"{run}/snapshots/bills", run_id))
+    write_outcomes(plan, run, run_id, "payables", "row_no")
+    return plan.select("row_no", "action", "reason", "target_id", "vendor_target_id", "total"), snapshot
+
+
+def next_bill_snapshot(bills: DataFrame, changes: DataFrame) -> DataFrame:
+    """The bills after the planned changes, with the columns of `bills`.
+
+    Only unpaid bills change, so the whole total is due.  Created bills are open and have no place in the landed
+    pages.
+    """
     new = changes.select(
+        "row_no",
         F.coalesce("target_id", created_id("bill_", F.concat_ws(":", "vendor_target_id", F.lower("number")))).alias("bill_id"),
-        F.col("vendor_target_id").alias("d_vendor"), F.col("number").alias("d_number"), F.col("invoice_date").alias("d_date"),
-        F.col("due").alias("d_due"), F.col("total").alias("d_total"),
-    )
-    snap = cur.join(new, "bill_id", "full_outer").select(
-        "bill_id",
-        F.coalesce("d_vendor", "vendor_id").alias("vendor_id"),
-        F.coalesce("d_number", "number").alias("number"),
-        F.coalesce("d_date", "invoice_date").alias("invoice_date"),
-        F.coalesce("d_due", "due_date").alias("due_date"),
-        F.coalesce("d_total", "total").alias("total"),
-        F.coalesce("status", F.lit("open")).alias("status"),
+        F.col("vendor_target_id").alias("d_vendor_id"), F.col("number").alias("d_number"), F.col("invoice_date").alias("d_invoice_date"),
+        F.col("due").alias("d_due_date"), F.col("total").alias("d_total"), blank_null("po_number").alias("d_po_number"),
+        F.col("total").alias("d_amount_due"), ops.lines_total().alias("d_line_sum"),
+        F.col("line_items").cast(decoders.LINE_TYPE).alias("d_lines"),  # both list a line's fields in the same order
     )
-    write_version(snap, f"{run}/snapshots/bills", run_id)
-    write_outcomes(plan, run, run_id, "payables", "row_no")
-    return plan.select("row_no", "action", "reason", "target_id", "vendor_target_id", "total")
+    snapshot = apply_changes(last_in_pages(bills, "bill_id"), new, "bill_id")
+    return snapshot.withColumn("status", F.coalesce("status", F.lit("open"))).select(*bills.columns)
 
 
 # ---------------------------------------------------------------- payments
@@ -441,10 +463,16 @@ def payment_payloads(
     return requests
 
 
-def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None) -> DataFrame:
-    """The payment plan over the landed bills and payments, and over payments `sent` since the pages landed."""
+def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None, bills: DataFrame | None = None) -> DataFrame:
+    """The payment plan over the landed bills and payments, and over payments `sent` since the pages landed.
+
+    `bills` are the expense system's current bills, if they changed since then.
+    """
     pages = _t(spark, base, "landed_pages")
-    bills = last_in_pages(decoders.bill_records(pages), "bill_id").withColumn("status", decoders.bill_status("status_text"))
+    if bills is None:
+        bills = last_in_pages(decoders.bill_records(pages), "bill_id").withColumn("status", decoders.bill_status("status_text"))
+    else:
+        bills = bills.withColumn("total_text", F.col("total").cast("string"))
     payments = decoders.payment_records(pages).select("bill_id", "status_text")
     if sent is not None:
         payments = payments.unionByName(sent.select("bill_id", F.col("status").alias("status_text")))
@@ -453,17 +481,17 @@ def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", sent
 
 def payment_scheduling(
     spark: SparkSession, base: str, as_of: str = "2025-12-31", funding_account: str = "fa001", out_dir: str | None = None,
-    sent: DataFrame | None = None,
+    sent: DataFrame | None = None, bills: DataFrame | None = None,
 ) -> DataFrame:
     """One pending payment per payable bill not already being paid; delivers the payment requests, the new
     payments, the next bill snapshot (paid bills scheduled) and the batch count and exact total.
 
     A rerun before the next landing passes the payments that earlier runs wrote (`snapshots/new_payments`) as
-    `sent`, so no bill is paid twice.
+    `sent`, so no bill is paid twice.  `bills` are the current bills, if they changed since the pages landed.
     """
     run = new_run_dir(spark, "payment_scheduling", out_dir)
     run_id = run.rsplit("=", 1)[-1]
-    plan = materialize(payment_plan(spark, base, as_of, sent), f"{run}/plan")
+    plan = materialize(payment_plan(spark, base, as_of, sent, bills), f"{run}/plan")
     creates = plan.where(F.col("action") == "create")
     new_payments = creates.select(
         created_id("pay_", F.concat_ws(":", "bill_id", F.date_format("process_date", "yyyy-MM-dd"))).alias("payment_id"),
@@ -472,8 +500,8 @@ def payment_scheduling(
     )
     write_version(new_payments, f"{run}/snapshots/new_payments", run_id)
     write_payment_requests(payment_requests(plan, funding_account), run)
-    pages = _t(spark, base, "landed_pages")
-    bills = last_in_pages(decoders.decode_bills(pages, as_of), "bill_id").select("bill_id", "vendor_id", "number", "due_date", "total", "status")
+    if bills is None:
+        bills = decoders.latest_bills(_t(spark, base, "landed_pages"), as_of)
     paid = creates.select("bill_id", F.lit("scheduled").alias("_new"))
     snap = bills.join(paid, "bill_id", "left").withColumn("status", F.coalesce("_new", "status")).drop("_new")
     write_version(snap, f"{run}/snapshots/bills", run_id)
@@ -503,15 +531,26 @@ def payment_result_pairing(spark: SparkSession, base: str, as_of: str = "2025-12
 def payables_batch(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Vendors, then invoices, then payments as one batch; a failing stage does not stop later ones.
 
+    Invoices see the vendors that the first stage left, and payments the bills that the second left.  After a
+    failed stage the next one reads the landed pages instead.
+
     Returns one row per stage outcome: stage, key, action, reason (a failed stage gives one error row).
     """
-    stages = [
-        ("vendors", lambda: vendor_sync(spark, base, out_dir).select(F.col("row_no").cast("string").alias("key"), "action", "reason")),
-        ("invoices", lambda: invoice_sync(spark, base, out_dir).select(F.col("row_no").cast("string").alias("key"), "action", "reason")),
-        ("payments", lambda: payment_scheduling(spark, base, out_dir=out_dir).select(F.col("bill_id").alias("key"), "action", "reason")),
-    ]
+    current: dict[str, DataFrame] = {}
+
+    def vendors() -> DataFrame:
+        plan, current["vendors"] = deliver_vendors(spark, base, out_dir)
+        return plan.withColumn("key", F.col("row_no").cast("string"))
+
+    def invoices() -> DataFrame:
+        plan, current["bills"] = deliver_invoices(spark, base, out_dir, current.get("vendors"))
+        return plan.withColumn("key", F.col("row_no").cast("string"))
+
+    def payments() -> DataFrame:
+        return payment_scheduling(spark, base, out_dir=out_dir, bills=current.get("bills")).withColumn("key", F.col("bill_id"))
+
     parts = []
-    for name, run in stages:
+    for name, run in [("vendors", vendors), ("invoices", invoices), ("payments", payments)]:
         try:
             parts.append(run().select(F.lit(name).alias("stage"), "key", "action", "reason"))
         except Exception as exc:  # a failed stage becomes an error row; later stages still run

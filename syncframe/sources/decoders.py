@@ -160,7 +160,12 @@ def vendor_records(pages: DataFrame) -> DataFrame:
 
 def vendor_id_map(pages: DataFrame) -> DataFrame:
     """External vendor id -> expense-system vendor id; the last record in page order wins."""
-    v = vendor_records(pages).where(trimmed("external_id").isNotNull() & F.col("vendor_id").isNotNull())
+    return vendor_ids(vendor_records(pages))
+
+
+def vendor_ids(vendors: DataFrame) -> DataFrame:
+    """External vendor id -> expense-system vendor id of vendor records or a vendor snapshot."""
+    v = vendors.where(trimmed("external_id").isNotNull() & F.col("vendor_id").isNotNull())
     return v.groupBy("external_id").agg(F.max_by("vendor_id", F.struct("page_no", "position")).alias("target_vendor_id"))
 
 

@@ -33,9 +33,8 @@ def test_vendor_replan_after_apply_changes_nothing(spark):
     targets = decoders.vendor_records(read_table(spark, base, "landed_pages"))
     plan = payables.plan_vendors(feed, targets)
     changes = plan.where(F.col("action").isin("create", "update"))
-    snapshot = payables.next_vendor_snapshot(targets, changes).select(
-        F.lit(0).alias("page_no"), F.monotonically_increasing_id().cast("int").alias("position"), "*"
-    )
+    snapshot = payables.next_vendor_snapshot(targets, changes)
+    assert snapshot.count() == snapshot.select("vendor_id").distinct().count()
     replan = payables.plan_vendors(feed, snapshot)
     # a blank source field never clears the target's value, so such rows stay updates; leave them out
     blanks = plan.where(F.col("email").isNull() | F.col("name").isNull()).select("row_no")
@@ -53,3 +52,26 @@ def test_created_drivers_are_found_in_the_next_snapshot(spark, tmp_path):
     assert created and snapshot.where("row_no is null").count() == 0
     found = {r.client_employee_id1: r.email for r in latest_targets(snapshot).collect()}
     assert created <= found.keys() and sum(found[k] is not None for k in created) > len(created) // 2
+
+
+def test_each_payables_stage_sees_what_the_one_before_left(spark, tmp_path):
+    base = data_dir("sf0.001")
+    out = payables.payables_batch(spark, base, out_dir=str(tmp_path))
+    assert out.where("action = 'error' and key is null").count() == 0
+
+    def written(job, name):
+        return spark.read.parquet(str(next(tmp_path.glob(f"{job}/*/{name}"))))
+
+    vendors = written("vendor_sync", "snapshots/vendors")
+    created = vendors.where("page_no is null")
+    plan = written("invoice_sync", "plan").where("action = 'create'")
+    # new vendors are known by the id they got, not by the one of the invoice file
+    assert plan.join(created, plan["vendor_target_id"] == created["vendor_id"], "left_semi").count() > 0
+    assert plan.join(vendors, plan["vendor_target_id"] == vendors["external_id"], "left_semi").count() == 0
+    bills, after = written("invoice_sync", "snapshots/bills"), written("payment_scheduling", "snapshots/bills")
+    assert bills.count() == bills.select("bill_id").distinct().count() == after.count()
+
+    # a second run over those bills changes none of them
+    vendor_map = decoders.vendor_ids(vendors)
+    again = payables.plan_invoices(read_table(spark, base, "invoice_feed"), after, vendor_map)
+    assert again.where("action = 'create'").count() == 0
