@@ -155,7 +155,7 @@ def created_user_id(email: Column) -> Column:
 def apply_user_plan(target: DataFrame, plan: DataFrame) -> DataFrame:
     """The next user snapshot (same columns as the input snapshot).
 
-    Updates overlay the desired non-blank user fields and keep the id and other fields; creates
+    Updates overlay the desired non-blank user fields and the employee number, and keep the id and other fields; creates
     add a user with a deterministic id; everything else stays.  Applying the same plan to the
     result changes nothing, because a create's id then exists and is overlaid with the same values.
     """
@@ -164,6 +164,7 @@ def apply_user_plan(target: DataFrame, plan: DataFrame) -> DataFrame:
     changes = plan.where(F.col("action").isin("create", "update")).select(
         F.when(F.col("action") == "create", created_user_id(F.col("email"))).otherwise(F.col("target_id")).alias("target_id"),
         *[F.col(f).alias(f"d_{f}") for f in USER_FIELDS],
+        F.col("employee_number").alias("d_external_id"),
     )
     max_row = target.agg(F.max("row_no")).first()[0] or 0
     x = cur.join(changes, "target_id", "full_outer")
@@ -173,7 +174,7 @@ def apply_user_plan(target: DataFrame, plan: DataFrame) -> DataFrame:
         F.when(new, F.col("target_id")).otherwise(F.col("uuid")).alias("uuid"),
         F.col("id"),
         *[F.coalesce(blank_null(F.col(f"d_{f}")), F.col(f)).alias(f) for f in USER_FIELDS],
-        F.col("external_id"),
+        F.coalesce(blank_null("d_external_id"), "external_id").alias("external_id"),
         F.coalesce(F.col("retired"), F.lit(False)).alias("retired"),
         "target_id",
     )

@@ -274,7 +274,11 @@ def scim_patch_payloads(spark: SparkSession, base: str) -> DataFrame:
 def travel_user_sync(
     spark: SparkSession, base: str, company: str | None = None, states: Sequence[str] = (), out_dir: str | None = None
 ) -> DataFrame:
-    """Two-phase travel sync: plan, save the crosswalk, write phase 1 then phase 2 payloads."""
+    """Two-phase travel sync: plan, save the crosswalk, write the payloads of each phase.
+
+    The outbox has a folder per phase, `phase=1` for managers and `phase=2` for their reports; all of the first
+    is to be sent before the second.
+    """
     run = new_run_dir(spark, "travel_user_sync", out_dir)
     run_id = run.rsplit("=", 1)[-1]
     x = rendered_plan(spark, base, company, states)
@@ -287,7 +291,7 @@ def travel_user_sync(
             plan.where((F.col("phase") == phase) & F.col("action").isin("create", "update")).select(
                 F.lit(run_id).alias("run_id"), F.lit("travel").alias("target"), "action", F.col("employee_number").alias("key"), "payload"
             ),
-            f"{run}/outbox",
+            f"{run}/outbox/phase={phase}",
         )
     outcome_rows(plan, run_id, "travel", "employee_number").write.parquet(f"{run}/outcomes")
     return plan.select(*EMP_KEY, "phase", "action", "reason", "target_id", "manager_number")

@@ -11,7 +11,8 @@ Each micro-batch writes the rows it applied once, as the version `changes/batch=
 batch sees the same input and state (the state store commits with the batch) and finds its version
 already committed, so a restart from the checkpoint gives the same result as one uninterrupted run.  The
 current HR view is the latest applied row per key over all versions, and the plan is taken
-from it against the expense user snapshot.
+from it against the expense user snapshot.  The users after that plan are the next snapshot, a version named
+by the last batch it contains.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from syncframe.functions import change_time
 from syncframe.operators.hr import EMP_KEY
-from syncframe.plans.expense import EMPLOYMENT_COLS, desired_users, plan_users
-from syncframe.sources.tables import feed_path, feed_schema, new_run_dir, read_table
+from syncframe.plans.expense import EMPLOYMENT_COLS, USER_FIELDS, apply_user_plan, desired_users, plan_users
+from syncframe.sources.tables import feed_path, feed_schema, materialize, new_run_dir, read_table
 from syncframe.streaming.versions import committed_versions, write_batch_version
 
 ORDER_COLS = ["dated", "changed_us", "row_no"]
@@ -97,8 +98,8 @@ def change_stream_sync(
     """Run the change feed to its end (available-now trigger) and return the resulting plan.
 
     `base` holds the feed files (`employment*.parquet`) with person and expense_target.  `state_dir`
-    holds the stream checkpoint and the change versions; pass the same folder to resume a stopped
-    run or to pick up files that arrived since.
+    holds the stream checkpoint, the change versions and the user snapshots (`snapshots/batch=<id>`); pass the
+    same folder to resume a stopped run or to pick up files that arrived since.
     """
     root = state_dir or new_run_dir(spark, "change_stream_sync")
     schema = feed_schema(spark, base, "employment")
@@ -127,5 +128,10 @@ def change_stream_sync(
     )
     query.awaitTermination()
     current = applied_rows(spark, changes_root, out_schema).select(*EMPLOYMENT_COLS)
-    plan = plan_users(desired_users(current, read_table(spark, base, "person")), read_table(spark, base, "expense_target"))
+    target = read_table(spark, base, "expense_target")
+    plan = plan_users(desired_users(current, read_table(spark, base, "person")), target)
+    plan = materialize(plan.select(*EMP_KEY, "action", "target_id", *USER_FIELDS), f"{new_run_dir(spark, 'plans', root)}/plan")
+    batches = committed_versions(spark, changes_root)
+    if batches:
+        write_batch_version(apply_user_plan(target, plan).drop("target_id"), f"{root}/snapshots", max(batches))
     return plan.select(*EMP_KEY, "email", "action", "target_id")

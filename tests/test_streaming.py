@@ -60,6 +60,13 @@ def test_change_stream_restart_equals_batch(spark, feed):
         shutil.copy(f, landing / f.name)
     resumed = _rows(change_stream_sync(spark, str(landing), str(state)))
     assert resumed == first
+    # both runs left a user snapshot in which every created user can be found by employee number
+    snapshots = sorted((state / "snapshots").glob("batch=*"))
+    assert len(snapshots) == 2
+    created = {r[0] for r in first if r[3] == "create"}
+    for path in snapshots:
+        users = spark.read.parquet(*map(str, path.glob("attempt=*")))
+        assert created <= {r.external_id for r in users.select("external_id").collect()}
 
 
 def test_change_stream_in_pieces_equals_batch(spark, feed):
