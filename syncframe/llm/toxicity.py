@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that mark toxic examples.  The examples sit in an inverted index cut
-into blocks, which keeps each term's largest weight per block.  Those bounds order the blocks for a text, and
-the search ends as soon as no remaining block can beat the neighbours found, so the nearest examples by
-cosine are exact.  Their labels, weighted by similarity, are the score; the examples themselves are the
-evidence.
+Texts are TF-IDF vectors over all terms of the examples.  A term found in more toxic than other examples
+weighs more, in proportion to how unlikely that is by chance, so a single insult counts in a long text.  The
+cosine of a text with every example is computed in full: frequent terms as a product of matrices, the others
+through an inverted index.  The labels of the nearest examples, weighted by closeness, are the score; the
+examples themselves are the evidence.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ from pyspark.sql import types as T
 from syncframe.llm import packed, words
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
-BLOCK = 64
+#: Terms found in most examples, whose weights are kept as a full matrix.
+FREQUENT = 1024
+#: Texts compared with all examples at a time.
+TEXTS = 512
 
 
 class ExampleIndex:
-    """Labelled examples in an inverted index with the largest weight of each term and block.
+    """Labelled examples in an inverted index of their terms.
 
-    `counts` rows are (example, term, times); examples without any of the terms are kept as a share of toxic
-    ones, which is the score of texts without any.
+    `terms` are sorted hashes and `idf` their weights; `counts` rows are (example, term, times).  Examples
+    without any term are kept as a share of toxic ones, which is the score of texts without any.
     """
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, counts: np.ndarray, neighbours: int):
@@ -38,71 +41,95 @@ class ExampleIndex:
         norm = np.sqrt(np.bincount(example, weight**2, len(ids)))
         plain = norm == 0
         self.without = (toxic[plain].sum() + self.prior) / (plain.sum() + 1)
-        # Examples with the same main term share blocks, which makes the blocks' bounds tight.
-        main = np.full(len(ids), len(terms))
-        by_weight = np.argsort(weight, kind="stable")
-        main[example[by_weight]] = term[by_weight]
-        order = np.lexsort((ids, main))
-        order = order[~plain[order]]
-        place = np.full(len(ids), -1)
-        place[order] = np.arange(len(order))
-        self.ids, self.toxic = ids[order], toxic[order]
-        self.n_blocks = -(-len(order) // BLOCK)
-        weight = weight / norm[example]
-        example = place[example]
-        by = np.lexsort((example, term))
-        self.example, self.weight = example[by], weight[by]
-        slot = term[by] * self.n_blocks + self.example // BLOCK
-        self.starts = np.searchsorted(slot, np.arange(len(terms) * self.n_blocks + 1))
-        self.most = np.zeros(len(terms) * self.n_blocks)
-        np.maximum.at(self.most, slot, self.weight)
-        self.most = self.most.reshape(len(terms), self.n_blocks)
+        self.ids, self.toxic = ids, toxic
+        by = np.argsort(term, kind="stable")
+        self.example = example[by].astype(np.int32)
+        self.weight = (weight[by] / np.maximum(norm[example[by]], 1e-300)).astype(np.float32)
+        self.starts = np.searchsorted(term[by], np.arange(len(terms) + 1))
+        self.frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
+        self.matrix = None
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
+        """The cosine of every text with every example; (text, term), sorted by text, has
+        `weight` in the text's unit vector."""
+        if self.matrix is None:  # built where it is used, as it is larger than the index
+            self.column = np.full(len(self.terms), -1)
+            self.column[self.frequent] = np.arange(len(self.frequent))
+            self.matrix = np.zeros((len(self.frequent), len(self.ids)), np.float32)
+            for k, t in enumerate(self.frequent):
+                own = slice(self.starts[t], self.starts[t + 1])
+                self.matrix[k, self.example[own]] = self.weight[own]
+        column = self.column[term]
+        often = column >= 0
+        full = np.zeros((n_texts, len(self.frequent)), np.float32)
+        full[text[often], column[often]] = weight[often]
+        dots = full @ self.matrix
+        text, term, weight = text[~often], term[~often], weight[~often]
+        first, cuts = self.starts[term], np.searchsorted(text, np.arange(n_texts + 1))
+        sizes = self.starts[term + 1] - first
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):  # one text's sums fit the processor's cache
+            n = sizes[a:b]
+            at = np.repeat(first[a:b] - (np.cumsum(n) - n), n)
+            at += np.arange(len(at))
+            dots[k] += np.bincount(self.example[at], np.repeat(weight[a:b], n) * self.weight[at], len(self.ids))
+        return dots
+
+    def _best(self, dots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(dots, -self.neighbours)[-self.neighbours] if len(dots) > self.neighbours else 0.0
+        found = np.flatnonzero((dots >= least - 1e-6) & (dots > 0))
+        cosines = np.minimum(np.round(dots[found].astype(float), 6), 1.0)
+        best = np.lexsort((found, -cosines))[: self.neighbours]
+        return found[best], cosines[best]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines; ties go to the earlier example of the index."""
-        bounds = weight @ self.most[term]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            least = cosines[-1] if len(cosines) == self.neighbours else 0.0
-            if bounds[block] <= 0 or bounds[block] < least - 1e-12:
-                break
-            dots = np.zeros(BLOCK)
-            for t, w in zip(term, weight, strict=True):
-                a, b = self.starts[t * self.n_blocks + block], self.starts[t * self.n_blocks + block + 1]
-                dots[self.example[a:b] - block * BLOCK] += w * self.weight[a:b]
-            hit = np.flatnonzero(dots > 0)
-            found, cosines = np.r_[found, hit + block * BLOCK], np.r_[cosines, dots[hit]]
-            best = np.lexsort((found, -np.round(cosines, 12)))[: self.neighbours]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
-
-    def score(self, term: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
-        """(score, up to three nearest examples) of a text with these terms."""
-        weight = (1 + np.log(times)) * self.idf[term]
-        norm = np.sqrt((weight**2).sum())
-        found, cosines = self.nearest(term, weight / norm) if norm else (np.zeros(0, np.int64), np.zeros(0))
-        if not len(found):
-            return float(self.without), []
-        votes = (cosines * self.toxic[found]).sum() + self.prior
-        return float(votes / (cosines.sum() + 1)), self.ids[found[:3]].tolist()
-
+        """The nearest examples of one text and their cosines to six decimals; ties go to the earlier example."""
+        return self._best(self.cosines(np.zeros(len(term), np.int64), term, weight, 1)[0])
 
-def _term_counts(batches, terms: np.ndarray, column: str):
-    """(ids, text, term, times) of the index terms in runs of texts."""
+    def scores(self, text: np.ndarray, term: np.ndarray, times: np.ndarray, n_texts: int) -> Iterator[tuple[float, list[int]]]:
+        """(score, up to three nearest examples) of every text, from its terms; `text` is sorted."""
+        weight = (1 + np.log(times)) * self.idf[term]
+        norm = np.sqrt(np.bincount(text, weight**2, n_texts))
+        weight = weight / np.maximum(norm[text], 1e-300)
+        for first in range(0, n_texts, TEXTS):
+            last = min(first + TEXTS, n_texts)
+            a, b = np.searchsorted(text, (first, last))
+            for dots in self.cosines(text[a:b] - first, term[a:b], weight[a:b], last - first) if b > a else np.zeros((last - first, 0)):
+                found, cosines = self._best(dots)
+                if not len(found):
+                    yield float(self.without), []
+                    continue
+                # The closer an example, the more it says: a copy outweighs all others.
+                close = cosines / (1.01 - cosines)
+                yield float(((close * self.toxic[found]).sum() + self.prior) / (close.sum() + 1)), self.ids[found[:3]].tolist()
+
+
+def _term_counts(batches, column: str):
+    """(ids, text, term, times) of all terms, as hashes, in runs of texts."""
     for (ids,), counts, hashes in packed.text_runs(batches, lower=True, columns=(column,), inside_word=words.LETTERS):
         text = np.repeat(np.arange(len(ids)), counts)
-        at = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
-        hit = terms[at] == hashes if len(terms) else np.zeros(len(hashes), bool)
-        pairs, times = np.unique(text[hit] * max(len(terms), 1) + at[hit], return_counts=True)
-        yield ids, pairs // max(len(terms), 1), pairs % max(len(terms), 1), times
-
-
-def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4_096, neighbours: int = 25) -> ExampleIndex:
+        order = np.lexsort((hashes, text))
+        text, hashes = text[order], hashes[order]
+        starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])]) if len(text) else np.zeros(0, np.int64)
+        yield ids, text[starts], hashes[starts], np.diff(np.r_[starts, len(text)])
+
+
+def _term_weights(n_toxic: np.ndarray, n_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """IDF of terms found in so many of the toxic and clean examples, times one plus the likelihood ratio of
+    those that lean to the toxic ones."""
+    seen, total = n_toxic + n_clean, toxic + clean
+    idf = np.log((total + 1) / np.maximum(seen, 1))
+    if not (toxic and clean):
+        return idf
+    part = lambda n, expected: np.where(n > 0, n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-300)), 0.0)
+    share = seen / total
+    ratio = 2 * (part(n_toxic, share * toxic) + part(n_clean, share * clean) + part(toxic - n_toxic, (1 - share) * toxic) + part(clean - n_clean, (1 - share) * clean))
+    return idf * (1 + np.where(n_toxic * clean > n_clean * toxic, np.maximum(ratio, 0), 0))
+
+
+def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 25) -> ExampleIndex:
     """Index up to `max_examples` labelled documents, taken by a hash of their id.
 
-    `labels` has doc_id and toxic (1 or 0; other values are ignored).  The index terms are those found in
-    more toxic than other examples by a likelihood-ratio test, strict enough that a chance find among all
-    terms is unlikely, at most `max_terms`.
+    `labels` has doc_id and toxic (1 or 0; other values are ignored).  Every term of the examples is indexed.
     """
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -118,58 +145,33 @@ def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
             least = [np.minimum.reduceat(words.mix(keys + np.uint64(k)), starts) if len(starts) else keys for k in (1, 2)]
             yield pa.RecordBatch.from_pydict({"example": ids[text[starts]], "a": least[0].view(np.int64), "b": least[1].view(np.int64)})
 
-    # A toxic text with many copies would make all its words look toxic, so terms are judged on one of them.
+    # A toxic text with many copies would make all its words look toxic, so terms are weighed on one of them.
     single = examples.mapInArrow(sketch, "example long, a long, b long").groupBy("a").agg(F.min("example").alias("example"), F.min("b").alias("b"))
     single = single.groupBy("b").agg(F.min("example").alias("example")).select("example")
-    distinct = examples.join(F.broadcast(single), "example")
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (ids,), counts, hashes in packed.text_runs(batches, lower=True, columns=("example",), inside_word=words.LETTERS):
-            text = np.repeat(np.arange(len(ids)), counts)
-            order = np.lexsort((text, hashes))
-            term, text = hashes[order], text[order]
-            fresh = np.ones(len(term), bool)
-            fresh[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
-            names, which = np.unique(term[fresh], return_inverse=True)
-            toxic = ids[text[fresh]] % 2
-            n_toxic = np.bincount(which, toxic, len(names)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"term": names.view(np.int64), "a": n_toxic, "b": np.bincount(which, minlength=len(names)) - n_toxic})
-
-    toxic = F.col("example") % 2
-    n_toxic, n_clean = single.agg(F.coalesce(F.sum(toxic), F.lit(0)), F.coalesce(F.sum(1 - toxic), F.lit(0))).first()
-    terms, idf = np.zeros(0, np.uint64), np.zeros(0)
-    if n_toxic and n_clean:
-        found = distinct.mapInArrow(spread, "term long, a long, b long").groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-        share = (F.col("a") + F.col("b")) / F.lit(float(n_toxic + n_clean))
-        part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
-        ratio = 2 * (
-            part(F.col("a"), share * n_toxic) + part(F.col("b"), share * n_clean)
-            + part(n_toxic - F.col("a"), (1 - share) * n_toxic) + part(n_clean - F.col("b"), (1 - share) * n_clean)
-        )
-        # One chance find among a million terms has a ratio of about 37.
-        marks = found.where(F.col("a") * n_clean > F.col("b") * n_toxic).withColumn("ratio", ratio).where("ratio > 37")
-        rows = sorted(marks.orderBy(F.desc("ratio"), "term").limit(max_terms).select("term", F.col("a") + F.col("b")).collect(), key=lambda r: r[0] % 2**64)
-        terms = np.array([r[0] for r in rows], np.int64).view(np.uint64)
-        idf = np.log((n_toxic + n_clean + 1) / np.array([r[1] for r in rows], float))
+    single = single.toPandas()["example"].to_numpy(np.int64)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, text, term, times in _term_counts(batches, terms, "example"):
-            cuts = np.searchsorted(text, np.arange(len(ids) + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x, pa.int64())) for x in (term, times)]
+        for ids, text, term, times in _term_counts(batches, "example"):
+            cuts = np.searchsorted(text, np.arange(len(ids) + 1))
+            lists = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (term, times.astype(np.uint32))]
             yield pa.RecordBatch.from_arrays([pa.array(ids), *lists], ["example", "terms", "times"])
 
-    rows = examples.mapInArrow(vectors, "example long, terms array<long>, times array<long>").toPandas().sort_values("example")
-    sizes = rows["terms"].map(len).to_numpy(np.int64) if len(rows) else np.zeros(0, np.int64)
-    flat = lambda c: np.concatenate([np.zeros(0, np.int64), *rows[c]]).astype(np.int64)
+    rows = examples.mapInArrow(vectors, "example long, terms binary, times binary").toPandas().sort_values("example")
     example = rows["example"].to_numpy(np.int64)
-    return ExampleIndex(terms, idf, example // 2, example % 2, (np.repeat(np.arange(len(rows)), sizes), flat("terms"), flat("times")), neighbours)
+    owner = np.repeat(np.arange(len(rows)), rows["times"].map(len).to_numpy(np.int64) // 4)
+    terms, term = np.unique(np.frombuffer(b"".join(rows["terms"]), np.uint64), return_inverse=True)
+    times = np.frombuffer(b"".join(rows["times"]), np.uint32)
+    toxic, counted = example % 2, np.isin(example, single)
+    n_toxic, n_clean = (np.bincount(term[x[owner]], minlength=len(terms)) for x in (counted & (toxic == 1), counted & (toxic == 0)))
+    weights = _term_weights(n_toxic, n_clean, int((counted & (toxic == 1)).sum()), int((counted & (toxic == 0)).sum()))
+    return ExampleIndex(terms, weights, example // 2, toxic, (owner, term, times), neighbours)
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex, keep: list[str] | None = None) -> DataFrame:
     """The columns `keep` of every document (all by default) and `toxicity`, a struct of score and evidence.
 
     The score runs from 0 to 1; evidence holds the doc_ids of up to three nearest examples.  A text without
-    any index term, also a null or empty one, gets the share of toxic ones among such examples.  A column
+    any term of the examples, also a null or empty one, gets the share of toxic ones among such examples.  A column
     `toxicity` that is already there is replaced.
     """
     kept = [c for c in (keep or docs.columns) if c != "toxicity"]
@@ -177,17 +179,14 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex, keep: list[str] | None =
     source = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept, names, strict=True)], F.col("text").cast("string").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch["text"]], ["row", "text"])
             scores, evidence = np.full(len(batch), float(index.without)), [[]] * len(batch)
-            for ids, text, term, times in _term_counts(iter([rows]), index.terms, "row"):
-                cuts = np.r_[packed.heads(text), len(text)]
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    key = term[a:b].tobytes() + times[a:b].tobytes()
-                    if key not in known:
-                        known[key] = index.score(term[a:b], times[a:b])
-                    scores[ids[text[a]]], evidence[ids[text[a]]] = known[key]
+            for ids, text, term, times in _term_counts(iter([rows]), "row"):
+                at = np.minimum(np.searchsorted(index.terms, term), max(len(index.terms) - 1, 0))
+                hit = index.terms[at] == term if len(index.terms) else np.zeros(len(term), bool)
+                for row, found in zip(ids, index.scores(text[hit], at[hit], times[hit], len(ids)), strict=True):
+                    scores[row], evidence[row] = found
             found = pa.StructArray.from_arrays([pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
             yield pa.RecordBatch.from_arrays([*[batch[n] for n in names], found], [*names, "toxicity"])
 
