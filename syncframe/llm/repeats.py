@@ -29,7 +29,8 @@ def _rows(keys, n_buckets, docs, firsts, known):
 
 
 def _nodes(keys: np.ndarray, doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Suffixes ordered by node, the earliest of each node first, and a mark on all that are later ones."""
+    """Suffixes ordered by node, the earliest of each node first, and marks on those that are later ones
+    and on those that repeat the first.  Rows that share an id are one document: a suffix never repeats itself."""
     order = np.argsort(keys, kind="stable")
     keys, doc, first = keys[order], doc[order], first[order]
     later = np.zeros(len(keys), bool)
@@ -37,7 +38,8 @@ def _nodes(keys: np.ndarray, doc: np.ndarray, first: np.ndarray) -> tuple[np.nda
     shared = np.flatnonzero(later | np.r_[later[1:], False])
     order = shared[np.lexsort((first[shared], doc[shared], keys[shared]))]
     doc[shared], first[shared] = doc[order], first[order]
-    return keys, doc, first, later
+    head = np.flatnonzero(~later)[np.cumsum(~later) - 1] if len(keys) else np.zeros(0, np.int64)
+    return keys, doc, first, later, later & ((doc != doc[head]) | (first != first[head]))
 
 
 def _doc_keys(docs: np.ndarray) -> np.ndarray:
@@ -53,21 +55,16 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
             keys, text, first = packed.whole_windows(hashes, counts, min_words)
             doc = ids[text]
             # Only a run's earliest suffix of each node travels on; the others are known to be repeats.
-            keys, doc, first, later = _nodes(keys, doc, first.astype(np.uint32))
+            keys, doc, first, later, repeated = _nodes(keys, doc, first.astype(np.uint32))
             if (~later).any():
                 yield _rows(keys[~later], n_buckets, doc[~later], first[~later], False)
-            yield from _to_documents(doc[later], first[later], n_answers)
+            yield from _to_documents(doc[repeated], first[repeated], n_answers)
 
     def nodes(table: pa.Table) -> pa.Table:
         known = table.filter(table["known"])
         keys, doc, first = packed.gather(table.filter(pa.compute.invert(table["known"])), docs=np.int64, firsts=np.uint32)
-        keys, doc, first, later = _nodes(keys, doc, first)
-        # Rows that share an id are one document: a suffix never counts against itself.
-        node = np.cumsum(~later) - 1
-        heads = np.flatnonzero(~later)
-        if len(heads):
-            later &= (doc != doc[heads][node]) | (first != first[heads][node])
-        found = pa.Table.from_batches(_to_documents(doc[later], first[later], n_answers), schema=table.schema)
+        _, doc, first, _, repeated = _nodes(keys, doc, first)
+        found = pa.Table.from_batches(_to_documents(doc[repeated], first[repeated], n_answers), schema=table.schema)
         return pa.concat_tables([known, found])
 
     def joined(table: pa.Table) -> pa.Table:

@@ -35,6 +35,13 @@ def test_repeated_passages(spark):
     assert remove_repeats(table(spark, []), 5).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "x a b c d e"), (2, "x a b c d e")]
+    for parts in (1, 4):
+        got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts), 5).collect()
+        assert sorted((r.doc_id, r.kept_text) for r in got) == [(1, "a b c d e f g")] * 2 + [(2, "x")] * 2
+
+
 def test_near_duplicate_texts(spark):
     rows = made_up_texts(80)
     sets = {}
