@@ -16,3 +16,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def text_words(text: Column) -> Column:
     """Runs of characters other than space and the controls 0x09 to 0x0D."""
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
+def document_key() -> Column:
+    """A document's doc_id, or a hash of its source and text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("source").cast("string"), F.col("text").cast("string")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncframe.llm.columns import let
+from syncframe.llm.columns import document_key, let
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 #: Weights of the sources in order of their names, over and over.
@@ -72,15 +72,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     """Plan a mix of all documents (columns doc_id, source, text) in which every source has its target size.
 
     Sizes are counted in words.  Returns one row per document: doc_id, source, size, source_size, target,
-    shards (where each of its copies goes, at most `most`) and taken (its words in the mix).  Documents are
+    shards (where each of its copies goes, at most `most`), taken (its words in the mix) and key, by which
+    `mixed_documents` finds the document, also one without a doc_id.  Documents are
     taken whole: a source's last, partly used block gives those that fill the target best, so the
     total stays within a small document of it.  A null text has no words; a null source is a source of its own;
     documents without words are taken no more than others.  The plan depends on the data and `seed` only.
     """
     folder = new_run_dir(docs.sparkSession, "mixing")
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks))
-    sized = materialize(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"), block.alias("block")), f"{folder}/sized")
+    block = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(blocks))
+    sized = materialize(docs.withColumn("key", document_key()).select("doc_id", "key", F.col("source").cast("string").alias("source"), size.alias("size"), block.alias("block")), f"{folder}/sized")
     in_blocks = materialize(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), f"{folder}/blocks")
     sources = source_targets(in_blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
@@ -114,24 +115,24 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
     placed = sized.join(lookup, sized["source"].eqNullSafe(lookup["of"]) & (F.col("block") == F.col("at")))
     # In a partly used block the largest documents that still fit are taken first.
-    partly = placed.where("extra = 'some'").groupBy("source_no", "room").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("all"))
+    partly = placed.where("extra = 'some'").groupBy("source_no", "room").agg(F.sort_array(F.collect_list(F.struct("size", "key")), asc=False).alias("all"))
     nothing = F.struct(F.col("room").alias("room"), F.array().cast("array<long>").alias("ids"))
     fill = F.aggregate("all", nothing, lambda s, x: F.when(
-        (x["size"] > 0) & (x["size"] <= s["room"]), F.struct((s["room"] - x["size"]).alias("room"), F.concat(s["ids"], F.array(x["doc_id"].cast("long"))).alias("ids"))
+        (x["size"] > 0) & (x["size"] <= s["room"]), F.struct((s["room"] - x["size"]).alias("room"), F.concat(s["ids"], F.array(x["key"])).alias("ids"))
     ).otherwise(s))
     filling = partly.select(F.explode(fill["ids"]).alias("filling")).distinct()
-    placed = placed.join(filling, F.col("doc_id") == F.col("filling"), "left")
+    placed = placed.join(filling, F.col("key") == F.col("filling"), "left")
     copies = F.col("passes") + ((F.col("extra") == "all") | F.col("filling").isNotNull()).cast("int")
     copies = F.least(copies, F.lit(most)).cast("int")
     own = F.slice(F.coalesce("shards", F.array().cast("array<int>")), F.lit(1), copies)
-    return placed.select("doc_id", "source", "size", "source_size", "target", own.alias("shards"), (copies * F.col("size")).alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", own.alias("shards"), (copies * F.col("size")).alias("taken"), "key")
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     """The documents as often as the plan takes them, shard by shard, each shard in random order."""
-    copies = plan.groupBy("doc_id").agg(F.max("shards").alias("_shards")).select("doc_id", F.posexplode("_shards").alias("_pass", "_shard"))
-    order = F.xxhash64(F.lit(seed), "doc_id", "_pass")
-    return docs.join(copies, "doc_id").repartition("_shard", F.pmod(order, F.lit(64))).sortWithinPartitions("_shard", order).select(*docs.columns)
+    copies = plan.groupBy(F.col("key").alias("_key")).agg(F.max("shards").alias("_shards")).select("_key", F.posexplode("_shards").alias("_pass", "_shard"))
+    order = F.xxhash64(F.lit(seed), "_key", "_pass")
+    return docs.withColumn("_key", document_key()).join(copies, "_key").repartition("_shard", F.pmod(order, F.lit(64))).sortWithinPartitions("_shard", order).select(*docs.columns)
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm.columns import let, text_words
+from syncframe.llm.columns import document_key, let, text_words
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 #: A run of at least 16 characters as keys, tokens and passwords have them.
@@ -31,7 +31,7 @@ NUMBERS = ["length", "digits", "capitals", "transitions", "variety", "coverage",
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """One row per suspicious word: doc_id, source, word_no (from 0), value, name and the words around it.
+    """One row per suspicious word: doc_id, key (of the document, also without a doc_id), source, word_no (from 0), value, name and the words around it.
 
     `name` is what is assigned the value: the part of the same word before `=` or `:`, or the word before a
     separate `=`.  Texts are searched whole; null texts have no findings.
@@ -45,12 +45,12 @@ def findings(docs: DataFrame) -> DataFrame:
         )))
         return F.array_compact(listed)
 
-    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.explode(let(text_words(F.col("text").cast("string")), found)).alias("f"))
+    rows = docs.select("doc_id", document_key().alias("key"), F.col("source").cast("string").alias("source"), F.explode(let(text_words(F.col("text").cast("string")), found)).alias("f"))
     own = F.regexp_extract("f.word", r"^[^A-Za-z]*([A-Za-z_\-]+)[\"']?[=:]", 1)
     name = F.when(own != "", own).when(F.col("f.before").isin("=", ":", ":="), F.col("f.earlier")).otherwise("")
     # A run that doesn't end its word is taken where it stands.
     value = F.when(F.col("f.value") != "", F.col("f.value")).otherwise(F.regexp_extract("f.word", f"({VALUE})", 1))
-    return rows.select("doc_id", "source", "f.word_no", value.alias("value"), name.alias("name"), "f.before", "f.after")
+    return rows.select("doc_id", "key", "source", "f.word_no", value.alias("value"), name.alias("name"), "f.before", "f.after")
 
 
 def known_labels(found: DataFrame) -> DataFrame:
@@ -109,9 +109,9 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 def mask_secrets(docs: DataFrame, judged: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret in their text replaced by `mark`."""
-    values = judged.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
+    values = judged.where("is_secret").groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
     masked = F.aggregate("_values", F.col("text").cast("string"), lambda text, value: F.replace(text, value, F.lit(mark)))
-    return docs.join(values, "doc_id", "left").withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    return docs.withColumn("_key", document_key()).join(values, "_key", "left").withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 
 def secret_scans(spark: SparkSession, folder: str) -> DataFrame:

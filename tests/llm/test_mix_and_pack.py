@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from brute import WORD, made_up_texts
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from syncframe.llm import mixing, packing
@@ -34,6 +35,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_keeps_documents_without_id(spark):
+    rows = [(None if i % 3 else i, f"{t or ''} w{i}", f"s{i % 2}") for i, t in made_up_texts(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mix_sources(docs)
+    taken = {r.source: r.taken for r in plan.groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    got = defaultdict(int)
+    for r in mixing.mixed_documents(docs, plan).collect():
+        got[r.source] += len(WORD.findall(r.text))
+    assert got == taken and all(abs(taken[r.source] - r.target) <= 20 for r in plan.collect())
+
+
 def test_quotas_add_up(spark):
     quotas = spark.createDataFrame([(0, 50), (1, 0), (2, 13)], "source_no int, quota long")
     got = mixing.split_quotas(quotas, levels=3, seed=1).collect()
