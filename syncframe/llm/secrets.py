@@ -1,7 +1,7 @@
 """Secret scans: long tokens found in texts, and a random forest that removes the false alarms.
 
-Every word that holds a long run of key-like characters is a finding.  The forest judges it by its length,
-its character transitions, how much of it a dictionary covers, where the text comes from and the words next
+Every long run of key-like characters is a finding, and so is every value, however short, that is assigned to
+a credential's name.  A word may hold several.  The forest judges each by its length, its character transitions, how much of it a dictionary covers, where the text comes from and the words next
 to it.  It is trained from labelled findings.
 """
 
@@ -20,6 +20,12 @@ from syncframe.sources.tables import materialize, new_run_dir, read_table
 VALUE = r"[A-Za-z0-9+/_\-]{16,}"
 #: Names before a value that announce a credential.
 CREDENTIAL_NAMES = r"(?i)(passw(or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth)"
+_ASSIGN = r"""\\?["']?(?::=|=>|[=:])"""
+#: A value in quotes, or up to a delimiter; `&` is one only before the next name of a query string.
+_ASSIGNED = r"""(?:(?<=")[^"\\]+(?=\\?")|(?<=')[^'\\]+(?=\\?')|(?:[^\s"'`,;&<>(){}\[\]\\]|&(?![\w.\-]+=))+)"""
+_CREDENTIAL = r"(?i:[\w\-]*(?:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|auth))"
+#: Groups 1 and 2: a credential's name and its value.  Groups 3 and 4: another name, if any, and a long run.
+FINDING = rf"""({_CREDENTIAL}){_ASSIGN}\\?["']?({_ASSIGNED})|(?:([A-Za-z_][\w\-]*){_ASSIGN}\\?["']?)?({VALUE})"""
 #: Keys that providers mark with a prefix of their own.
 PROVIDER_KEYS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-[A-Za-z0-9-]{16,}$|^sk_live_[A-Za-z0-9]{16,}$"
 #: Frequent parts of words in the languages of the corpus; keys hardly contain them.
@@ -31,26 +37,31 @@ NUMBERS = ["length", "digits", "capitals", "transitions", "variety", "coverage",
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """One row per suspicious word: doc_id, key (of the document, also without a doc_id), source, word_no (from 0), value, name and the words around it.
+    """One row per suspicious value: doc_id, key (of the document, also without a doc_id), source, word_no (from
+    0), value, name and the words around it.
 
-    `name` is what is assigned the value: the part of the same word before `=` or `:`, or the word before a
-    separate `=`.  Texts are searched whole; null texts have no findings.
+    `name` is what is assigned the value, in the same word or in those before it, as in `name = value`.  A word
+    with several values has a row for each.  Texts are searched whole; null texts have no findings.
     """
     word = lambda w, k: F.coalesce(F.get(w, k), F.lit(""))
 
     def found(w: Column) -> Column:
-        listed = F.transform(w, lambda x, k: F.when((F.length(x) >= 16) & x.rlike(VALUE), F.struct(
-            k.alias("word_no"), F.regexp_extract(x, f"({VALUE})[^A-Za-z0-9]*$", 1).alias("value"), x.alias("word"),
-            word(w, k - 2).alias("earlier"), word(w, k - 1).alias("before"), word(w, k + 1).alias("after"),
+        assigns = lambda x: x.contains("=") | x.contains(":")
+        suspicious = lambda x, k: x.rlike(VALUE) | assigns(x) | ((k > 0) & assigns(word(w, k - 1)))
+        listed = F.transform(w, lambda x, k: F.when(suspicious(x, k), F.struct(
+            k.alias("word_no"), x.alias("word"), word(w, k - 2).alias("earlier"), word(w, k - 1).alias("before"), word(w, k + 1).alias("after"),
         )))
         return F.array_compact(listed)
 
     rows = docs.select("doc_id", document_key().alias("key"), F.col("source").cast("string").alias("source"), F.explode(let(text_words(F.col("text").cast("string")), found)).alias("f"))
-    own = F.regexp_extract("f.word", r"^[^A-Za-z]*([A-Za-z_\-]+)[\"']?[=:]", 1)
-    name = F.when(own != "", own).when(F.col("f.before").isin("=", ":", ":="), F.col("f.earlier")).otherwise("")
-    # A run that doesn't end its word is taken where it stands.
-    value = F.when(F.col("f.value") != "", F.col("f.value")).otherwise(F.regexp_extract("f.word", f"({VALUE})", 1))
-    return rows.select("doc_id", "key", "source", "f.word_no", value.alias("value"), name.alias("name"), "f.before", "f.after")
+    # A name in the words before is put in front, so that `name = value` reads like `name=value`.
+    before = F.when(F.col("f.before").isin("=", ":", ":=", "=>"), F.concat("f.earlier", F.lit("="))).otherwise(F.col("f.before"))
+    name = F.regexp_extract(before, rf"""([A-Za-z_][\w\-]*){_ASSIGN}$""", 1)
+    whole = F.when(name != "", F.concat(name, F.lit("="), "f.word")).otherwise(F.col("f.word"))
+    group = lambda k: F.regexp_extract_all("whole", F.lit(FINDING), F.lit(k))
+    pairs = F.arrays_zip(group(1).alias("a"), group(2).alias("b"), group(3).alias("c"), group(4).alias("d"))
+    rows = rows.withColumn("whole", whole).where(F.col("whole").rlike(FINDING)).select("*", F.explode(pairs).alias("p"))
+    return rows.select("doc_id", "key", "source", "f.word_no", F.concat("p.b", "p.d").alias("value"), F.concat("p.a", "p.c").alias("name"), "f.before", "f.after")
 
 
 def known_labels(found: DataFrame) -> DataFrame:
@@ -109,8 +120,14 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 def mask_secrets(docs: DataFrame, judged: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret in their text replaced by `mark`."""
-    values = judged.where("is_secret").groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
-    masked = F.aggregate("_values", F.col("text").cast("string"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    values = judged.where("is_secret").groupBy(F.col("key").alias("_key")).agg(F.collect_set("value").alias("_values"))
+    # Longer values first, as they may hold shorter ones.  Short ones are also common words, so they go only where they are assigned.
+    values = values.withColumn("_values", F.reverse(F.array_sort(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))))))
+    quoted = lambda v: F.concat(F.lit(r"""(?<=[=:>]["'\\\s]{0,8})\Q"""), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
+    plain = mark.replace("\\", "\\\\").replace("$", "\\$")
+    masked = F.aggregate("_values", F.col("text").cast("string"), lambda text, x: F.when(
+        x["n"] >= 16, F.replace(text, x["v"], F.lit(mark))
+    ).otherwise(F.regexp_replace(text, quoted(x["v"]), F.lit(plain))))
     return docs.withColumn("_key", document_key()).join(values, "_key", "left").withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 
