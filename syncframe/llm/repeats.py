@@ -1,10 +1,9 @@
 """Removing passages that repeat across a corpus.
 
-Every word position starts a suffix of its document.  Suffixes are split by their leading words into groups
-that fit in a task, and in a group those that agree on the first `min_words` words meet in one deep node of
-the suffix tree.  A node is named by the 64-bit hash of the words on its path, so a suffix travels as one
-number and not as its words.  A node with two or more suffixes is a repeated passage: its earliest
-occurrence stays, the words of all others go.  Consecutive nodes of one document join into maximal repeats.
+Every run of `min_words` words of a document is a window, known by the 64-bit hash of its words, so it travels
+as one number.  Windows are dealt out by ranges of that hash, and equal ones meet in one task.  There is no
+suffix tree: all windows have the same length, for which equal hashes say as much.  Of equal windows the
+earliest stays, the words of all others go.  Overlapping windows of one document join into longer passages.
 """
 
 from __future__ import annotations
