@@ -25,7 +25,7 @@ from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_DEALT = "shard int, terms array<string>, counts array<long>"
+_DEALT = "lang string, shard int, sources array<string>, terms array<string>, counts array<long>"
 _COUNTED = "lang string, shard int, source string, ordinals array<long>, counts array<long>"
 
 
@@ -41,33 +41,39 @@ def _lists(values: pa.Array, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)
 
 
-def _dealt_terms(texts: DataFrame, by: list[str], per_document: bool, n_shards: int) -> DataFrame:
-    """The terms of all texts as rows (by..., shard, terms, counts), counted once per document or every time.
+def _dealt_terms(texts: DataFrame, per_document: bool, n_shards: int) -> DataFrame:
+    """The terms of all texts, counted for each source once per document or every time.
 
-    `texts` has the columns `by` and text, without nulls.  A task adds up what it reads in runs of bounded size, so
-    however frequent a term is, its shard gets it once from each run and group.
+    `texts` has lang, source and text, without nulls.  A row holds the terms that one run of a task has for a shard
+    of a language.  Runs are of bounded size and added up first, so however frequent a term is, its shard gets it once
+    from each run and source.
     """
 
     def row_batch(groups: list[tuple], held: list[tuple]) -> pa.RecordBatch:
+        langs = {lang: k for k, lang in enumerate(dict.fromkeys(lang for lang, _ in groups))}
+        lang_of = np.array([langs[lang] for lang, _ in groups])
         hashes, group, counts = (np.concatenate(x) for x in list(zip(*held, strict=True))[:3])
         terms = pa.concat_arrays([x[3] for x in held])
         _, first, same = np.unique(words.mix(hashes + group.astype(np.uint64)), return_index=True, return_inverse=True)
         total = np.zeros(len(first), np.int64)
         np.add.at(total, same, counts)
         shard, group = packed.bucket_of(hashes[first], n_shards), group[first]
-        order = np.lexsort((shard, group))
-        heads = packed.heads(group[order] * n_shards + shard[order])
+        order = np.lexsort((shard, lang_of[group]))
+        heads = packed.heads(lang_of[group[order]] * n_shards + shard[order])
         cuts = np.r_[heads, len(order)]
-        own = [groups[g] for g in group[order][heads]]
-        columns = [pa.array([x[k] for x in own], pa.string()) for k in range(len(by))]
-        columns += [pa.array(shard[order][heads], pa.int32()), _lists(terms.take(pa.array(first[order])).cast(pa.string()), cuts), _lists(pa.array(total[order]), cuts)]
-        return pa.RecordBatch.from_arrays(columns, [*by, "shard", "terms", "counts"])
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([groups[g][0] for g in group[order][heads]], pa.string()),
+            "shard": pa.array(shard[order][heads], pa.int32()),
+            "sources": _lists(pa.array([source for _, source in groups], pa.string()).take(pa.array(group[order])), cuts),
+            "terms": _lists(terms.take(pa.array(first[order])).cast(pa.string()), cuts),
+            "counts": _lists(pa.array(total[order]), cuts),
+        })
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[tuple, int] = {}
         held, n_held = [], 0
         for batch in batches:
-            group = np.array([numbers.setdefault(g, len(numbers)) for g in zip(*(batch[c].to_pylist() for c in by), strict=True)], np.int64)
+            group = np.array([numbers.setdefault(g, len(numbers)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)], np.int64)
             raw, borders = words.text_buffers(batch["text"])
             for a, b in words.chunks(borders):
                 hashes, starts, ends, counts = words.hashed_words(raw, borders[a : b + 1], True, words.LETTERS)
@@ -84,8 +90,7 @@ def _dealt_terms(texts: DataFrame, by: list[str], per_document: bool, n_shards:
         if n_held:
             yield row_batch(list(numbers), held)
 
-    kinds = ", ".join(f"{c} string" for c in by)
-    return texts.select(*by, "text").mapInArrow(deal, f"{kinds}, {_DEALT}")
+    return texts.select("lang", "source", "text").mapInArrow(deal, _DEALT)
 
 
 def _flat(table: pa.Table, column: str) -> pa.Array:
@@ -101,7 +106,7 @@ def shared_vocabulary(texts: DataFrame, min_docs: int) -> DataFrame:
         terms = terms.filter(pa.compute.greater_equal(terms["n_sum"], min_docs))["term"]
         return pa.table({"lang": pa.array([key[0].as_py()] * len(terms), pa.string()), "shard": pa.array([key[1].as_py()] * len(terms), pa.int32()), "term": terms})
 
-    dealt = _dealt_terms(texts, ["lang"], True, packed.bucket_count(texts.sparkSession, 1))
+    dealt = _dealt_terms(texts.withColumn("source", F.lit("")), True, packed.bucket_count(texts.sparkSession, 1))
     terms = dealt.groupBy("lang", "shard").applyInArrow(kept, "lang string, shard int, term string")
     return running_totals(terms, ["lang"], ["term"]).select("lang", "shard", "term", (F.col("position") - 1).alias("ordinal"))
 
@@ -112,8 +117,8 @@ def _recount(key: tuple, vocabulary: pa.Table, found: pa.Table) -> pa.Table:
     machine = Transducer.build(x.encode() for x in vocabulary["term"].to_pylist())
     data, borders = words.text_buffers(_flat(found, "terms"))
     local = machine.ordinals(data, borders[:-1], borders[1:])
-    sources = found["source"].combine_chunks().dictionary_encode()
-    source = np.repeat(sources.indices.to_numpy().astype(np.int64), pa.compute.list_value_length(found["terms"]).to_numpy())
+    sources = _flat(found, "sources").dictionary_encode()
+    source = sources.indices.to_numpy().astype(np.int64)
     known = local >= 0
     pair, same = np.unique(source[known] * max(len(vocabulary), 1) + local[known], return_inverse=True)
     counts = np.zeros(len(pair), np.int64)
@@ -182,7 +187,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     out = new_run_dir(spark, "divergence")
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     vocabulary = materialize(shared_vocabulary(texts, min_docs), f"{out}/vocabulary")
-    dealt = _dealt_terms(texts, ["lang", "source"], False, packed.bucket_count(spark, 1))
+    dealt = _dealt_terms(texts, False, packed.bucket_count(spark, 1))
     counted = vocabulary.groupBy("lang", "shard").cogroup(dealt.groupBy("lang", "shard")).applyInArrow(_recount, _COUNTED)
     counted = materialize(counted, f"{out}/counts")
 
