@@ -29,30 +29,28 @@ TEXTS = 512
 class ExampleIndex:
     """Labelled examples in an inverted index of their terms.
 
-    `terms` are sorted hashes and `idf` their weights; `counts` rows are (example, term, times).  Examples
-    without any term are kept as a share of toxic ones, which is the score of texts without any.
+    `terms` are sorted hashes and `idf` their weights.  The examples of term k, and how often each has it, are
+    example[starts[k]:starts[k + 1]] and times[...].  Examples without any term are kept as a share of toxic ones,
+    which is the score of texts without any.
     """
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, counts: np.ndarray, neighbours: int):
-        self.terms, self.idf, self.neighbours = terms, idf, neighbours
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, starts: np.ndarray, example: np.ndarray, times: np.ndarray, ids: np.ndarray, toxic: np.ndarray, neighbours: int):
+        self.terms, self.idf, self.starts, self.example, self.neighbours = terms, idf, starts, example, neighbours
+        self.ids, self.toxic = ids, toxic
         self.prior = (toxic.sum() + 1) / (len(toxic) + 2)
-        example, term, times = counts
-        weight = (1 + np.log(times)) * idf[term] if len(times) else np.zeros(0)
+        weight = (1 + np.log(times)) * np.repeat(idf, np.diff(starts))
         norm = np.sqrt(np.bincount(example, weight**2, len(ids)))
+        weight /= np.maximum(norm, 1e-300)[example]
+        self.weight = weight.astype(np.float32)
         plain = norm == 0
         self.without = (toxic[plain].sum() + self.prior) / (plain.sum() + 1)
-        self.ids, self.toxic = ids, toxic
-        by = np.argsort(term, kind="stable")
-        self.example = example[by].astype(np.int32)
-        self.weight = (weight[by] / np.maximum(norm[example[by]], 1e-300)).astype(np.float32)
-        self.starts = np.searchsorted(term[by], np.arange(len(terms) + 1))
-        self.frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
+        self.frequent = np.argsort(-np.diff(starts), kind="stable")[:FREQUENT]
         self.matrix = None
 
     def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
         """The cosine of every text with every example; (text, term), sorted by text, has
         `weight` in the text's unit vector."""
-        if self.matrix is None:  # built where it is used, as it is larger than the index
+        if self.matrix is None:
             self.column = np.full(len(self.terms), -1)
             self.column[self.frequent] = np.arange(len(self.frequent))
             self.matrix = np.zeros((len(self.frequent), len(self.ids)), np.float32)
@@ -126,16 +124,34 @@ def _term_weights(n_toxic: np.ndarray, n_clean: np.ndarray, toxic: int, clean: i
     return idf * (1 + np.where(n_toxic * clean > n_clean * toxic, np.maximum(ratio, 0), 0))
 
 
-def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 25) -> ExampleIndex:
+class PackedExamples:
+    """What Spark has made of the examples, as it travels to the tasks; `index()` unpacks it, once in a process."""
+
+    def __init__(self, shards: list[dict], ids: np.ndarray, toxic: np.ndarray, neighbours: int):
+        self.shards, self.ids, self.toxic, self.neighbours = shards, ids, toxic, neighbours
+        self._index = None
+
+    def index(self) -> ExampleIndex:
+        if self._index is None:
+            join = lambda name, kind: np.concatenate([np.zeros(0, kind), *[packed.unpack(x[name], kind) for x in self.shards]])
+            terms = np.concatenate([np.zeros(0, np.uint64), *[packed.unpack_sorted(x["terms"]) for x in self.shards]])
+            starts = np.r_[0, np.cumsum(join("sizes", np.uint32), dtype=np.int64)]
+            self._index = ExampleIndex(terms, join("idf", np.float32).astype(float), starts, join("example", np.int32), join("times", np.uint32), self.ids, self.toxic, self.neighbours)
+            self.shards = None
+        return self._index
+
+
+def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 25) -> PackedExamples:
     """Index up to `max_examples` labelled documents, taken by a hash of their id.
 
-    `labels` has doc_id and toxic (1 or 0; other values are ignored).  Every term of the examples is indexed.
+    `labels` has doc_id and toxic (1 or 0; other values are ignored).  Every term of the examples is indexed.  Terms
+    are counted and weighed in Spark, a share of them in each task; only posting lists come back.
     """
-    chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    spark = docs.sparkSession
+    chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = examples.select((F.col("doc_id") * 2 + F.col("toxic")).alias("example"), "text")
-    examples = materialize(examples, f"{new_run_dir(docs.sparkSession, 'toxicity')}/examples")
+    examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()), f"{new_run_dir(spark, 'toxicity')}/examples")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The smallest hashes of each text's three-word runs, which copies and most near copies have in common."""
@@ -146,28 +162,36 @@ def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
             yield pa.RecordBatch.from_pydict({"example": ids[text[starts]], "a": least[0].view(np.int64), "b": least[1].view(np.int64)})
 
     # A toxic text with many copies would make all its words look toxic, so terms are weighed on one of them.
-    single = examples.mapInArrow(sketch, "example long, a long, b long").groupBy("a").agg(F.min("example").alias("example"), F.min("b").alias("b"))
-    single = single.groupBy("b").agg(F.min("example").alias("example")).select("example")
-    single = single.toPandas()["example"].to_numpy(np.int64)
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    single = examples.select("example", "text").mapInArrow(sketch, "example long, a long, b long").groupBy("a").agg(F.min("example").alias("example"), F.min("b").alias("b"))
+    single = single.groupBy("b").agg(F.min("example").alias("example")).select("example").toArrow()["example"].to_numpy()
+    rows = examples.select("example", "doc_id", "toxic").toArrow().sort_by("example")
+    numbers, toxic = rows["example"].to_numpy(), rows["toxic"].to_numpy()
+    counted = np.isin(numbers, single)
+    n_shards = packed.bucket_count(spark, 1)
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, text, term, times in _term_counts(batches, "example"):
-            cuts = np.searchsorted(text, np.arange(len(ids) + 1))
-            lists = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (term, times.astype(np.uint32))]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *lists], ["example", "terms", "times"])
-
-    rows = examples.mapInArrow(vectors, "example long, terms binary, times binary").toPandas().sort_values("example")
-    example = rows["example"].to_numpy(np.int64)
-    owner = np.repeat(np.arange(len(rows)), rows["times"].map(len).to_numpy(np.int64) // 4)
-    terms, term = np.unique(np.frombuffer(b"".join(rows["terms"]), np.uint64), return_inverse=True)
-    times = np.frombuffer(b"".join(rows["times"]), np.uint32)
-    toxic, counted = example % 2, np.isin(example, single)
-    n_toxic, n_clean = (np.bincount(term[x[owner]], minlength=len(terms)) for x in (counted & (toxic == 1), counted & (toxic == 0)))
-    weights = _term_weights(n_toxic, n_clean, int((counted & (toxic == 1)).sum()), int((counted & (toxic == 0)).sum()))
-    return ExampleIndex(terms, weights, example // 2, toxic, (owner, term, times), neighbours)
-
-
-def with_toxicity(docs: DataFrame, index: ExampleIndex, keep: list[str] | None = None) -> DataFrame:
+            order = np.argsort(term, kind="stable")
+            number = np.searchsorted(numbers, ids)[text[order]]
+            yield packed.deal(term[order], n_shards, example=number.astype(np.int32), times=times[order].astype(np.uint32))
+
+    def weigh(table: pa.Table) -> pa.Table:
+        term, example, times = packed.gather(table, example=np.int32, times=np.uint32)
+        order = np.lexsort((example, term))
+        term, example, times = term[order], example[order], times[order]
+        starts = packed.heads(term)
+        of, size = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(term)])), len(starts)
+        seen = [np.bincount(of[own], minlength=size) for own in (counted[example] & (toxic[example] == y) for y in (1, 0))]
+        idf = _term_weights(*seen, *(int((counted & (toxic == y)).sum()) for y in (1, 0)))
+        packs = {"sizes": np.bincount(of, minlength=size).astype(np.uint32), "idf": idf.astype(np.float32), "example": example, "times": times}
+        return pa.table({"bucket": table["bucket"][:1], "terms": pa.array([packed.pack_sorted(term[starts])], pa.binary()), **{k: pa.array([packed.pack(v)], pa.binary()) for k, v in packs.items()}})
+
+    dealt = examples.select("example", "text").mapInArrow(postings, "bucket int, keys binary, example binary, times binary")
+    shards = dealt.groupBy("bucket").applyInArrow(weigh, "bucket int, terms binary, sizes binary, idf binary, example binary, times binary")
+    return PackedExamples(shards.toArrow().sort_by("bucket").to_pylist(), rows["doc_id"].to_numpy(), toxic, neighbours)
+
+
+def with_toxicity(docs: DataFrame, examples: PackedExamples, keep: list[str] | None = None) -> DataFrame:
     """The columns `keep` of every document (all by default) and `toxicity`, a struct of score and evidence.
 
     The score runs from 0 to 1; evidence holds the doc_ids of up to three nearest examples.  A text without
@@ -178,7 +202,10 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex, keep: list[str] | None =
     names = [f"c{k}" for k in range(len(kept))]
     source = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept, names, strict=True)], F.col("text").cast("string").alias("text"))
 
+    shared = docs.sparkSession.sparkContext.broadcast(examples)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value.index()
         for batch in batches:
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch["text"]], ["row", "text"])
             scores, evidence = np.full(len(batch), float(index.without)), [[]] * len(batch)
