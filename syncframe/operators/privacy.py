@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from syncframe.operators.credentials import REDACTED, is_secret_name, redact_credentials
+
 # Personal data in the order it is replaced, each by the public definition of its format.  Long numbers come
 # first, so no part of one is taken for a shorter kind.
 PII_PATTERNS: list[tuple[str, str, str]] = [
@@ -35,13 +37,8 @@ PII_PATTERNS: list[tuple[str, str, str]] = [
 # The travel profile keeps emails and ZIP-like codes (org codes look like ZIP codes).
 PROFILE_SKIPS = {"expense": set(), "travel": {"email", "zip"}}
 
-# What credentials and official numbers are called; names are compared word by word and without spaces.
-SECRET_NAMES = {"password", "passphrase", "passcode", "pwd", "secret", "token", "credential", "credentials", "auth", "authorization", "cookie", "session", "signature", "pin", "cvc", "cvv", "ssn"}
-SECRET_COMPOUNDS = ("password", "secret", "token", "apikey", "privatekey", "accesskey", "encryptionkey", "socialsecurity", "cardnumber", "accountnumber", "routingnumber")
-# Whole values that are credentials whatever they are called: a signed web token (three base64url parts, the
-# first two JSON), an HTTP bearer credential, a cloud access key id, and any long key without separators.
-SECRET_VALUE = re.compile(r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*|(?i:bearer) \S+|A[KS]IA[A-Z2-7]{16}|(?=\D*\d)[A-Za-z0-9+/]{32,}={0,2}")
-REDACTED = "[REDACTED]"
+# Fields that hold a phone number, also when it is sent as a number.
+PHONE_NAMES = {"phone", "telephone", "tel", "mobile", "cell", "fax"}
 TRUNCATION_MARK = "...[TRUNCATED]"
 
 
@@ -76,32 +73,35 @@ def has_match(c: Column, names: Sequence[str]) -> Column:
     return out
 
 
-def is_secret_name(name: str) -> bool:
-    """Whether a field's name says that its value is secret, in camel case or any separated spelling."""
-    parts = [w.lower() for w in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
-    joined = "".join(parts)
-    return not SECRET_NAMES.isdisjoint(parts) or any(x in joined for x in SECRET_COMPOUNDS)
-
-
 def redact_record(value: object, profile: str = "expense") -> object:
     """A JSON value of any shape without secrets and personal data.
 
-    The value of a field with a secret name is replaced whole, as is text that is a credential by itself.  In
-    all other text, also inside lists and as a record of its own, personal data is replaced.
+    The value of a field with a secret name is replaced whole.  In all other text, also inside lists and as a record
+    of its own, credentials are replaced wherever they stand, also in JSON, headers and addresses that the text
+    quotes, and then personal data.
     """
     if isinstance(value, dict):
-        return {k: REDACTED if is_secret_name(k) and v is not None else redact_record(v, profile) for k, v in value.items()}
+        return {k: _redact_field(k, v, profile) for k, v in value.items()}
     if isinstance(value, list):
         return [redact_record(v, profile) for v in value]
     if isinstance(value, str):
-        if SECRET_VALUE.fullmatch(value.strip()):
-            return REDACTED
+        value = redact_credentials(value, lambda found: redact_record(found, profile))
         for name, pattern, placeholder in PII_PATTERNS:
             if name not in PROFILE_SKIPS[profile]:
                 value = re.sub(pattern, placeholder, value)
     return value
 
 
+def _redact_field(name: str, value: object, profile: str) -> object:
+    if value is None:
+        return None
+    if is_secret_name(name):
+        return REDACTED
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and not PHONE_NAMES.isdisjoint(re.split(r"[\W\d_]+", re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower())):
+        return "[PHONE]"
+    return redact_record(value, profile)
+
+
 def mask(c: Column, visible: int = 4, max_stars: int = 10) -> Column:
     """Keep `visible` characters at each end with at most `max_stars` stars between; short values fully starred."""
     n = F.char_length(c)
