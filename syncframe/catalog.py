@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncframe.plans import expense, hr, mileage, payables, privacy, reviews, runs, snapshots, targets, travel
+from syncframe.plans import delivery, expense, hr, mileage, payables, privacy, reviews, runs, snapshots, targets, travel
 from syncframe.streaming import change_feed, run_summary
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -69,6 +69,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vendor_sync": payables.vendor_sync,
     "invoice_sync": payables.invoice_sync,
     "payment_scheduling": payables.payment_scheduling,
+    "payment_retry_run": payables.payment_retry_run,
     "payment_result_pairing": payables.payment_result_pairing,
     "payables_batch": payables.payables_batch,
     "vendor_field_diff": payables.vendor_field_diff,
@@ -88,6 +89,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "manager_phases": travel.manager_phases,
     "phase_limit": travel.phase_limit,
     "travel_user_sync": travel.travel_user_sync,
+    "travel_phase_delivery": delivery.travel_phase_delivery,
     "id_crosswalk": travel.id_crosswalk,
     "manager_id_resolution": travel.manager_id_resolution,
     "scim_create_payloads": travel.scim_create_payloads,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from syncframe.operators.keys import join_unique, pick_per_key
 from syncframe.operators.matching import match_cascade, spread_blank_key
 from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
 from syncframe.operators.runs import summarize_runs
-from syncframe.sources import decoders
+from syncframe.sources import decoders, ledger
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
@@ -404,11 +405,20 @@ def next_bill_snapshot(bills: DataFrame, changes: DataFrame) -> DataFrame:
 IN_FLIGHT_PAYMENT_STATUS = ["PENDING", "PROCESSING", "SCHEDULED", "IN_PROGRESS", "COMPLETED", "PAID"]
 
 
-def plan_payments(bills: DataFrame, payments: DataFrame, as_of: str | _dt.date = "2025-12-31") -> DataFrame:
-    """One row per payable bill (approved or scheduled): skip already_paid, error invalid_amount, or create."""
+def plan_payments(bills: DataFrame, payments: DataFrame, as_of: str | _dt.date = "2025-12-31", recorded: DataFrame | None = None) -> DataFrame:
+    """One row per payable bill (approved or scheduled): skip already_paid, error invalid_amount, or create.
+
+    `recorded` payments (see `syncframe.sources.ledger`) count as well: a bill with one that stands is paid, and after
+    a failed one it gets another.  The id of a payment depends on its bill and on how many failed before it, not on
+    the day, so a request that is sent twice is the same payment.
+    """
     payable = bills.where(F.col("status").isin("approved", "scheduled"))
     busy = payments.where(trimmed_upper("status_text").isin(IN_FLIGHT_PAYMENT_STATUS)).select("bill_id").where("bill_id is not null").distinct()
-    x = payable.join(busy.withColumn("_busy", F.lit(True)), "bill_id", "left")
+    if recorded is None:
+        recorded = bills.sparkSession.createDataFrame([], ledger.ENTRY)
+    history = ledger.payment_history(recorded, str(as_of))
+    x = payable.join(busy.withColumn("_busy", F.lit(True)), "bill_id", "left").join(history, "bill_id", "left")
+    x = x.withColumn("_busy", F.coalesce("_busy", "paid_before", F.lit(False)))
     amount = money("total_text")
     action = F.when(F.col("_busy"), "skip").when(amount.isNull() | (amount <= 0), "error").otherwise("create")
     reason = F.when(F.col("_busy"), "already_paid").when(amount.isNull() | (amount <= 0), "invalid_amount")
@@ -420,12 +430,16 @@ def plan_payments(bills: DataFrame, payments: DataFrame, as_of: str | _dt.date =
         reason.alias("reason"),
         F.when(create, amount).alias("amount"),
         F.when(create, date_lit(as_of)).alias("process_date"),
+        F.when(create, created_id("pay_", F.concat_ws(":", "bill_id", F.coalesce("failed_payments", F.lit(0))))).alias("payment_id"),
+        F.coalesce("paid_before", F.lit(False)).alias("paid_before"),
+        F.coalesce("sent_today", F.lit(False)).alias("sent_today"),
     )
 
 
 def payment_requests(plan: DataFrame, funding_account: str) -> DataFrame:
     """One payment request per payment that the plan creates."""
     return plan.where(F.col("action") == "create").select(
+        "payment_id",
         "bill_id",
         "amount",
         F.date_format("process_date", "yyyy-MM-dd").alias("process_date"),
@@ -436,11 +450,12 @@ def payment_requests(plan: DataFrame, funding_account: str) -> DataFrame:
 
 
 def write_payment_requests(requests: DataFrame, run: str) -> None:
-    """The requests as JSON payloads in the outbox of a run."""
+    """The requests as JSON payloads in the outbox of a run; with a payment_id, a payload names it as its requestId."""
+    request_id = [F.col("payment_id").alias("requestId")] if "payment_id" in requests.columns else []
     account = F.struct(F.col("funding_account_type").alias("type"), F.col("funding_account_id").alias("id"))
     payload = F.to_json(
         F.struct(
-            F.col("bill_id").alias("billId"), "amount", F.col("process_date").alias("processDate"),
+            *request_id, F.col("bill_id").alias("billId"), "amount", F.col("process_date").alias("processDate"),
             account.alias("fundingAccount"), F.col("payment_method").alias("paymentMethod"),
         )
     )
@@ -458,13 +473,17 @@ def payment_payloads(
 ) -> DataFrame:
     """The request of every payment that payment scheduling creates, written to the outbox."""
     run = new_run_dir(spark, "payment_payloads", out_dir)
-    requests = materialize(payment_requests(payment_plan(spark, base, as_of), funding_account), f"{run}/requests")
+    requests = payment_requests(payment_plan(spark, base, as_of), funding_account).drop("payment_id")
+    requests = materialize(requests, f"{run}/requests")
     write_payment_requests(requests, run)
     return requests
 
 
-def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None, bills: DataFrame | None = None) -> DataFrame:
-    """The payment plan over the landed bills and payments, and over payments `sent` since the pages landed.
+def payment_plan(
+    spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None, bills: DataFrame | None = None, recorded: DataFrame | None = None
+) -> DataFrame:
+    """The payment plan over the landed bills and payments, over those `recorded` in the ledger, and over payments
+    `sent` in any other way since the pages landed.
 
     `bills` are the expense system's current bills, if they changed since then.
     """
@@ -476,7 +495,7 @@ def payment_plan(spark: SparkSession, base: str, as_of: str = "2025-12-31", sent
     payments = decoders.payment_records(pages).select("bill_id", "status_text")
     if sent is not None:
         payments = payments.unionByName(sent.select("bill_id", F.col("status").alias("status_text")))
-    return plan_payments(bills, payments, as_of)
+    return plan_payments(bills, payments, as_of, recorded)
 
 
 def payment_scheduling(
@@ -486,23 +505,28 @@ def payment_scheduling(
     """One pending payment per payable bill not already being paid; delivers the payment requests, the new
     payments, the next bill snapshot (paid bills scheduled) and the batch count and exact total.
 
-    A rerun before the next landing passes the payments that earlier runs wrote (`snapshots/new_payments`) as
-    `sent`, so no bill is paid twice.  `bills` are the current bills, if they changed since the pages landed.
+    Payments are recorded in a ledger under the shared folder (or `out_dir`), which every later run reads.  So a run
+    on another day skips bills with a payment that stands, and pays again those whose payment failed (see
+    `record_payment_results`).  A rerun on the same day plans the same payments but sends none again.  `sent` adds
+    payments that the ledger does not know.  `bills` are the current bills, if they changed since the pages landed.
     """
     run = new_run_dir(spark, "payment_scheduling", out_dir)
     run_id = run.rsplit("=", 1)[-1]
-    plan = materialize(payment_plan(spark, base, as_of, sent, bills), f"{run}/plan")
+    book = ledger.ledger_path(spark, base, out_dir)
+    plan = materialize(payment_plan(spark, base, as_of, sent, bills, ledger.read_payments(spark, book)), f"{run}/plan")
     creates = plan.where(F.col("action") == "create")
     new_payments = creates.select(
-        created_id("pay_", F.concat_ws(":", "bill_id", F.date_format("process_date", "yyyy-MM-dd"))).alias("payment_id"),
-        "bill_id", "vendor_id", "amount", "process_date",
+        "payment_id", "bill_id", "vendor_id", "amount", "process_date",
         F.lit("PENDING").alias("status"), F.lit("ACH").alias("method"), F.lit(funding_account).alias("funding_account_id"),
     )
     write_version(new_payments, f"{run}/snapshots/new_payments", run_id)
-    write_payment_requests(payment_requests(plan, funding_account), run)
+    unsent = plan.where(~F.col("sent_today"))
+    # Requests go out before they are recorded: after a crash in between they go out again, under the same ids.
+    write_payment_requests(payment_requests(unsent, funding_account), run)
+    ledger.add_entries(unsent.where(F.col("action") == "create").withColumn("result", F.lit("sent")), book, run_id)
     if bills is None:
         bills = decoders.latest_bills(_t(spark, base, "landed_pages"), as_of)
-    paid = creates.select("bill_id", F.lit("scheduled").alias("_new"))
+    paid = plan.where((F.col("action") == "create") | F.col("paid_before")).select("bill_id", F.lit("scheduled").alias("_new"))
     snap = bills.join(paid, "bill_id", "left").withColumn("status", F.coalesce("_new", "status")).drop("_new")
     write_version(snap, f"{run}/snapshots/bills", run_id)
     creates.agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("total")).write.parquet(
@@ -512,6 +536,37 @@ def payment_scheduling(
     return plan.select("bill_id", "action", "reason", "amount", "process_date")
 
 
+def record_payment_results(spark: SparkSession, base: str, results: DataFrame, out_dir: str | None = None) -> None:
+    """Note in the ledger what became of payments: `results` has bill_id and result, `succeeded` or `failed`.
+
+    A result counts for the bill's payments that have none yet; bills without such a payment are ignored.
+    """
+    book = ledger.ledger_path(spark, base, out_dir)
+    told = results.where(F.col("result").isin("succeeded", "failed")).groupBy("bill_id").agg(F.max("result").alias("result"))
+    waiting = ledger.read_payments(spark, book).where("result = 'sent'").drop("result")
+    ledger.add_entries(waiting.join(told, "bill_id"), book, uuid.uuid4().hex)
+
+
+def payment_retry_run(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """Two payment runs on consecutive days over the same landing, the first of which partly failed.
+
+    A payment of the first run fails if its bill has a failed payment in the landed pages, else it succeeds.  Both
+    runs work in a folder of their own, where the second finds what the first has recorded.
+    """
+    run = new_run_dir(spark, "payment_retry_run", out_dir)
+    first = payment_scheduling(spark, base, as_of, out_dir=run).where("action = 'create'").select("bill_id")
+    payments = decoders.payment_records(_t(spark, base, "landed_pages"))
+    failing = payments.where(decoders.normalize_payment_status("status_text") == "FAILED").select("bill_id", F.lit("failed").alias("result")).distinct()
+    results = first.join(failing, "bill_id", "left").withColumn("result", F.coalesce("result", F.lit("succeeded")))
+    results = materialize(results, f"{run}/results")
+    record_payment_results(spark, base, results, run)
+    next_day = (_dt.date.fromisoformat(as_of) + _dt.timedelta(days=1)).isoformat()
+    second = payment_scheduling(spark, base, next_day, out_dir=run)
+    return second.join(results.withColumnRenamed("result", "first_result"), "bill_id", "left").select(
+        "bill_id", "first_result", "action", "reason", "amount", "process_date"
+    )
+
+
 def payment_result_pairing(spark: SparkSession, base: str, as_of: str = "2025-12-31") -> DataFrame:
     """Pair bulk payment results with the payment requests by bill id."""
     requests = payment_plan(spark, base, as_of).where(F.col("action") == "create").select("bill_id")

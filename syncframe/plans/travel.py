@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from syncframe.functions import blank_null, date_prefix, first_nonblank, is_blank, trimmed, trimmed_upper
 from syncframe.operators import enrich
 from syncframe.operators.hr import EMP_KEY, assemble_employees, full_name
-from syncframe.operators.keys import first_n_per_group, pick_per_key, usable_keys
+from syncframe.operators.keys import first_n_per_group, join_unique, pick_per_key, usable_keys
 from syncframe.operators.matching import match_cascade
 from syncframe.operators.quality import errors_in_order, split_valid
 from syncframe.plans.hr import travel_columns
@@ -147,7 +147,7 @@ def crosswalk_from(targets: DataFrame, plan: DataFrame) -> DataFrame:
 def resolve_managers(plan: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Adds manager_id (crosswalk id of the manager number) and, only when it resolves, manager name and email."""
     cw = crosswalk.select(F.col("employee_number").alias("manager_number"), F.col("target_id").alias("manager_id"))
-    x = plan.join(cw, "manager_number", "left")
+    x = join_unique(plan, cw, ["manager_number"])  # a manager may have very many reports
     ok = F.col("manager_id").isNotNull()
     return x.withColumn(
         "manager_name", F.when(ok, blank_null(full_name(F.col("srow.supervisor_first_name"), F.col("srow.supervisor_last_name"))))
@@ -245,18 +245,26 @@ def scim_patch(include_manager: bool = True, vendor_urn: str = DEFAULT_VENDOR_UR
     return F.to_json(F.struct(F.array(F.lit(SCIM_PATCH)).alias("schemas"), kept.alias("Operations")))
 
 
-def rendered_plan(spark: SparkSession, base: str, company: str | None = None, states: Sequence[str] = ()) -> DataFrame:
-    """The travel plan with everything the SCIM documents need, managers resolved once."""
+def described_plan(spark: SparkSession, base: str, company: str | None = None, states: Sequence[str] = ()) -> DataFrame:
+    """The travel plan with everything the SCIM documents need but the managers."""
     # The plan feeds both the crosswalk and the manager join: compute it once.
     shared_dir(spark)
-    plan = plan_travel(spark, base, company, states).checkpoint()
-    targets = travel_targets(_t(spark, base, "landed_pages"))
-    cw = crosswalk_from(targets, plan)
-    x = resolve_managers(plan, cw)
-    x = enrich.lookup_cost_center(x.withColumn("primary_project_code", F.col("asg.primary_project_code")), _t(spark, base, "org_level"))
+    x = plan_travel(spark, base, company, states).withColumn("primary_project_code", F.col("asg.primary_project_code"))
+    x = enrich.lookup_cost_center(x, _t(spark, base, "org_level"))
     return x.withColumn("title", first_nonblank("emp.job_title", "asg.job_title")).withColumn(
         "birth_date", F.date_format(date_prefix("per.birth_date"), "yyyy-MM-dd")
-    )
+    ).checkpoint()
+
+
+def rendered_plan(spark: SparkSession, base: str, company: str | None = None, states: Sequence[str] = ()) -> DataFrame:
+    """The travel plan with everything the SCIM documents need, managers resolved once."""
+    plan = described_plan(spark, base, company, states)
+    return resolve_managers(plan, crosswalk_from(travel_targets(_t(spark, base, "landed_pages")), plan))
+
+
+def scim_payload() -> Column:
+    """The document that a planned user's action needs."""
+    return F.when(F.col("action") == "create", scim_create()).when(F.col("action") == "update", scim_patch())
 
 
 def scim_create_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -277,13 +285,13 @@ def travel_user_sync(
     """Two-phase travel sync: plan, save the crosswalk, write the payloads of each phase.
 
     The outbox has a folder per phase, `phase=1` for managers and `phase=2` for their reports; all of the first
-    is to be sent before the second.
+    is to be sent before the second.  Ids of new users are foreseen here; `delivery.travel_phase_delivery` waits for
+    those that the travel system returns.
     """
     run = new_run_dir(spark, "travel_user_sync", out_dir)
     run_id = run.rsplit("=", 1)[-1]
     x = rendered_plan(spark, base, company, states)
-    payload = F.when(F.col("action") == "create", scim_create()).when(F.col("action") == "update", scim_patch())
-    plan = materialize(x.select(*EMP_KEY, "phase", "action", "reason", "target_id", "manager_number", payload.alias("payload")), f"{run}/plan")
+    plan = materialize(x.select(*EMP_KEY, "phase", "action", "reason", "target_id", "manager_number", scim_payload().alias("payload")), f"{run}/plan")
     targets = travel_targets(_t(spark, base, "landed_pages"))
     crosswalk_from(targets, plan).write.parquet(f"{run}/crosswalk")
     for phase in (1, 2):
