@@ -1,7 +1,7 @@
 """Scoring texts with a probabilistic suffix tree learned from the corpus.
 
-A state of the tree is a context of up to `max_depth` words.  Contexts that make up at least `min_share` of
-all training positions are candidates, which bounds their number at any corpus size.  A candidate becomes a
+A state of the tree is a context of up to `max_depth` words.  Contexts that come at least `min_count` times in the
+training text, counted exactly over all of it, are candidates, so the tree grows with the corpus.  A candidate becomes a
 state if the words that follow it diverge from those that follow its parent, the same context without its
 first word, by more than one nat for each distinct next word.  A token is scored in the longest state that
 ends before it.  Each state's distribution is smoothed with its parent's, in proportion to the number of
@@ -9,6 +9,7 @@ distinct words seen after it, and the root's with one count for every known word
 
 Only the states travel to the tasks.  The counts of what follows them cover the whole training text and stay
 dealt out by next word, where they are met by the pairs (next word, state) that occur in the texts to score.
+Divergences are added up as whole numbers, so the tree does not depend on how the texts are dealt out.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIRS = "bucket int, keys binary, states binary, counts binary, run long, docs binary, sizes binary, places binary, times binary"
-#: Candidates whose sums travel in one row.
+#: Candidates whose sums meet in one group.
 _PART = 4096
+#: Steps of a nat in which divergences are added up.
+_NAT = 1 << 20
 
 
 class Tree:
@@ -106,50 +109,47 @@ def _followers(word: np.ndarray, state: np.ndarray, counts: np.ndarray, tree: Tr
     return _summed(words_of, lines[used], counts=counts_of)[:3]
 
 
-def _frequent_contexts(texts: DataFrame, min_share: float, max_depth: int) -> Tree:
-    """The contexts before at least `min_share` of the training tokens, up to half of which may go unseen."""
+def _frequent_contexts(texts: DataFrame, min_count: int, max_depth: int) -> Tree:
+    """The contexts that come before at least `min_count` training tokens."""
+    n_buckets = packed.bucket_count(texts.sparkSession)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, counts, hashes in packed.text_runs(batches, lower=True):
             tokens, place = _tokens(counts, hashes)
-            least = max(1.0, min_share / 2 * len(tokens))
-            rows = [(0, 0, 0, len(tokens))]
-            frequent = np.ones(len(tokens), bool)
+            for depth in range(1, max_depth + 1):
+                keys, n = np.unique(_contexts(tokens, place, depth)[1], return_counts=True)
+                yield packed.deal(keys, n_buckets, counts=n.astype(np.uint32))
+
+    def frequent(table: pa.Table) -> pa.Table:
+        keys, counts = packed.gather(table, counts=np.uint32)
+        keys, total, _ = _summed(keys, counts=counts.astype(np.int64))
+        return pa.table({"keys": pa.array([packed.pack_sorted(keys[total >= min_count])], pa.binary())})
+
+    dealt = texts.mapInArrow(local, "bucket int, keys binary, counts binary")
+    found = dealt.groupBy("bucket").applyInArrow(frequent, "keys binary").toArrow()["keys"].to_pylist()
+    known = np.sort(np.concatenate([np.zeros(0, np.uint64), *[packed.unpack_sorted(x) for x in found]]))
+
+    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each longer candidate with the same context without its first word, which is at least as frequent."""
+        seen = np.zeros(len(known), bool)
+        for _, counts, hashes in packed.text_runs(batches, lower=True):
+            tokens, place = _tokens(counts, hashes)
+            before = np.zeros(len(tokens), np.uint64)
             for depth in range(1, max_depth + 1):
                 at, keys = _contexts(tokens, place, depth)
-                at, keys = at[frequent[at]], keys[frequent[at]]  # a frequent context's shorter ones are frequent too
-                found, first, n = np.unique(keys, return_index=True, return_counts=True)
-                often = n >= least
-                frequent[:] = False
-                frequent[at] = np.isin(keys, found[often])
-                shorter = np.zeros(int(often.sum()), np.uint64)
-                if depth > 1:
-                    start = at[first[often]] - depth + 1
-                    tail = np.stack([tokens[start + k] for k in range(depth - 1)], 1)
-                    shorter = np.array([words.mix(words.windows(t, depth - 1) + np.uint64(depth - 1))[0] for t in tail], np.uint64)
-                rows += zip([depth] * len(shorter), found[often].view(np.int64), shorter.view(np.int64), n[often], strict=True)
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["depth", "key", "shorter", "n"]), preserve_index=False)
-
-    found = texts.mapInArrow(local, "depth long, key long, shorter long, n long").groupBy("depth", "key", "shorter").agg(F.sum("n").alias("n"))
-    found = materialize(found, f"{new_run_dir(texts.sparkSession, 'language_model')}/contexts")
-    total = found.where("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Shares add up to one per depth, so at most 2 / min_share contexts of each depth come back.
-    rows = found.where((F.col("depth") > 0) & (F.col("n") >= min_share / 2 * total)).toPandas()
-    return _tree(rows["key"].to_numpy(np.int64).view(np.uint64), rows["shorter"].to_numpy(np.int64).view(np.uint64), rows["depth"].to_numpy(int))
-
-
-def _tree(keys: np.ndarray, shorter: np.ndarray, depths: np.ndarray) -> Tree:
-    """A tree of the contexts whose own shorter contexts are all there."""
-    known = {0}
-    for _, key, parent in sorted(zip(depths.tolist(), keys.tolist(), shorter.tolist(), strict=True)):
-        if parent in known:
-            known.add(key)
-    kept = np.array([k in known for k in keys.tolist()], bool)
-    keys, shorter, depths = keys[kept], shorter[kept], depths[kept]
-    order = np.argsort(keys)
-    keys, shorter = keys[order], shorter[order]
-    parents = np.where(shorter == 0, 0, np.searchsorted(keys, shorter) + 1)
-    return Tree(keys, np.r_[0, parents].astype(np.int64), int(depths.max(initial=0)))
+                number = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                fresh = np.flatnonzero((known[number] == keys) & ~seen[number]) if len(known) else at[:0]
+                number, first = np.unique(number[fresh], return_index=True)
+                seen[number] = True
+                parent = before[at[fresh[first]]]
+                before[at] = keys
+                if len(number):
+                    yield pa.RecordBatch.from_pydict({"number": number, "depth": np.full(len(number), depth), "parent": parent.view(np.int64)})
+
+    of = texts.mapInArrow(shorter, "number long, depth long, parent long").distinct().toArrow().sort_by("number")
+    parents, depths = of["parent"].to_numpy().view(np.uint64), of["depth"].to_numpy()
+    parents = np.where(depths > 1, np.searchsorted(known, parents) + 1, 0)
+    return Tree(known, np.r_[0, parents].astype(np.int64), int(depths.max(initial=0)))
 
 
 def _deal_pairs(tokens, state, counts, n_buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -158,10 +158,10 @@ def _deal_pairs(tokens, state, counts, n_buckets: int) -> tuple[pa.RecordBatch,
     return packed.deal(word, n_buckets, states=state.astype(np.uint32), counts=total.astype(np.uint32)), group
 
 
-def learn_tree(texts: DataFrame, min_share: float = 1e-4, max_depth: int = 3) -> Tree:
+def learn_tree(texts: DataFrame, min_count: int = 16, max_depth: int = 2) -> Tree:
     """Fit the suffix tree on every text (columns doc_id and text, without null ids)."""
     n_buckets = packed.bucket_count(texts.sparkSession)
-    candidates = _frequent_contexts(texts, min_share, max_depth)
+    candidates = _frequent_contexts(texts, min_count, max_depth)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, counts, hashes in packed.text_runs(batches, lower=True):
@@ -171,26 +171,32 @@ def learn_tree(texts: DataFrame, min_share: float = 1e-4, max_depth: int = 3) ->
     def divergence(table: pa.Table) -> pa.Table:
         word, state, counts = packed.gather(table, states=np.uint32, counts=np.uint32)
         word, state, counts = _followers(word, state.astype(np.int64), counts.astype(np.int64), candidates)
-        is_root = state == 0
         in_parent = _counts_in(word, candidates.parents[state], word, state, counts)
-        gain = counts * (np.log(counts) - np.log(in_parent))
-        size = len(candidates.parents)
-        sums = {"tokens": np.bincount(state, counts, size), "nexts": np.bincount(state, minlength=size), "gain": np.bincount(state, np.where(is_root, 0, gain), size)}
-        # Every bucket has something to say on every candidate, so the sums travel packed, some thousand in a row.
-        cuts = range(0, size, _PART)
-        packs = {name: pa.array([packed.pack(x[a : a + _PART].astype(float)) for a in cuts], pa.binary()) for name, x in sums.items()}
-        return pa.table({"part": pa.array(range(len(cuts)), pa.int32()), **packs})
+        gain = np.rint(np.where(state > 0, counts * (np.log(counts) - np.log(np.maximum(in_parent, 1))), 0) * _NAT).astype(np.int64)
+        order = np.argsort(state, kind="stable")
+        heads = packed.heads(state[order])
+        sums = {"tokens": np.add.reduceat(counts[order], heads), "gain": np.add.reduceat(gain[order], heads), "nexts": np.diff(np.r_[heads, len(order)])}
+        state = state[order][heads]
+        cuts = np.r_[packed.heads(state // _PART), len(state)]
+        lists = {name: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x.astype(np.int64))) for name, x in {"states": state, **sums}.items()}
+        return pa.table({"part": pa.array(state[cuts[:-1]] // _PART, pa.int32()), **lists})
 
     def total(table: pa.Table) -> pa.Table:
-        sums = {name: np.sum([packed.unpack(x, np.float64) for x in table[name].to_pylist()], 0) for name in ("tokens", "nexts", "gain")}
-        return pa.table({"state": table["part"][0].as_py() * _PART + np.arange(len(sums["gain"])), **sums})
-
+        state, *sums = (table[name].combine_chunks().flatten().to_numpy() for name in ("states", "tokens", "nexts", "gain"))
+        found, at = np.unique(state, return_inverse=True)
+        out = np.zeros((3, len(found)), np.int64)
+        for into, x in zip(out, sums, strict=True):
+            np.add.at(into, at, x)
+        return pa.table({"state": found, "tokens": out[0], "nexts": out[1], "gain": out[2]})
+
+    lists = "states array<long>, tokens array<long>, gain array<long>, nexts array<long>"
     dealt = texts.mapInArrow(local, "bucket int, keys binary, states binary, counts binary")
-    parts = dealt.groupBy("bucket").applyInArrow(divergence, "part int, tokens binary, nexts binary, gain binary")
-    stats = parts.groupBy("part").applyInArrow(total, "state long, tokens double, nexts double, gain double").toPandas()
+    parts = dealt.groupBy("bucket").applyInArrow(divergence, f"part int, {lists}")
+    stats = parts.groupBy("part").applyInArrow(total, "state long, tokens long, nexts long, gain long").toArrow()
     tokens, nexts, gain = (np.zeros(len(candidates.parents)) for _ in range(3))
     for name, into in (("tokens", tokens), ("nexts", nexts), ("gain", gain)):
-        into[stats["state"]] = stats[name]
+        into[stats["state"].to_numpy()] = stats[name].to_numpy()
+    gain /= _NAT
     with np.errstate(divide="ignore", invalid="ignore"):
         gain += np.where(tokens > 0, tokens * (np.log(tokens[candidates.parents]) - np.log(tokens)), 0)
     kept = gain > nexts
@@ -296,6 +302,7 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them, next to a unigram baseline.
 
     Documents whose id hashes to 2 modulo 7 are held out of training.  A null or empty text is its end alone.
+    Documents without an id are left out.
     """
     docs = read_table(spark, folder, "documents").where("doc_id is not null")
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), (F.crc32(F.col("doc_id").cast("string")) % 7 != 2).alias("train"))
