@@ -105,6 +105,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "expense_user_retirement": snapshots.expense_user_retirement,
     "payables_snapshot_apply": snapshots.payables_snapshot_apply,
     "vendor_archive": snapshots.vendor_archive,
+    "vendor_snapshot_apply": snapshots.vendor_snapshot_apply,
     "travel_snapshot_apply": snapshots.travel_snapshot_apply,
     "travel_user_diff": travel.travel_user_diff,
     "payment_payloads": payables.payment_payloads,

@@ -184,7 +184,7 @@ def match_budget(df: DataFrame, departments: DataFrame, raw_col: str = "_raw") -
 def direct_reports(employment: DataFrame, managers: DataFrame) -> DataFrame:
     """Employment rows whose supervisor id (flat ?? nested, trimmed) is one of `managers.manager_id`."""
     x = employment.withColumn("manager_id", first_nonblank("supervisor_employee_id", "supervisor.employee_id"))
-    return x.join(managers.select("manager_id").distinct(), "manager_id", "left_semi")
+    return join_unique(x.where("manager_id is not null"), managers.select("manager_id").distinct(), ["manager_id"], "left_semi")
 
 
 def frequent_managers(employment: DataFrame, min_reports: int = 50) -> DataFrame:

@@ -22,6 +22,15 @@ def spread_blank_key(key: Column, unique: Column) -> Column:
     return F.coalesce(key, F.concat(F.lit(NO_KEY_PREFIX), unique.cast("string")))
 
 
+def join_on_key(left: DataFrame, right: DataFrame, key: str, unique: str) -> DataFrame:
+    """Left join to a lookup with one row per `key`, where many rows of the left side may have none.
+
+    Rows without a key are told apart by `unique`, so they spread over all tasks instead of meeting in one.
+    """
+    spread = left.withColumn("_k", spread_blank_key(F.col(key).cast("string"), F.col(unique)))
+    return join_unique(spread, right.withColumnRenamed(key, "_k"), ["_k"]).drop("_k")
+
+
 def match_cascade(
     source: DataFrame,
     targets: DataFrame,

@@ -24,6 +24,7 @@ from syncframe.operators.hr import (
     last10_digits,
 )
 from syncframe.operators.keys import join_unique, pick_per_key
+from syncframe.operators.matching import join_on_key
 from syncframe.operators.runs import summarize_runs
 from syncframe.plans.hr import canonical_employees
 from syncframe.sources.decoders import department_records
@@ -368,6 +369,6 @@ def expense_external_id_match(spark: SparkSession, base: str, as_of: str = "2025
     shared_dir(spark)
     x = x.checkpoint()
     winners = x.where("found_id is not null").groupBy("found_id").agg(F.max("employment_row").alias("_winner"))
-    x = x.join(winners, "found_id", "left")
+    x = join_on_key(x, winners, "found_id", "employment_row")
     action = F.when(F.col("found_id").isNull(), "create").when(F.col("employment_row") == F.col("_winner"), "update").otherwise("skip")
     return x.select(*EMP_KEY, action.alias("action"), F.col("found_id").alias("target_id"), "old_email", "new_email")

@@ -15,7 +15,7 @@ from syncframe.functions.money import MONEY
 from syncframe.operators import payables as ops
 from syncframe.operators.hr import last10_digits
 from syncframe.operators.keys import join_unique, pick_per_key
-from syncframe.operators.matching import match_cascade, spread_blank_key
+from syncframe.operators.matching import join_on_key, match_cascade, spread_blank_key
 from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
 from syncframe.operators.runs import summarize_runs
 from syncframe.sources import decoders, ledger
@@ -149,7 +149,7 @@ def plan_vendors(feed: DataFrame, targets: DataFrame) -> DataFrame:
     """One plan row per vendor feed row: create, update, skip (unchanged or duplicate) or error."""
     v = ops.normalized_vendors(feed).withColumn("source_key", F.coalesce("external_id", F.lower("name")))
     winners = v.where(F.col("source_key").isNotNull()).groupBy("source_key").agg(F.max("row_no").alias("_winner"))
-    v = v.join(winners, "source_key", "left")
+    v = join_on_key(v, winners, "source_key", "row_no")
     t = targets.select(
         "page_no",
         "position",
@@ -169,7 +169,7 @@ def plan_vendors(feed: DataFrame, targets: DataFrame) -> DataFrame:
     )
     latest = pick_per_key(t.select("target_id", "page_no", "position", "t_name", "t_email", "t_status", "t_method").withColumn(
         "_o", F.struct("page_no", "position")), ["target_id"], keep="last", order="_o").drop("_o", "page_no", "position")
-    m = m.join(latest, "target_id", "left")
+    m = join_on_key(m, latest, "target_id", "row_no")  # what is to be created has no target yet
     same = (
         F.col("name").eqNullSafe(F.col("t_name"))
         & F.col("email").eqNullSafe(F.col("t_email"))
@@ -212,17 +212,21 @@ def created_id(prefix: str, key: F.Column) -> F.Column:
     return F.concat(F.lit(prefix), F.substring(F.sha2(key, 256), 1, 20))
 
 
-def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Plan every vendor record against the expense-system vendors and deliver payloads and snapshot."""
-    return deliver_vendors(spark, base, out_dir)[0]
+def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None) -> DataFrame:
+    """Plan every vendor record against the expense-system vendors and deliver payloads and snapshot.
+
+    `vendors` is the last vendor snapshot that a job wrote, if the vendors changed since the pages landed.
+    """
+    return deliver_vendors(spark, base, out_dir, vendors)[0]
 
 
-def deliver_vendors(spark: SparkSession, base: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def deliver_vendors(
+    spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The vendor plan and the vendors as they are after it, with its payloads, snapshot and outcomes written."""
-    pages = _t(spark, base, "landed_pages")
     run = new_run_dir(spark, "vendor_sync", out_dir)
     # Target vendors feed both match keys, the latest-record lookup and the next snapshot: parse once.
-    targets = materialize(decoders.vendor_records(pages), f"{run}/targets")
+    targets = materialize(decoders.vendor_records(_t(spark, base, "landed_pages")) if vendors is None else vendors, f"{run}/targets")
     run_id = run.rsplit("=", 1)[-1]
     plan = materialize(plan_vendors(_t(spark, base, "vendor_feed"), targets), f"{run}/plan")
     changes = plan.where(F.col("action").isin("create", "update"))
@@ -241,8 +245,8 @@ def deliver_vendors(spark: SparkSession, base: str, out_dir: str | None = None)
 def next_vendor_snapshot(targets: DataFrame, changes: DataFrame) -> DataFrame:
     """The vendors after the planned changes, with the columns of `targets`.
 
-    A blank source field keeps what the vendor has.  Created vendors have no place in the landed pages.  If
-    several records change one vendor, the last one counts.
+    A blank source field keeps what the vendor has, and an archived vendor stays archived.  Created vendors have
+    no place in the landed pages.  If several records change one vendor, the last one counts.
     """
     new = changes.select(
         "row_no",
@@ -250,7 +254,9 @@ def next_vendor_snapshot(targets: DataFrame, changes: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"d_{c}") for c in ("name", "email", "external_id", "status", "payment_method", "payment_term_days", "phone")],
         F.when(complete_address().isNotNull(), F.struct("line1", F.lit(None).cast("string").alias("line2"), "city", "state", "zip", "country")).alias("d_address"),
     )
-    return apply_changes(last_in_pages(targets, "vendor_id"), new, "vendor_id").select(*targets.columns)
+    current = last_in_pages(targets, "vendor_id").withColumn("_archived", trimmed_lower("status") == "archived")
+    after = apply_changes(current, new, "vendor_id")
+    return after.withColumn("status", F.when(F.col("_archived"), "archived").otherwise(F.col("status"))).select(*targets.columns)
 
 
 def apply_changes(current: DataFrame, new: DataFrame, id_col: str) -> DataFrame:
@@ -293,7 +299,7 @@ def plan_invoices(feed: DataFrame, bills: DataFrame, vendor_map: DataFrame) -> D
     x = x.withColumn("invalid", F.coalesce(invalid, F.lit(True)))
     x = x.withColumn("dup_key", F.when(~F.col("invalid"), F.concat_ws("\u0000", F.lower("number"), "vendor_target_id")))
     winners = x.where(F.col("dup_key").isNotNull()).groupBy("dup_key").agg(F.max("row_no").alias("_winner"))
-    x = x.join(winners, "dup_key", "left")
+    x = join_on_key(x, winners, "dup_key", "row_no")
     b = bills.select(
         "page_no", "position", "bill_id",
         F.concat_ws("\u0000", trimmed("external_id"), "vendor_id").alias("t_ext_key"),
@@ -313,7 +319,7 @@ def plan_invoices(feed: DataFrame, bills: DataFrame, vendor_map: DataFrame) -> D
         F.col("bill_id").alias("target_id"), F.col("number").alias("t_number"), F.col("vendor_id").alias("t_vendor"),
         F.col("total").alias("t_total"), F.col("due_date").alias("t_due"), F.col("status").alias("t_status"),
     )
-    m = m.join(latest, "target_id", "left")
+    m = join_on_key(m, latest, "target_id", "row_no")  # what is to be created has no target yet
     duplicate = ok & (F.col("row_no") != F.col("_winner"))
     same = (
         F.col("number").eqNullSafe(trimmed("t_number")) & F.col("vendor_target_id").eqNullSafe(F.col("t_vendor"))
