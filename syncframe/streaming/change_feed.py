@@ -1,29 +1,21 @@
 """Incremental expense user sync from the HR employment change feed.
 
-The employment feed is read as a stream.  The only state kept between micro-batches is, per
-(employee number, company), the change order of the row applied last: whether it was dated, its
-change time and its row_no.  A row applies when it is newer in that order than the stored one:
-dated rows beat undated ones, later change times beat earlier ones, and ties take the higher
-row_no.  So a change older than the one already applied for its key is ignored, while undated
-and late rows are still compared.
-
-Each micro-batch writes the rows it applied once, as the version `changes/batch=<id>`.  A replayed
-batch sees the same input and state (the state store commits with the batch) and finds its version
-already committed, so a restart from the checkpoint gives the same result as one uninterrupted run.  The
-current HR view is the latest applied row per key over all versions, and the plan is taken
-from it against the expense user snapshot.  The users after that plan are the next snapshot, a version named
-by the last batch it contains.
+The employment feed is read as a stream.  Rows of one (employee number, company) have a change order: dated rows
+beat undated ones, later change times beat earlier ones, and ties take the higher row_no.  So a change older than the
+one already applied for its key is ignored, while undated and late rows are still compared.
+
+Each micro-batch writes its latest row per key once, as the version `changes/batch=<id>`.  A replayed batch sees the
+same input and finds its version already committed, so a restart from the checkpoint gives the same result as one
+uninterrupted run.  The stream itself keeps no state: what was applied last is the table `current/batch=<id>`, one row
+per key with its change order, into which each run merges the changes that came since.  A run thus reads the last such
+table and its own batches, however many came before.  The plan is taken from it against the expense user snapshot.
+The users after that plan are the next snapshot, a version named by the last batch it contains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from syncframe.functions import change_time
 from syncframe.operators.hr import EMP_KEY
@@ -32,9 +24,6 @@ from syncframe.sources.tables import feed_path, feed_schema, materialize, new_ru
 from syncframe.streaming.versions import committed_versions, write_batch_version
 
 ORDER_COLS = ["dated", "changed_us", "row_no"]
-STATE_SCHEMA = "dated boolean, changed_us long, row_no long"
-# Stand-in change time of undated rows when orders are compared (they lose to any dated row anyway).
-_NO_TIME = -(2**63)
 
 
 def with_change_order(rows: DataFrame) -> DataFrame:
@@ -52,41 +41,16 @@ def latest_change_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*EMP_KEY).agg(F.max_by(F.struct(*rest), order).alias("_r")).select(*EMP_KEY, "_r.*")
 
 
-def _order_key(dated, changed_us, row_no) -> tuple:
-    return (bool(dated), _NO_TIME if pd.isna(changed_us) else int(changed_us), int(row_no))
-
-
-def newer_than_applied(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one key: the newest row of this micro-batch when it beats the stored change order.
-
-    The key's rows arrive as Arrow-sized chunks and only the running best row is kept, so a key
-    with many resends never needs more than one chunk in memory.
-    """
-    best, best_key = None, None
-    for pdf in chunks:
-        n = len(pdf)
-        if n == 0:
-            continue
-        if n == 1:
-            i = 0
-        else:
-            times = pdf["changed_us"].fillna(_NO_TIME).to_numpy(dtype="int64")
-            i = int(np.lexsort((pdf["row_no"].to_numpy(), times, pdf["dated"].to_numpy()))[-1])
-        k = _order_key(pdf["dated"].iat[i], pdf["changed_us"].iat[i], pdf["row_no"].iat[i])
-        if best_key is None or k > best_key:
-            best, best_key = pdf.iloc[[i]], k
-    if best is None or (state.exists and _order_key(*state.get) >= best_key):
-        return
-    state.update((best_key[0], None if best_key[1] == _NO_TIME else best_key[1], best_key[2]))
-    yield best
-
-
-def applied_rows(spark: SparkSession, changes_root: str, schema) -> DataFrame:
-    """The latest applied row per key over every committed change version."""
-    versions = committed_versions(spark, changes_root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return latest_change_per_key(spark.read.schema(schema).parquet(*versions.values()))
+def applied_rows(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The latest applied row per key: the last merged table with all changes since, merged again."""
+    merged = committed_versions(spark, f"{root}/current")
+    last = max(merged, default=-1)
+    changes = committed_versions(spark, f"{root}/changes", after=last)
+    if changes:
+        paths = [*changes.values(), *([merged[last]] if merged else [])]
+        write_batch_version(latest_change_per_key(spark.read.schema(schema).parquet(*paths)), f"{root}/current", max(changes))
+        merged = committed_versions(spark, f"{root}/current", after=last)
+    return spark.read.schema(schema).parquet(merged[max(merged)]) if merged else spark.createDataFrame([], schema)
 
 
 def change_stream_sync(
@@ -98,7 +62,7 @@ def change_stream_sync(
     """Run the change feed to its end (available-now trigger) and return the resulting plan.
 
     `base` holds the feed files (`employment*.parquet`) with person and expense_target.  `state_dir`
-    holds the stream checkpoint, the change versions and the user snapshots (`snapshots/batch=<id>`); pass the
+    holds the stream checkpoint, the change versions, the merged changes and the user snapshots (`snapshots/batch=<id>`); pass the
     same folder to resume a stopped run or to pick up files that arrived since.
     """
     root = state_dir or new_run_dir(spark, "change_stream_sync")
@@ -110,28 +74,22 @@ def change_stream_sync(
         .select(*EMPLOYMENT_COLS)
     )
     ordered = with_change_order(feed)
-    out_schema = ordered.schema
-    applied = ordered.groupBy(*EMP_KEY).applyInPandasWithState(
-        newer_than_applied, out_schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    changes_root = f"{root}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        write_batch_version(batch, changes_root, batch_id)
+        write_batch_version(latest_change_per_key(batch), f"{root}/changes", batch_id)
 
     query = (
-        applied.writeStream.foreachBatch(write_changes)
-        .outputMode("update")
+        ordered.writeStream.foreachBatch(write_changes)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = applied_rows(spark, changes_root, out_schema).select(*EMPLOYMENT_COLS)
+    current = applied_rows(spark, root, ordered.schema).select(*EMPLOYMENT_COLS)
     target = read_table(spark, base, "expense_target")
     plan = plan_users(desired_users(current, read_table(spark, base, "person")), target)
     plan = materialize(plan.select(*EMP_KEY, "action", "target_id", *USER_FIELDS), f"{new_run_dir(spark, 'plans', root)}/plan")
-    batches = committed_versions(spark, changes_root)
+    batches = committed_versions(spark, f"{root}/current")
     if batches:
         write_batch_version(apply_user_plan(target, plan).drop("target_id"), f"{root}/snapshots", max(batches))
     return plan.select(*EMP_KEY, "email", "action", "target_id")

@@ -29,15 +29,15 @@ def _committed_attempt(spark: SparkSession, fs, batch_dir) -> str | None:
     return None
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> path of its committed attempt, for every committed batch under root."""
+def committed_versions(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Batch id -> path of its committed attempt, for every committed batch under root later than `after`."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return {}
     out = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("batch="):
+        if name.startswith("batch=") and int(name.split("=", 1)[1]) > after:
             attempt = _committed_attempt(spark, fs, status.getPath())
             if attempt is not None:
                 out[int(name.split("=", 1)[1])] = attempt

@@ -81,6 +81,18 @@ def test_change_stream_in_pieces_equals_batch(spark, feed):
     assert resumed == _rows(_batch_plan(spark, str(src)))
 
 
+def test_a_run_reads_merged_changes_and_not_past_batches(spark, feed):
+    src, landing, files, tmp = feed
+    (landing / "employment.parquet").unlink()
+    state = tmp / "state"
+    shutil.copy(files[0], landing / files[0].name)
+    change_stream_sync(spark, str(landing), str(state))
+    shutil.rmtree(state / "changes" / "batch=0")  # the next run does without it
+    for f in files[1:3]:
+        shutil.copy(f, landing / f.name)
+    assert _rows(change_stream_sync(spark, str(landing), str(state))) == _rows(_batch_plan(spark, str(src)))
+
+
 def test_run_summary_stream_equals_batch(spark, feed):
     src, landing, files, tmp = feed
     state = tmp / "summary"
