@@ -14,6 +14,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "expense_snapshot_apply": expense.expense_snapshot_apply,
     "user_field_diff": expense.user_field_diff,
     "people_csv_export": expense.people_csv_export,
+    "people_import_file": expense.people_import_file,
     "snapshot_key_health": expense.snapshot_key_health,
     "outbox_payloads": expense.outbox_payloads,
     "employee_assembly": hr.employee_assembly,

@@ -278,15 +278,15 @@ def user_field_diff(spark: SparkSession, base: str, as_of: str = "2025-12-31") -
     return rows.where(~F.col("old").eqNullSafe(F.col("new"))).select(*EMP_KEY, "field", "old", "new")
 
 
-def people_csv_export(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
-    """All active, eligible employees as a people-import CSV with their manager's email."""
+def people_rows(spark: SparkSession, base: str, as_of: str = "2025-12-31") -> DataFrame:
+    """All active, eligible employees with name, email, role and their manager's email."""
     employment = read_table(spark, base, "employment")
     person = read_table(spark, base, "person")
     supervisor = read_table(spark, base, "supervisor")
     extra = ["supervisor_email_address", "supervisor_employee_id", "supervisor_employee_number", "supervisor"]
     d = desired_users(employment, person, as_of, extra_employment_cols=extra)
     mgr = resolve_supervisor_email(d.select(*EMP_KEY, "emp"), employment, supervisor, person)
-    out = d.join(mgr, EMP_KEY, "left").select(
+    return d.join(mgr, EMP_KEY, "left").select(
         *EMP_KEY,
         "first_name",
         "last_name",
@@ -294,11 +294,50 @@ def people_csv_export(spark: SparkSession, base: str, as_of: str = "2025-12-31",
         F.lit("Member").alias("role"),
         F.col("supervisor_email").alias("manager"),
     )
-    path = f"{new_run_dir(spark, 'people_csv_export', out_dir)}/people.csv"
-    write_csv(out, path)
+
+
+def people_csv_export(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """All active, eligible employees as a people-import CSV with their manager's email."""
+    out = people_rows(spark, base, as_of)
+    write_csv(out, f"{new_run_dir(spark, 'people_csv_export', out_dir)}/people.csv")
     return out
 
 
+# Columns of the people import and the headers that the expense system expects.
+PEOPLE_HEADERS = {
+    "first_name": "first name", "last_name": "last name", "email_address": "email address", "role": "role", "manager": "manager",
+    "cost_center": "cost center", "budget_count": "budget count", "company": "company", "employee_type": "employee type", "sal": "sal",
+}
+
+
+def people_import_file(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """The complete people import: the rows of the people export with cost center, budget, company, employee type and
+    pay class, written as CSV under the import's own headers."""
+    employment = read_table(spark, base, "employment").select(
+        "row_no", *EMP_KEY, "employee_id", "cost_center", "cost_center_code", "employee_type_code", "pay_frequency"
+    )
+    assignment = read_table(spark, base, "assignment").select(
+        "row_no", *EMP_KEY, "employee_id", "primary_project_code", "primary_project_description", "employee_type_code"
+    )
+    salaried = trimmed_lower("emp.pay_frequency").isin("salary", "salaried", "s")
+    described = F.concat(F.lit(" \u2013 "), trimmed("asg.primary_project_description"))
+    jobs = assemble_employees(employment, assignment=assignment).select(
+        *EMP_KEY,
+        first_nonblank("emp.cost_center", "emp.cost_center_code", "asg.primary_project_code").alias("code"),
+        described.alias("described"),
+        F.col("company_id").alias("company"),
+        first_nonblank("emp.employee_type_code", "asg.employee_type_code").alias("employee_type"),
+        F.when(salaried, "Salaried").otherwise("Hourly").alias("sal"),
+    )
+    jobs = match_budget(jobs, department_records(read_table(spark, base, "landed_pages")), raw_col="code").withColumnRenamed("budget", "budget_count")
+    jobs = jobs.withColumn("cost_center", F.concat("code", F.coalesce("described", F.lit(""))))
+    run = new_run_dir(spark, "people_import_file", out_dir)
+    rows = people_rows(spark, base, as_of).join(jobs, EMP_KEY, "left")
+    rows = materialize(rows.select(*EMP_KEY, *[blank_null(c).alias(c) for c in PEOPLE_HEADERS]), f"{run}/people")
+    write_csv(rows.select(*[F.col(c).alias(header) for c, header in PEOPLE_HEADERS.items()]), f"{run}/people.csv")
+    return rows
+
+
 def snapshot_key_health(spark: SparkSession, base: str, as_of: str = "2025-12-31") -> DataFrame:
     """Usable-key counts of the user snapshot and flags for suspicious plans."""
     target = read_table(spark, base, "expense_target")
