@@ -19,6 +19,7 @@ from syncframe.operators.matching import join_on_key, match_cascade, spread_blan
 from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
 from syncframe.operators.runs import summarize_runs
 from syncframe.sources import decoders, ledger
+from syncframe.sources.landing import store_records
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
@@ -221,12 +222,16 @@ def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None, vend
 
 
 def deliver_vendors(
-    spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None
+    spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None, pages: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The vendor plan and the vendors as they are after it, with its payloads, snapshot and outcomes written."""
+    """The vendor plan and the vendors as they are after it, with its payloads, snapshot and outcomes written.
+
+    `pages` are the landed pages or a store of their records; by default the folder's pages.
+    """
+    pages = _t(spark, base, "landed_pages") if pages is None else pages
     run = new_run_dir(spark, "vendor_sync", out_dir)
     # Target vendors feed both match keys, the latest-record lookup and the next snapshot: parse once.
-    targets = materialize(decoders.vendor_records(_t(spark, base, "landed_pages")) if vendors is None else vendors, f"{run}/targets")
+    targets = materialize(decoders.vendor_records(pages) if vendors is None else vendors, f"{run}/targets")
     run_id = run.rsplit("=", 1)[-1]
     plan = materialize(plan_vendors(_t(spark, base, "vendor_feed"), targets), f"{run}/plan")
     changes = plan.where(F.col("action").isin("create", "update"))
@@ -359,13 +364,14 @@ def invoice_sync(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def deliver_invoices(
-    spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None
+    spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None, pages: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The invoice plan and the bills as they are after it, with its payloads, snapshot and outcomes written.
 
-    `vendors` are the expense system's current vendors, if they changed since the pages landed.
+    `vendors` are the expense system's current vendors, if they changed since the pages landed.  `pages` are the landed
+    pages or a store of their records; by default the folder's pages.
     """
-    pages = _t(spark, base, "landed_pages")
+    pages = _t(spark, base, "landed_pages") if pages is None else pages
     run = new_run_dir(spark, "invoice_sync", out_dir)
     run_id = run.rsplit("=", 1)[-1]
     # Target bills feed both match keys, the latest-record lookup and the next snapshot: parse once.
@@ -486,14 +492,15 @@ def payment_payloads(
 
 
 def payment_plan(
-    spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None, bills: DataFrame | None = None, recorded: DataFrame | None = None
+    spark: SparkSession, base: str, as_of: str = "2025-12-31", sent: DataFrame | None = None, bills: DataFrame | None = None,
+    recorded: DataFrame | None = None, pages: DataFrame | None = None,
 ) -> DataFrame:
     """The payment plan over the landed bills and payments, over those `recorded` in the ledger, and over payments
     `sent` in any other way since the pages landed.
 
     `bills` are the expense system's current bills, if they changed since then.
     """
-    pages = _t(spark, base, "landed_pages")
+    pages = _t(spark, base, "landed_pages") if pages is None else pages
     if bills is None:
         bills = last_in_pages(decoders.bill_records(pages), "bill_id").withColumn("status", decoders.bill_status("status_text"))
     else:
@@ -506,7 +513,7 @@ def payment_plan(
 
 def payment_scheduling(
     spark: SparkSession, base: str, as_of: str = "2025-12-31", funding_account: str = "fa001", out_dir: str | None = None,
-    sent: DataFrame | None = None, bills: DataFrame | None = None,
+    sent: DataFrame | None = None, bills: DataFrame | None = None, pages: DataFrame | None = None,
 ) -> DataFrame:
     """One pending payment per payable bill not already being paid; delivers the payment requests, the new
     payments, the next bill snapshot (paid bills scheduled) and the batch count and exact total.
@@ -519,7 +526,7 @@ def payment_scheduling(
     run = new_run_dir(spark, "payment_scheduling", out_dir)
     run_id = run.rsplit("=", 1)[-1]
     book = ledger.ledger_path(spark, base, out_dir)
-    plan = materialize(payment_plan(spark, base, as_of, sent, bills, ledger.read_payments(spark, book)), f"{run}/plan")
+    plan = materialize(payment_plan(spark, base, as_of, sent, bills, ledger.read_payments(spark, book), pages), f"{run}/plan")
     creates = plan.where(F.col("action") == "create")
     new_payments = creates.select(
         "payment_id", "bill_id", "vendor_id", "amount", "process_date",
@@ -531,7 +538,7 @@ def payment_scheduling(
     write_payment_requests(payment_requests(unsent, funding_account), run)
     ledger.add_entries(unsent.where(F.col("action") == "create").withColumn("result", F.lit("sent")), book, run_id)
     if bills is None:
-        bills = decoders.latest_bills(_t(spark, base, "landed_pages"), as_of)
+        bills = decoders.latest_bills(_t(spark, base, "landed_pages") if pages is None else pages, as_of)
     paid = plan.where((F.col("action") == "create") | F.col("paid_before")).select("bill_id", F.lit("scheduled").alias("_new"))
     snap = bills.join(paid, "bill_id", "left").withColumn("status", F.coalesce("_new", "status")).drop("_new")
     write_version(snap, f"{run}/snapshots/bills", run_id)
@@ -593,22 +600,23 @@ def payables_batch(spark: SparkSession, base: str, out_dir: str | None = None) -
     """Vendors, then invoices, then payments as one batch; a failing stage does not stop later ones.
 
     Invoices see the vendors that the first stage left, and payments the bills that the second left.  After a
-    failed stage the next one reads the landed pages instead.
+    failed stage the next one reads the landed pages instead.  The pages are parsed once, for all stages.
 
     Returns one row per stage outcome: stage, key, action, reason (a failed stage gives one error row).
     """
     current: dict[str, DataFrame] = {}
+    pages = store_records(_t(spark, base, "landed_pages"), f"{new_run_dir(spark, 'payables_batch', out_dir)}/records")
 
     def vendors() -> DataFrame:
-        plan, current["vendors"] = deliver_vendors(spark, base, out_dir)
+        plan, current["vendors"] = deliver_vendors(spark, base, out_dir, pages=pages)
         return plan.withColumn("key", F.col("row_no").cast("string"))
 
     def invoices() -> DataFrame:
-        plan, current["bills"] = deliver_invoices(spark, base, out_dir, current.get("vendors"))
+        plan, current["bills"] = deliver_invoices(spark, base, out_dir, current.get("vendors"), pages)
         return plan.withColumn("key", F.col("row_no").cast("string"))
 
     def payments() -> DataFrame:
-        return payment_scheduling(spark, base, out_dir=out_dir, bills=current.get("bills")).withColumn("key", F.col("bill_id"))
+        return payment_scheduling(spark, base, out_dir=out_dir, bills=current.get("bills"), pages=pages).withColumn("key", F.col("bill_id"))
 
     parts = []
     for name, run in [("vendors", vendors), ("invoices", invoices), ("payments", payments)]:

@@ -30,14 +30,15 @@ def with_usable(pages: DataFrame) -> DataFrame:
 
 
 def latest_fetches(pages: DataFrame, endpoints: list[str] | None = None) -> DataFrame:
-    """The latest usable fetch per (endpoint, page_no): latest fetched_at, then highest row_no."""
+    """The latest usable fetch per (endpoint, page_no): latest fetched_at, then highest row_no.
+
+    The parsed body travels with the choice, so no body is parsed twice.  Pages without an endpoint are left out.
+    """
+    pages = pages.where("endpoint is not null")
     if endpoints is not None:
         pages = pages.where(F.col("endpoint").isin(endpoints))
     usable = with_usable(pages.select("row_no", "endpoint", "page_no", "fetched_at", "status_code", "body")).where("usable")
-    chosen = usable.groupBy("endpoint", "page_no").agg(
-        F.max_by("row_no", F.struct("fetched_at", "row_no")).alias("row_no")
-    )
-    return usable.join(chosen, ["endpoint", "page_no", "row_no"], "left_semi")
+    return usable.groupBy("endpoint", "page_no").agg(F.max_by("doc", F.struct("fetched_at", "row_no")).alias("doc"))
 
 
 def page_records(doc: str | Column) -> Column:
@@ -50,9 +51,11 @@ def page_records(doc: str | Column) -> Column:
 def landed_records(pages: DataFrame, endpoints: list[str] | None = None) -> DataFrame:
     """One row per record of the latest usable fetch of every page.
 
-    Columns: endpoint, page_no, position (0-based in its page), record_id (id ?? uuid as text),
+    `pages` are landed pages, or a store of their records (see `store_records`), which is only filtered.  Columns: endpoint, page_no, position (0-based in its page), record_id (id ?? uuid as text),
     complete (the endpoint's highest kept page has no nextPage), rec (VARIANT).
     """
+    if "rec" in pages.columns:
+        return pages if endpoints is None else pages.where(F.col("endpoint").isin(endpoints))
     fetches = latest_fetches(pages, endpoints)
     last_page = fetches.groupBy("endpoint").agg(
         F.max_by(vget("doc", "$.nextPage").isNull(), "page_no").alias("complete")
@@ -64,6 +67,16 @@ def landed_records(pages: DataFrame, endpoints: list[str] | None = None) -> Data
     )
 
 
+def store_records(pages: DataFrame, path: str) -> DataFrame:
+    """Parse all landed pages once and keep their records, a folder for each endpoint.
+
+    Every decoder reads the store like the pages themselves, but only its own endpoint and without parsing bodies.
+    """
+    records = landed_records(pages)
+    records.write.mode("errorifexists").partitionBy("endpoint").parquet(path)
+    return pages.sparkSession.read.schema(records.schema).parquet(path)
+
+
 def unusable_fetches(pages: DataFrame) -> DataFrame:
     """Fetches set aside: non-200 status or a body that is not JSON, with their status."""
     return with_usable(pages).where(~F.col("usable")).select("row_no", "endpoint", "page_no", "fetched_at", "status_code")
