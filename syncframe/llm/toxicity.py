@@ -24,6 +24,8 @@ from syncframe.sources.tables import materialize, new_run_dir, read_table
 FREQUENT = 1024
 #: Texts compared with all examples at a time.
 TEXTS = 512
+#: Entries of the index that are weighed at a time.
+POSTINGS = 1 << 19
 
 
 class ExampleIndex:
@@ -38,10 +40,17 @@ class ExampleIndex:
         self.terms, self.idf, self.starts, self.example, self.neighbours = terms, idf, starts, example, neighbours
         self.ids, self.toxic = ids, toxic
         self.prior = (toxic.sum() + 1) / (len(toxic) + 2)
-        weight = (1 + np.log(times)) * np.repeat(idf, np.diff(starts))
-        norm = np.sqrt(np.bincount(example, weight**2, len(ids)))
-        weight /= np.maximum(norm, 1e-300)[example]
-        self.weight = weight.astype(np.float32)
+        # Weights are worked out for some terms at a time, as every task holds an index.
+        cuts = np.unique(np.r_[np.searchsorted(starts, np.arange(0, len(example), POSTINGS)), len(terms)])
+        blocks = [(a, b, slice(starts[a], starts[b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        weighed = lambda a, b, own: (1 + np.log(times[own])) * np.repeat(idf[a:b], np.diff(starts[a : b + 1]))
+        norm = np.zeros(len(ids))
+        for a, b, own in blocks:
+            norm += np.bincount(example[own], weighed(a, b, own) ** 2, len(ids))
+        norm = np.sqrt(norm)
+        self.weight = np.zeros(len(example), np.float32)
+        for a, b, own in blocks:
+            self.weight[own] = weighed(a, b, own) / np.maximum(norm, 1e-300)[example[own]]
         plain = norm == 0
         self.without = (toxic[plain].sum() + self.prior) / (plain.sum() + 1)
         self.frequent = np.argsort(-np.diff(starts), kind="stable")[:FREQUENT]
@@ -133,7 +142,7 @@ class PackedExamples:
 
     def index(self) -> ExampleIndex:
         if self._index is None:
-            join = lambda name, kind: np.concatenate([np.zeros(0, kind), *[packed.unpack(x[name], kind) for x in self.shards]])
+            join = lambda name, kind: np.concatenate([np.zeros(0, kind), *[packed.unpack(x.pop(name), kind) for x in self.shards]])
             terms = np.concatenate([np.zeros(0, np.uint64), *[packed.unpack_sorted(x["terms"]) for x in self.shards]])
             starts = np.r_[0, np.cumsum(join("sizes", np.uint32), dtype=np.int64)]
             self._index = ExampleIndex(terms, join("idf", np.float32).astype(float), starts, join("example", np.int32), join("times", np.uint32), self.ids, self.toxic, self.neighbours)
