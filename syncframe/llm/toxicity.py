@@ -23,7 +23,9 @@ from syncframe.sources.tables import materialize, new_run_dir, read_table
 #: Terms found in most examples, whose weights are kept as a full matrix.
 FREQUENT = 1024
 #: Texts compared with all examples at a time.
-TEXTS = 512
+TEXTS = 128
+#: Words whose terms are counted at a time.
+WORDS = 300_000
 #: Entries of the index that are weighed at a time.
 POSTINGS = 1 << 19
 
@@ -112,7 +114,7 @@ class ExampleIndex:
 
 def _term_counts(batches, column: str):
     """(ids, text, term, times) of all terms, as hashes, in runs of texts."""
-    for (ids,), counts, hashes in packed.text_runs(batches, lower=True, columns=(column,), inside_word=words.LETTERS):
+    for (ids,), counts, hashes in packed.text_runs(batches, lower=True, columns=(column,), inside_word=words.LETTERS, size=WORDS):
         text = np.repeat(np.arange(len(ids)), counts)
         order = np.lexsort((hashes, text))
         text, hashes = text[order], hashes[order]
