@@ -1,8 +1,7 @@
 """Metric analytics over recorded metric points: counters, statistics, histograms, percentiles, gauges.
 
 A series is the metric name, followed when it has tags by `{k=v,...}` with tags sorted by key.
-Order statistics use range-partitioned blocks (see `running_totals`), so a series holding a large
-share of all points is never sorted inside one task.
+Order statistics narrow down the range that holds a value (see `values_at`), so no series is ever sorted whole.
 """
 
 from __future__ import annotations
@@ -10,10 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.operators.keys import join_unique, running_totals
+from syncframe.sources.tables import materialize, new_run_dir
 
 # Default histogram bucket bounds, as written in bucket labels.
 DEFAULT_BOUNDS = [0.01, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 10]
@@ -39,19 +39,33 @@ def counters(points: DataFrame) -> DataFrame:
 
 def observed(points: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return points.where(F.col("kind").isin(list(kinds)) & ~F.isnan("value") & F.col("value").isNotNull()).select(
-        series_name().alias("series"), "value", "row_no"
+        series_name().alias("series"), "value"
     )
 
 
-def ranked_values(values: DataFrame) -> DataFrame:
-    """Adds 1-based `position` of each value inside its series (ascending value, then row_no)."""
-    return running_totals(values, ["series"], ["value", "row_no"])
-
-
-def values_at(values: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The value at each wanted (series, position, label), computed without sorting a series in one task."""
-    ranked = ranked_values(values).select("series", "position", "value")
-    return wanted.join(ranked, ["series", "position"], "left")
+def values_at(values: DataFrame, wanted: DataFrame, near: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+    """The value at each wanted (series, position) of a series in ascending order, exactly.
+
+    Approximate quantiles closely around the fractions `near` cut each series into ranges.  Counting the ranges tells
+    which of them hold the wanted positions, and only their values are put in order, equal ones as one.  Where `near`
+    names the wanted fractions, that is about one value in `accuracy`; otherwise it is more, with the same result.
+    """
+    around = sorted({min(max(f + d / accuracy, 0.0), 1.0) for f in near for d in (-2, 2)})
+    cuts = values.groupBy("series").agg(F.percentile_approx("value", around, accuracy).alias("cuts"))
+    # A value's range is the number of cuts below it.
+    below = sum(((F.col("value") > F.col("cuts")[i]).cast("int") for i in range(len(around))), F.lit(0))
+    ranged = join_unique(values, cuts, ["series"]).select("series", "value", below.alias("range"))
+    before = F.sum("n").over(Window.partitionBy("series").orderBy("range")) - F.col("n")
+    sizes = ranged.groupBy("series", "range").agg(F.count(F.lit(1)).alias("n")).withColumn("before", before)
+    inside = (F.col("position") > F.col("before")) & (F.col("position") <= F.col("before") + F.col("n"))
+    places = wanted.join(sizes, "series").where(inside)
+    places = materialize(places.drop("n"), f"{new_run_dir(values.sparkSession, 'order_statistics')}/places")
+    counted = ranged.join(places.select("series", "range").distinct(), ["series", "range"], "left_semi")
+    counted = counted.groupBy("series", "range", "value").agg(F.count(F.lit(1)).alias("n"))
+    ordered = running_totals(counted, ["series", "range"], ["value"], {"upto": "n"}).drop("position")
+    place = F.col("position") - F.col("before")
+    found = ordered.join(places, ["series", "range"]).where((place <= F.col("upto")) & (place > F.col("upto") - F.col("n")))
+    return found.select(*wanted.columns, "value")
 
 
 def stats(points: DataFrame) -> DataFrame:
@@ -70,7 +84,7 @@ def stats(points: DataFrame) -> DataFrame:
     lo = F.floor((F.col("count") + 1) / 2).cast("long")
     hi = F.floor(F.col("count") / 2 + 1).cast("long")
     wanted = basic.select("series", F.array(lo, hi).alias("p")).select("series", F.explode(F.array_distinct("p")).alias("position"))
-    mids = values_at(v, wanted).groupBy("series").agg(F.avg("value").alias("median"))
+    mids = values_at(v, wanted, [0.5]).groupBy("series").agg(F.avg("value").alias("median"))
     x = basic.join(mids, "series", "left")
     return x.select(
         "series",
@@ -99,7 +113,7 @@ def percentiles(points: DataFrame, ps: Sequence[int] = PERCENTILES) -> DataFrame
             )
         ).alias("w"),
     ).select("series", "w.label", "w.position")
-    got = values_at(v, wanted)
+    got = values_at(v, wanted, [p / 100 for p in ps])
     return got.groupBy("series").pivot("label", [f"p{p}" for p in ps]).agg(F.first("value"))
 
 

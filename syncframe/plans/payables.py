@@ -18,13 +18,17 @@ from syncframe.operators.keys import join_unique, pick_per_key
 from syncframe.operators.matching import join_on_key, match_cascade, spread_blank_key
 from syncframe.operators.quality import email_ok, errors_in_order, split_valid, validation_counts
 from syncframe.operators.runs import summarize_runs
+from syncframe.operators.stages import finished_stages, note_finished
 from syncframe.sources import decoders, ledger
-from syncframe.sources.landing import store_records
+from syncframe.sources.landing import store_records, stored_records
 from syncframe.sources.sinks import outcome_rows, write_csv, write_outbox, write_version
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 log = logging.getLogger(__name__)
 
+# What a stage of the payables batch reports for each record.
+OUTCOME = "stage string, key string, action string, reason string"
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
@@ -223,8 +227,8 @@ def vendor_sync(spark: SparkSession, base: str, out_dir: str | None = None, vend
 
 def deliver_vendors(
     spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None, pages: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The vendor plan and the vendors as they are after it, with its payloads, snapshot and outcomes written.
+) -> tuple[DataFrame, str]:
+    """The vendor plan and the path of the vendors as they are after it, with its payloads and outcomes written.
 
     `pages` are the landed pages or a store of their records; by default the folder's pages.
     """
@@ -242,7 +246,7 @@ def deliver_vendors(
         ),
         f"{run}/outbox",
     )
-    snapshot = spark.read.parquet(write_version(next_vendor_snapshot(targets, changes), f"{run}/snapshots/vendors", run_id))
+    snapshot = write_version(next_vendor_snapshot(targets, changes), f"{run}/snapshots/vendors", run_id)
     write_outcomes(plan, run, run_id, "payables", "row_no")
     return plan.select("row_no", "action", "reason", "target_id", "matched_on"), snapshot
 
@@ -365,8 +369,8 @@ def invoice_sync(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 def deliver_invoices(
     spark: SparkSession, base: str, out_dir: str | None = None, vendors: DataFrame | None = None, pages: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The invoice plan and the bills as they are after it, with its payloads, snapshot and outcomes written.
+) -> tuple[DataFrame, str]:
+    """The invoice plan and the path of the bills as they are after it, with its payloads and outcomes written.
 
     `vendors` are the expense system's current vendors, if they changed since the pages landed.  `pages` are the landed
     pages or a store of their records; by default the folder's pages.
@@ -387,7 +391,7 @@ def deliver_invoices(
         ),
         f"{run}/outbox",
     )
-    snapshot = spark.read.parquet(write_version(next_bill_snapshot(bills, changes), f"{run}/snapshots/bills", run_id))
+    snapshot = write_version(next_bill_snapshot(bills, changes), f"{run}/snapshots/bills", run_id)
     write_outcomes(plan, run, run_id, "payables", "row_no")
     return plan.select("row_no", "action", "reason", "target_id", "vendor_target_id", "total"), snapshot
 
@@ -596,41 +600,57 @@ def payment_result_pairing(spark: SparkSession, base: str, as_of: str = "2025-12
     )
 
 
-def payables_batch(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def payables_batch(spark: SparkSession, base: str, out_dir: str | None = None, batch: str | None = None) -> DataFrame:
     """Vendors, then invoices, then payments as one batch; a failing stage does not stop later ones.
 
     Invoices see the vendors that the first stage left, and payments the bills that the second left.  After a
     failed stage the next one reads the landed pages instead.  The pages are parsed once, for all stages.
 
+    `batch` names the batch.  Run again under its name, it repeats only stages that failed or never ran, on the
+    pages as they were at first; no finished stage sends anything again.
+
     Returns one row per stage outcome: stage, key, action, reason (a failed stage gives one error row).
     """
-    current: dict[str, DataFrame] = {}
-    pages = store_records(_t(spark, base, "landed_pages"), f"{new_run_dir(spark, 'payables_batch', out_dir)}/records")
+    run = new_run_dir(spark, "payables_batch", out_dir, batch)
+    done = finished_stages(spark, run)
+    landed = _t(spark, base, "landed_pages")
+    if "records" in done:
+        pages = stored_records(landed, done["records"].state)
+    else:
+        path = f"{run}/records-{uuid.uuid4().hex}"
+        pages = store_records(landed, path)
+        note_finished(spark, run, "records", None, path)
 
-    def vendors() -> DataFrame:
-        plan, current["vendors"] = deliver_vendors(spark, base, out_dir, pages=pages)
-        return plan.withColumn("key", F.col("row_no").cast("string"))
+    def left_by(stage: str) -> DataFrame | None:
+        return spark.read.parquet(done[stage].state) if stage in done else None
 
-    def invoices() -> DataFrame:
-        plan, current["bills"] = deliver_invoices(spark, base, out_dir, current.get("vendors"), pages)
-        return plan.withColumn("key", F.col("row_no").cast("string"))
+    def vendors() -> tuple[DataFrame, str | None]:
+        plan, state = deliver_vendors(spark, base, out_dir, pages=pages)
+        return plan.withColumn("key", F.col("row_no").cast("string")), state
 
-    def payments() -> DataFrame:
-        return payment_scheduling(spark, base, out_dir=out_dir, bills=current.get("bills"), pages=pages).withColumn("key", F.col("bill_id"))
+    def invoices() -> tuple[DataFrame, str | None]:
+        plan, state = deliver_invoices(spark, base, out_dir, left_by("vendors"), pages)
+        return plan.withColumn("key", F.col("row_no").cast("string")), state
 
-    parts = []
-    for name, run in [("vendors", vendors), ("invoices", invoices), ("payments", payments)]:
+    def payments() -> tuple[DataFrame, str | None]:
+        return payment_scheduling(spark, base, out_dir=out_dir, bills=left_by("invoices"), pages=pages).withColumn("key", F.col("bill_id")), None
+
+    failed = []
+    for name, stage in [("vendors", vendors), ("invoices", invoices), ("payments", payments)]:
+        if name in done:
+            continue
         try:
-            parts.append(run().select(F.lit(name).alias("stage"), "key", "action", "reason"))
+            outcomes, state = stage()
+            path = f"{run}/outcomes-{uuid.uuid4().hex}"
+            outcomes.select(F.lit(name).alias("stage"), "key", "action", "reason").write.parquet(path)
+            note_finished(spark, run, name, path, state)
+            done = finished_stages(spark, run)
         except Exception as exc:  # a failed stage becomes an error row; later stages still run
             log.warning("payables stage %s failed: %s", name, exc)
-            parts.append(
-                spark.createDataFrame([(name, None, "error", str(exc))], "stage string, key string, action string, reason string")
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            failed.append((name, None, "error", str(exc)))
+    out = spark.createDataFrame(failed, OUTCOME)
+    finished = [note.outcomes for note in done.values() if note.outcomes]
+    return out.unionByName(spark.read.schema(OUTCOME).parquet(*finished)) if finished else out
 
 
 # ---------------------------------------------------------------- field differences and vendor checks

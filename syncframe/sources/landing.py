@@ -72,9 +72,13 @@ def store_records(pages: DataFrame, path: str) -> DataFrame:
 
     Every decoder reads the store like the pages themselves, but only its own endpoint and without parsing bodies.
     """
-    records = landed_records(pages)
-    records.write.mode("errorifexists").partitionBy("endpoint").parquet(path)
-    return pages.sparkSession.read.schema(records.schema).parquet(path)
+    landed_records(pages).write.mode("errorifexists").partitionBy("endpoint").parquet(path)
+    return stored_records(pages, path)
+
+
+def stored_records(pages: DataFrame, path: str) -> DataFrame:
+    """The store of records that was made of these pages before."""
+    return pages.sparkSession.read.schema(landed_records(pages).schema).parquet(path)
 
 
 def unusable_fetches(pages: DataFrame) -> DataFrame:

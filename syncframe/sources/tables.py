@@ -43,10 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A fresh folder for one run of a job, under `out_dir` or the shared folder."""
+def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None, run_id: str | None = None) -> str:
+    """A fresh folder for one run of a job, or the folder of the run `run_id`, under `out_dir` or the shared folder."""
     root = (out_dir or f"{shared_dir(spark)}/syncframe").rstrip("/")
-    return f"{root}/{job}/run={uuid.uuid4().hex}"
+    return f"{root}/{job}/run={run_id or uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,32 @@ def test_percentiles_skip_nan(spark):
     assert (p.p50, p.p99) == (2.0, 3.0)
 
 
+def test_values_at_every_position_match_a_sort(spark):
+    rng = random.Random(5)
+    series = {
+        "ties": [1.0] * 700 + [2.0] * 650 + [rng.random() for _ in range(150)],
+        "spread": [rng.lognormvariate(0, 3) for _ in range(1200)],
+        "ends": [float("inf"), float("-inf"), -0.0, 0.0, 5e-324],
+        "one": [7.0],
+    }
+    values = spark.createDataFrame([(k, v) for k, vs in series.items() for v in vs], "series string, value double").repartition(5)
+    places = [(k, p) for k, vs in series.items() for p in {1, 2, len(vs) // 2, len(vs) // 2 + 1, len(vs)} if 1 <= p <= len(vs)]
+    wanted = spark.createDataFrame(places, "series string, position long")
+    for near, accuracy in [([0.5], 100), ([0.0, 1.0], 100), ([0.5, 0.99], 10_000), ([0.25], 10)]:
+        got = {(r.series, r.position): r.value for r in metrics.values_at(values, wanted, near, accuracy).collect()}
+        assert got == {(k, p): sorted(series[k])[p - 1] for k, p in places}
+
+
+def test_few_values_are_put_in_order(spark, tmp_path):
+    values = spark.range(200_000).select(F.lit("hot").alias("series"), (F.hash("id") / 7.0).alias("value"))
+    wanted = spark.createDataFrame([("hot", 100_000)], "series string, position long")
+    folder = lambda: set(Path(spark.conf.get("spark.checkpoint.dir")).glob("syncframe/running_totals/*/blocks"))
+    before = folder()
+    assert metrics.values_at(values, wanted, [0.5]).count() == 1
+    (ordered,) = folder() - before
+    assert spark.read.parquet(str(ordered)).count() < 200
+
+
 def test_buckets_are_not_cumulative(spark):
     got = {r.bucket: r["count"] for r in metrics.buckets(_points(spark, [0.05, 0.3, 0.8, 1.5, 5]), [0.1, 0.5, 1, 2]).collect()}
     assert got == {"le_0.1": 1, "le_0.5": 1, "le_1": 1, "le_2": 1, "le_inf": 5}

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -136,3 +137,26 @@ def test_payables_batch_goes_on_after_a_failed_stage(spark, tmp_path):
     assert len(first) == 1 and first[0].action == "error"
     assert out.where(F.col("stage") == "invoices").count() > 0
     assert out.where(F.col("stage") == "payments").count() > 0
+
+
+def test_a_batch_goes_on_where_it_stopped(spark, tmp_path):
+    base, src = tmp_path / "tables", data_dir("odd")
+    base.mkdir()
+    copy = lambda name: spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(base / f"{name}.parquet"))
+    copy("vendor_feed")
+    copy("landed_pages")
+    run = lambda: payables.payables_batch(spark, str(base), out_dir=str(tmp_path / "out"), batch="monday").collect()
+    runs = lambda: {job: len(list(tmp_path.glob(f"out/{job}/run=*"))) for job in ("vendor_sync", "invoice_sync", "payment_scheduling")}
+    first = run()  # there are no invoices yet
+    assert [r.stage for r in first if r.key is None and r.action == "error"] == ["invoices"]
+    assert runs() == {"vendor_sync": 1, "invoice_sync": 1, "payment_scheduling": 1}
+    copy("invoice_feed")
+    second = run()
+    assert runs() == {"vendor_sync": 1, "invoice_sync": 2, "payment_scheduling": 1}
+    rows = lambda result, *stages: Counter(r for r in result if r.stage in stages)
+    assert rows(second, "vendors", "payments") == rows(first, "vendors", "payments")
+    assert len(rows(second, "invoices")) > 1
+    # bills made by the repeated stage used the vendors that the finished one left
+    plans = [spark.read.parquet(str(p)) for p in tmp_path.glob("out/invoice_sync/run=*/plan")]
+    assert [p.where("action = 'create'").count() > 0 for p in plans] == [True]
+    assert Counter(run()) == Counter(second) and runs()["invoice_sync"] == 2
