@@ -6,6 +6,8 @@ table of labelled addresses and decides those that no rule covers.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -23,20 +25,46 @@ RULES = {
     "net/fr/": "block",
 }
 
-#: Made-up site names that show what to block and what to allow where no rule decides.
-BLOCKED_NAMES = """
-adult-films adult-cams xxx-adult adult-chat adult-x casino-royal online-casino casino-slots casino-win free-spins free-bets
-sports-bets live-bets bets-today cheap-meds cheap-pills pills-online buy-pills diet-pills ads-server banner-ads ads-track
-track-clicks pixel-track spam-links link-farm spam-farm content-farm win-prizes lottery-win free-gifts you-win
+#: Words of site names that are to be blocked: gambling, adult content, pills, quick money, advertising, spam and cracks.
+BLOCKED_WORDS = """
+casino poker roulette blackjack jackpot slots bingo lottery betting bets gamble wager porn xxx adult nude erotic escort cams hentai
+viagra cialis pills meds steroids weightloss payday loans fastcash getrich crypto-profit forex prizes giveaway winner sweepstakes
+ads adserver banners popups clicks tracking tracker pixels affiliate spam backlinks linkfarm followers warez keygen cracked torrents replica
 """.split()
-ALLOWED_NAMES = """
-library gardening weather museum news university docs history recipes timetable thesaurus theatre astronomy cityhall cycling
-science thought north nation thesis station other together hospital lighthouse mathematics thunder health-care book-shop
-open-data city-guide school-board river-trust the-times thread method another brother leather earth south southern birth
-worth month strength healthy author authority cathedral athlete rhythm python-notes pathway bathroom clothing father gather
-through theory therapy thermal thistle think thinner third thirst thing things tion option motion nations editions
+#: Words of site names that are fine: everyday subjects.
+ALLOWED_WORDS = """
+library garden weather museum news university history recipes theatre astronomy cycling science hospital mathematics health books
+maps school river music travel hotel kitchen bakery coffee family parents children football tennis chess hiking mountain forest ocean
+animals birds horses dogs biology chemistry physics medicine nursing dentist pharmacy law justice government council election economy
+bank insurance taxes software python linux database network design fashion furniture flowers wedding photo camera film radio letters
+poetry language grammar dictionary translation church cathedral castle island village street bridge railway airport bicycle motor
+engine energy solar water recycling farming wine cheese bread fishing sailing climbing yoga dance painting pottery knitting jewelry
+additions credits trackside adulthood sunset betterment clickable scamper pixelart admission loanwords winery
 """.split()
-#: What surrounds a name; every name gets each of these, so that only names tell the two kinds apart.
+#: Words that say nothing about a site and stand in names of both kinds.
+COMPANIONS = "best online my top the club hub world live shop now zone free cheap buy get new old big night quick hot videos store tips".split()
+#: Beginnings of syllables; with a vowel behind them they make up names that mean nothing and are fine.
+ONSETS = "b br c ch cl d dr f fl g gr h j k l m n p pl pr qu r s sh sl st str t th tr v w wh y z".split()
+
+
+def example_names() -> dict[str, list[str]]:
+    """Made-up site names by verdict.
+
+    A word to block stands alone and beside fine words, companions and meaningless names, so that whatever is around it
+    carries no weight.  Fine words stand beside each other in the same way.
+    """
+    chance = random.Random(11)
+    meaningless = ["".join(chance.choice(ONSETS) + chance.choice("aeiou") for _ in range(2 + i % 2)) + chance.choice(["", "n", "r", "s"]) for i in range(400)]
+    others = ALLOWED_WORDS + COMPANIONS * 4 + meaningless
+
+    def named(words: list[str], times: int) -> list[str]:
+        pairs = [chance.sample([word, chance.choice(others)], 2) for word in words for _ in range(times)]
+        return words + [chance.choice(["-", ""]).join(pair) for pair in pairs]
+
+    return {"block": named(BLOCKED_WORDS, 20), "allow": named(ALLOWED_WORDS, 6) + named(COMPANIONS, 6) + meaningless}
+
+
+#: What surrounds a name; names of both kinds get these in turn, so that only names tell the two kinds apart.
 PAGES = ["www.{}.example.com/en/12", "{}.example.net/de/31077.html", "blog.{}.example.org/fr/8/", "m.{}.example.net/es/4105", "{}.example.org/en/90214"]
 
 
@@ -61,8 +89,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def character_ngrams(text: Column, sizes: tuple[int, ...] = (3, 4, 5)) -> Column:
     """All runs of the given numbers of characters."""
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda k, n=n: F.substr(text, k, F.lit(n))) for n in sizes]
-    return F.concat(*grams)
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substr(text, start, F.lit(n)))
+
+    return F.concat(*map(runs, sizes))
 
 
 def with_verdicts(pages: DataFrame, labelled: DataFrame, max_labelled: int = 20_000) -> DataFrame:
@@ -81,7 +112,7 @@ def with_verdicts(pages: DataFrame, labelled: DataFrame, max_labelled: int = 20_
     hashed = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=1 << 16, binary=True)
     grams = character_ngrams(F.concat(F.lit("^"), F.coalesce("host", F.lit("")), F.coalesce("path", F.lit("")), F.lit("$")))
     examples = hashed.transform(rows.select(grams.alias("_grams"), (F.col("verdict") == "block").cast("double").alias("label")))
-    model = LogisticRegression(featuresCol="_features", regParam=1e-3, maxIter=50).fit(examples)
+    model = LogisticRegression(featuresCol="_features", regParam=1e-4, standardization=False, maxIter=100).fit(examples)
     model = model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chances")
     scored = model.transform(hashed.transform(pages.withColumn("_grams", grams)))
     return scored.withColumn("block_score", F.get(vector_to_array("_chances"), F.lit(1))).drop("_grams", "_features", "_chances")
@@ -89,8 +120,7 @@ def with_verdicts(pages: DataFrame, labelled: DataFrame, max_labelled: int = 20_
 
 def labelled_examples(spark: SparkSession) -> DataFrame:
     """The built-in labelled addresses as host, path and verdict."""
-    named = [("block", BLOCKED_NAMES), ("allow", ALLOWED_NAMES)]
-    rows = [("http://" + page.format(name), verdict) for verdict, names in named for name in names for page in PAGES]
+    rows = [("http://" + PAGES[(i + k) % len(PAGES)].format(name), verdict) for verdict, names in example_names().items() for i, name in enumerate(names) for k in (0, 2)]
     host, path = host_and_path(F.col("url"))
     return spark.createDataFrame(rows, "url string, verdict string").select(host.alias("host"), path.alias("path"), "verdict")
 
@@ -103,7 +133,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] = RU
     host, path = host_and_path(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    decided = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
+    decided = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], F.lit(None).cast("string"))
     scored = with_verdicts(ruled, labelled)
     verdict = F.coalesce(decided, F.when(F.col("block_score") >= 0.5, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")

@@ -82,3 +82,15 @@ def test_pipeline(spark, data_root):
         kept = stage(spark, docs, f"{data_root}/sf0.001")
         assert kept.columns == docs.columns and 0 < kept.count()
         docs = kept.checkpoint()
+
+
+def test_copies_leave_the_pipeline_whatever_their_ids(spark, data_root):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(7, text), (7, text), (5, text + " more"), (None, text), (None, text), (8, "something else"), (8, "another text"), (9, None), (9, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string").repartition(4)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, data_root)
+    assert kept.columns == docs.columns
+    key = lambda r: (str(r[0]), str(r[1]))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=key) == sorted(rows[2:3] + rows[5:], key=key)
+    assert corpus_pipeline.without_near_duplicates(spark, docs.where("false"), data_root).count() == 0
