@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.llm import mixing, near_duplicates, packing, secrets, toxicity
+from syncframe.operators.keys import join_unique
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 
@@ -25,9 +26,19 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    groups = near_duplicates.jaccard_components(docs, size=5, percent=75)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so copies also go if they share a doc_id or have none.  Documents
+    without words are nobody's copies and stay.
+    """
+    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(numbered, f"{new_run_dir(spark, 'numbered_documents')}/rows")
+    groups = near_duplicates.jaccard_components(rows.select(F.col("row").alias("doc_id"), "document.text"), size=5, percent=75)
+    rank = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document.doc_id", "row")
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", rank.alias("rank")), "row")
+    kept = members.groupBy("component_id").agg(F.min("rank")["row"].alias("kept"), F.count("*").alias("members")).where("members > 1")
+    copies = join_unique(members, kept, ["component_id"], "inner").where("row != kept").select("row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
