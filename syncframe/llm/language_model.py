@@ -32,22 +32,26 @@ _PAIRS = "bucket int, keys binary, states binary, counts binary, run long, docs
 _PART = 4096
 #: Steps of a nat in which divergences are added up.
 _NAT = 1 << 20
+#: The halves of a state's key.
+_HALF, _LOWER_HALF = np.uint64(32), np.uint64(2**32 - 1)
 
 
 class Tree:
-    """The states of a suffix tree: sorted context hashes, each state's parent, and counts of what follows.
+    """The states of a suffix tree and counts of what follows them.
 
-    State 0 is the root, the empty context; state k is `keys[k - 1]`.
+    State 0 is the root, the empty context; state k is `keys[k - 1]`.  A key holds the state's parent in its upper half
+    and in its lower half the place in `words` of the word that the state adds before its parent.  Keys are sorted, so
+    parents come before their children.
     """
 
-    def __init__(self, keys: np.ndarray, parents: np.ndarray, depth: int):
-        self.keys, self.parents, self.depth = keys, parents, depth
-        self.tokens = np.zeros(len(keys) + 1)
-        self.nexts = np.zeros(len(keys) + 1)
+    def __init__(self, words: np.ndarray, keys: np.ndarray, depth: int):
+        self.words, self.keys, self.depth = words, keys, depth
+        self.parents = np.r_[np.uint64(0), keys >> _HALF].astype(np.int32)
+        self.tokens = self.nexts = np.zeros(len(keys) + 1)
 
-    def lines(self) -> np.ndarray:
-        """Every state's ancestors from the root down to itself; shorter lines repeat the root."""
-        chain = [np.arange(len(self.parents))]
+    def lines(self, states: np.ndarray) -> np.ndarray:
+        """The states' ancestors from the root down to themselves; shorter lines repeat the root."""
+        chain = [states]
         for _ in range(self.depth):
             chain.append(self.parents[chain[-1]])
         return np.stack(chain[::-1])
@@ -64,114 +68,132 @@ def _tokens(counts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tokens, np.arange(len(tokens)) - np.repeat(ends - counts, sizes)
 
 
-def _contexts(tokens: np.ndarray, place: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(positions with `depth` words before them in their text, hash of those words)."""
-    at = np.flatnonzero(place >= depth)
-    return at, words.mix(words.windows(tokens, depth)[at - depth] + np.uint64(depth))
-
-
-def _states(tokens: np.ndarray, place: np.ndarray, tree: Tree) -> np.ndarray:
-    """The longest state that ends before each token."""
-    state = np.zeros(len(tokens), np.int32)
-    if len(tree.keys):
-        for depth in range(1, tree.depth + 1):
-            at, keys = _contexts(tokens, place, depth)
-            if depth > 1:  # only where the shorter context is a state
-                longer = state[at] > 0
-                at, keys = at[longer], keys[longer]
-            found = np.minimum(np.searchsorted(tree.keys, keys), len(tree.keys) - 1)
-            hit = tree.keys[found] == keys
-            state[at[hit]] = found[hit] + 1
-    return state
-
-
-def _summed(*by: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct combinations of the given arrays, sorted, the sum of their counts, and each row's combination."""
-    order = np.lexsort(by[::-1])
-    fresh = np.zeros(len(order), bool)
-    if len(order):
-        fresh[0] = True
-        for x in by:
-            fresh[1:] |= x[order][1:] != x[order][:-1]
-    heads = np.flatnonzero(fresh)
-    group = np.empty(len(order), np.int64)
-    group[order] = np.cumsum(fresh) - 1
-    total = np.add.reduceat(counts[order], heads) if len(heads) else np.zeros(0, counts.dtype)
-    return *(x[order][heads] for x in by), total, group
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, sorted, and each value's place among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return ordered[fresh], place
+
+
+def _place_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in a sorted array; -1 if it does not."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    order = np.argsort(keys)  # sorted keys are found several times faster
+    found = np.empty(len(keys), np.int64)
+    found[order] = np.searchsorted(known, keys[order])
+    np.minimum(found, len(known) - 1, out=found)
+    return np.where(known[found] == keys, found, -1)
+
+
+def _states(names: np.ndarray, number: np.ndarray, place: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """The longest state that ends before each token, and the keys of all contexts one word longer than the tree.
+
+    Token k is `names[number[k]]`.
+    """
+    word = _place_in(tree.words, names).astype(np.int32)[number]
+    state = np.zeros(len(number), np.int32)
+    at = np.arange(len(number))
+    for depth in range(1, tree.depth + 2):  # only where the shorter context is a state
+        at = at[place[at] >= depth]
+        at = at[word[at - depth] >= 0]
+        keys = (state[at].astype(np.uint64) << _HALF) + word[at - depth].astype(np.uint64)
+        if depth <= tree.depth:
+            found = _place_in(tree.keys, keys)
+            at = at[found >= 0]
+            state[at] = found[found >= 0] + 1
+    return state, keys
+
+
+def _summed(number: np.ndarray, state: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of a number and a state, sorted, the sum of their counts, and each row's pair."""
+    pairs, group = _ranked((number.astype(np.uint64) << _HALF) + state.astype(np.uint64))
+    total = np.bincount(group, counts, len(pairs)).astype(np.int64)
+    return (pairs >> _HALF).astype(np.int64), (pairs & _LOWER_HALF).astype(np.int64), total, group
 
 
 def _followers(word: np.ndarray, state: np.ndarray, counts: np.ndarray, tree: Tree) -> tuple[np.ndarray, ...]:
     """How often each word follows each state, counted for all states that end before it."""
-    lines = tree.lines()[:, state]
+    lines = tree.lines(state)
     used = np.ones(lines.shape, bool)
     used[1:] = lines[1:] != lines[:-1]
-    words_of, counts_of = np.broadcast_to(word, lines.shape)[used], np.broadcast_to(counts, lines.shape)[used]
-    return _summed(words_of, lines[used], counts=counts_of)[:3]
+    names, number = _ranked(word)
+    number, state, total, _ = _summed(np.broadcast_to(number, lines.shape)[used], lines[used], np.broadcast_to(counts, lines.shape)[used])
+    return names[number], state, total
 
 
 def _frequent_contexts(texts: DataFrame, min_count: int, max_depth: int) -> Tree:
-    """The contexts that come before at least `min_count` training tokens."""
-    n_buckets = packed.bucket_count(texts.sparkSession)
+    """The contexts that come before at least `min_count` training tokens.
 
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, counts, hashes in packed.text_runs(batches, lower=True):
-            tokens, place = _tokens(counts, hashes)
-            for depth in range(1, max_depth + 1):
-                keys, n = np.unique(_contexts(tokens, place, depth)[1], return_counts=True)
-                yield packed.deal(keys, n_buckets, counts=n.astype(np.uint32))
+    The words of a frequent context are frequent, and so is the context without its first word.  So each depth counts
+    only what extends the contexts of the depth before.
+    """
+    spark = texts.sparkSession
+    n_buckets = packed.bucket_count(spark)
 
     def frequent(table: pa.Table) -> pa.Table:
         keys, counts = packed.gather(table, counts=np.uint32)
-        keys, total, _ = _summed(keys, counts=counts.astype(np.int64))
-        return pa.table({"keys": pa.array([packed.pack_sorted(keys[total >= min_count])], pa.binary())})
+        keys, place = _ranked(keys)
+        return pa.table({"keys": pa.array([packed.pack_sorted(keys[np.bincount(place, counts, len(keys)) >= min_count])], pa.binary())})
+
+    def found(local) -> np.ndarray:
+        dealt = texts.mapInArrow(local, "bucket int, keys binary, counts binary")
+        rows = dealt.groupBy("bucket").applyInArrow(frequent, "keys binary").toArrow()["keys"].to_pylist()
+        return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(packed.unpack_sorted, rows)]))
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, hashes in packed.text_runs(batches, lower=True):
+            keys, n = np.unique(hashes, return_counts=True)
+            yield packed.deal(keys, n_buckets, counts=n.astype(np.uint32))
+
+    known = found(count_words)
+    tree = Tree(known, np.arange(len(known), dtype=np.uint64), int(len(known) > 0))
+    while 0 < tree.depth < max_depth:
+        shared = spark.sparkContext.broadcast(tree)
+
+        def count_longer(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for _, counts, hashes in packed.text_runs(batches, lower=True):
+                tokens, place = _tokens(counts, hashes)
+                keys, n = np.unique(_states(*_ranked(tokens), place, shared.value)[1], return_counts=True)
+                buckets = packed.bucket_of(words.mix(keys), n_buckets)
+                order = np.argsort(buckets, kind="stable")
+                yield packed.deal(keys[order], n_buckets, buckets[order], counts=n[order].astype(np.uint32))
+
+        longer = found(count_longer)
+        shared.destroy()
+        if not len(longer):
+            break
+        tree = Tree(known, np.concatenate([tree.keys, longer]), tree.depth + 1)
+    return tree
 
-    dealt = texts.mapInArrow(local, "bucket int, keys binary, counts binary")
-    found = dealt.groupBy("bucket").applyInArrow(frequent, "keys binary").toArrow()["keys"].to_pylist()
-    known = np.sort(np.concatenate([np.zeros(0, np.uint64), *[packed.unpack_sorted(x) for x in found]]))
 
-    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each longer candidate with the same context without its first word, which is at least as frequent."""
-        seen = np.zeros(len(known), bool)
-        for _, counts, hashes in packed.text_runs(batches, lower=True):
-            tokens, place = _tokens(counts, hashes)
-            before = np.zeros(len(tokens), np.uint64)
-            for depth in range(1, max_depth + 1):
-                at, keys = _contexts(tokens, place, depth)
-                number = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                fresh = np.flatnonzero((known[number] == keys) & ~seen[number]) if len(known) else at[:0]
-                number, first = np.unique(number[fresh], return_index=True)
-                seen[number] = True
-                parent = before[at[fresh[first]]]
-                before[at] = keys
-                if len(number):
-                    yield pa.RecordBatch.from_pydict({"number": number, "depth": np.full(len(number), depth), "parent": parent.view(np.int64)})
-
-    of = texts.mapInArrow(shorter, "number long, depth long, parent long").distinct().toArrow().sort_by("number")
-    parents, depths = of["parent"].to_numpy().view(np.uint64), of["depth"].to_numpy()
-    parents = np.where(depths > 1, np.searchsorted(known, parents) + 1, 0)
-    return Tree(known, np.r_[0, parents].astype(np.int64), int(depths.max(initial=0)))
-
-
-def _deal_pairs(tokens, state, counts, n_buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
+def _deal_pairs(names, number, state, counts, n_buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
     """Rows of the distinct pairs (next word, state) of a run, and each token's pair."""
-    word, state, total, group = _summed(tokens, state, counts=counts)
-    return packed.deal(word, n_buckets, states=state.astype(np.uint32), counts=total.astype(np.uint32)), group
+    number, state, total, group = _summed(number, state, counts)
+    return packed.deal(names[number], n_buckets, states=state.astype(np.uint32), counts=total.astype(np.uint32)), group
 
 
 def learn_tree(texts: DataFrame, min_count: int = 16, max_depth: int = 2) -> Tree:
     """Fit the suffix tree on every text (columns doc_id and text, without null ids)."""
     n_buckets = packed.bucket_count(texts.sparkSession)
-    candidates = _frequent_contexts(texts, min_count, max_depth)
+    with packed.brief_shuffles(texts.sparkSession):
+        candidates = _frequent_contexts(texts, min_count, max_depth)
+    shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, counts, hashes in packed.text_runs(batches, lower=True):
             tokens, place = _tokens(counts, hashes)
-            yield _deal_pairs(tokens, _states(tokens, place, candidates), np.ones(len(tokens), np.int64), n_buckets)[0]
+            names, number = _ranked(tokens)
+            yield _deal_pairs(names, number, _states(names, number, place, shared.value)[0], np.ones(len(tokens), np.int64), n_buckets)[0]
 
     def divergence(table: pa.Table) -> pa.Table:
         word, state, counts = packed.gather(table, states=np.uint32, counts=np.uint32)
-        word, state, counts = _followers(word, state.astype(np.int64), counts.astype(np.int64), candidates)
-        in_parent = _counts_in(word, candidates.parents[state], word, state, counts)
+        word, state, counts = _followers(word, state.astype(np.int64), counts.astype(np.int64), shared.value)
+        in_parent = _counts_in(word, shared.value.parents[state], word, state, counts)
         gain = np.rint(np.where(state > 0, counts * (np.log(counts) - np.log(np.maximum(in_parent, 1))), 0) * _NAT).astype(np.int64)
         order = np.argsort(state, kind="stable")
         heads = packed.heads(state[order])
@@ -190,9 +212,11 @@ def learn_tree(texts: DataFrame, min_count: int = 16, max_depth: int = 2) -> Tre
         return pa.table({"state": found, "tokens": out[0], "nexts": out[1], "gain": out[2]})
 
     lists = "states array<long>, tokens array<long>, gain array<long>, nexts array<long>"
-    dealt = texts.mapInArrow(local, "bucket int, keys binary, states binary, counts binary")
-    parts = dealt.groupBy("bucket").applyInArrow(divergence, f"part int, {lists}")
-    stats = parts.groupBy("part").applyInArrow(total, "state long, tokens long, nexts long, gain long").toArrow()
+    with packed.brief_shuffles(texts.sparkSession):
+        dealt = texts.mapInArrow(local, "bucket int, keys binary, states binary, counts binary")
+        parts = dealt.groupBy("bucket").applyInArrow(divergence, f"part int, {lists}")
+        stats = parts.groupBy("part").applyInArrow(total, "state long, tokens long, nexts long, gain long").toArrow()
+    shared.destroy()
     tokens, nexts, gain = (np.zeros(len(candidates.parents)) for _ in range(3))
     for name, into in (("tokens", tokens), ("nexts", nexts), ("gain", gain)):
         into[stats["state"].to_numpy()] = stats[name].to_numpy()
@@ -201,10 +225,12 @@ def learn_tree(texts: DataFrame, min_count: int = 16, max_depth: int = 2) -> Tre
         gain += np.where(tokens > 0, tokens * (np.log(tokens[candidates.parents]) - np.log(tokens)), 0)
     kept = gain > nexts
     kept[0] = True
-    for line in candidates.lines().T:  # a state keeps the shorter contexts that lead to it
-        kept[line] |= kept[line[-1]]
+    for _ in range(candidates.depth):  # a state keeps the shorter contexts that lead to it
+        kept[candidates.parents[kept]] = True
     renamed = np.cumsum(kept) - 1
-    tree = Tree(candidates.keys[kept[1:]], renamed[candidates.parents[kept]], candidates.depth)
+    used, word = np.unique(candidates.keys[kept[1:]] & _LOWER_HALF, return_inverse=True)
+    keys = (renamed[candidates.parents[1:][kept[1:]]].astype(np.uint64) << _HALF) + word.astype(np.uint64)
+    tree = Tree(candidates.words[used.astype(np.int64)], keys, candidates.depth)
     tree.tokens, tree.nexts = tokens[kept], nexts[kept]
     return tree
 
@@ -229,6 +255,7 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
     """
     n_buckets = packed.bucket_count(docs.sparkSession)
     n_train, n_known = float(tree.tokens[0]), float(tree.nexts[0])
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
@@ -236,7 +263,8 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
             tokens, place = _tokens(counts, hashes)
             text = np.repeat(np.arange(len(counts)), counts + 1)
             run, number = (part << 32) + number, number + 1
-            pairs, group = _deal_pairs(tokens, _states(tokens, place, tree), train[text].astype(np.int64), n_buckets)
+            names, number_of = _ranked(tokens)
+            pairs, group = _deal_pairs(names, number_of, _states(names, number_of, place, shared.value)[0], train[text].astype(np.int64), n_buckets)
             pair, times = np.unique(text * len(text) + group, return_counts=True)
             text, pair = np.divmod(pair, len(group))
             sizes = np.bincount(text, minlength=len(ids))
@@ -250,13 +278,13 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
         """Replace the counts of each run's pairs by what the whole training text says about them."""
         if table["bucket"][0].as_py() < 0:
             return table
+        tree = shared.value
         word, state, counts = packed.gather(table, states=np.uint32, counts=np.uint32)
         state = state.astype(np.int64)
         seen = counts > 0
         followers = _followers(word[seen], state[seen], counts[seen].astype(np.int64), tree)
         chance = None
-        for level in tree.lines():
-            at = level[state]
+        for at in tree.lines(state):
             n = _counts_in(word, at, *followers)
             if chance is None:
                 total = n

@@ -10,6 +10,7 @@ position, which leaves long runs of equal bytes for the shuffle's own compressio
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,18 @@ def bucket_count(spark: SparkSession, per_partition: int = 4) -> int:
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside remove their shuffle files when they end, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def pack(values: np.ndarray) -> bytes:
     """An array's bytes, ordered by their position in the value."""
     values = np.ascontiguousarray(values)
@@ -52,9 +65,12 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)).astype(np.int32)
 
 
-def deal(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """Rows (bucket, keys, columns...) of records whose unsigned 64-bit keys are sorted."""
-    buckets = bucket_of(keys, n_buckets)
+def deal(keys: np.ndarray, n_buckets: int, buckets: np.ndarray | None = None, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows (bucket, keys, columns...) of records whose unsigned 64-bit keys are sorted.
+
+    Keys that are no hashes need `buckets` of their own; records are then sorted by bucket and key.
+    """
+    buckets = bucket_of(keys, n_buckets) if buckets is None else buckets
     cuts = np.flatnonzero(np.diff(buckets, prepend=np.int32(-1)))
     spans = list(zip(cuts, [*cuts[1:], len(keys)], strict=True))
     data = {"bucket": pa.array(buckets[cuts], pa.int32()), "keys": pa.array([pack_sorted(keys[a:b]) for a, b in spans], pa.binary())}
