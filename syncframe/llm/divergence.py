@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from syncframe.llm import packed, words
 from syncframe.llm.transducer import Transducer
-from syncframe.operators.keys import first_n_per_group, running_totals
+from syncframe.operators.keys import running_totals
 from syncframe.sources.tables import materialize, new_run_dir, read_table
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _DEALT = "lang string, shard int, sources array<string>, terms array<string>, counts array<long>"
+_COMPARED = "lang string, source string, number int, gaps array<long>, ordinals array<long>, values array<long>"
 _COUNTED = "lang string, shard int, source string, ordinals array<long>, counts array<long>"
 
 
@@ -147,31 +148,51 @@ def _shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 def _compare(top: int):
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        """A shard's part of every two sources' divergence, and each source's `top` terms."""
-        names = table["source"].to_pylist()
+        """One row per source: a shard's part of its divergence from every source, by their numbers, and its `top` terms."""
+        table = table.sort_by("number")
         sizes = pa.compute.fill_null(pa.compute.list_value_length(table["ordinals"]), 0).to_numpy()
         ordinals, term = np.unique(_flat(table, "ordinals").to_numpy(), return_inverse=True)
-        counts = np.zeros((len(names), len(ordinals)), np.int64)
-        counts[np.repeat(np.arange(len(names)), sizes), term] = _flat(table, "counts").to_numpy()
+        counts = np.zeros((len(table), len(ordinals)), np.int64)
+        counts[np.repeat(np.arange(len(table)), sizes), term] = _flat(table, "counts").to_numpy()
         totals, n_terms = table["total"].to_numpy(), table["n_terms"][0].as_py()
         shares = _shares(counts, (totals + n_terms)[:, None])
         whole = _shares(counts.sum(0), totals.sum() + n_terms)
-        rows = []
-        for k, name in enumerate(names):
-            gaps = ((shares[k] - shares) ** 2 // shares).sum(1)
-            rows += [(name, item, None, value) for item, value in zip(names, gaps.tolist(), strict=True) if item != name]
-            leads = np.flatnonzero((counts[k] > 0) & (shares[k] > whole))
-            values = (shares[k][leads] - whole[leads]) ** 2 // whole[leads]
+        gaps, best_terms, best_values = [], [], []
+        for own, count in zip(shares, counts, strict=True):
+            gaps.append(((own - shares) ** 2 // shares).sum(1))
+            leads = np.flatnonzero((count > 0) & (own > whole))
+            values = (own[leads] - whole[leads]) ** 2 // whole[leads]
             best = np.lexsort((leads, -values))[:top]
-            rows += [(name, None, o, v) for o, v in zip(ordinals[leads[best]].tolist(), values[best].tolist(), strict=True)]
-        kinds = {"source": pa.string(), "item": pa.string(), "ordinal": pa.int64(), "value": pa.int64()}
-        columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
-        found = {name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns, strict=True)}
-        return pa.table({"lang": pa.array([key[0].as_py()] * len(rows), pa.string()), **found})
+            best_terms.append(ordinals[leads[best]])
+            best_values.append(values[best])
+        lists = {name: pa.array(x, pa.list_(pa.int64())) for name, x in (("gaps", gaps), ("ordinals", best_terms), ("values", best_values))}
+        return pa.table({"lang": table["lang"], "source": table["source"], "number": table["number"], **lists})
 
     return compare
 
 
+def _rank(top: int):
+    def rank(key: tuple, table: pa.Table) -> pa.Table:
+        """A source's divergence from each other source and its `top` terms, from the parts of all shards."""
+        own = table["number"][0].as_py()
+        gaps = _flat(table, "gaps").to_numpy().reshape(len(table), -1).sum(0)
+        others = np.delete(np.arange(len(gaps)), own)
+        others = others[np.lexsort((others, -gaps[others]))]
+        ordinals, values = _flat(table, "ordinals").to_numpy(), _flat(table, "values").to_numpy()
+        best = np.lexsort((ordinals, -values))[:top]
+        n = len(others) + len(best)
+        return pa.table({
+            "lang": pa.array([key[0].as_py()] * n, pa.string()),
+            "source": pa.array([key[1].as_py()] * n, pa.string()),
+            "part": pa.array(["pair"] * len(others) + ["term"] * len(best), pa.string()),
+            "ordinal": np.r_[others, ordinals[best]].astype(np.int64),
+            "value": np.r_[gaps[others], values[best]].astype(np.int64),
+            "rank": np.r_[1 : len(others) + 1, 1 : len(best) + 1].astype(np.int32),
+        })
+
+    return rank
+
+
 def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> DataFrame:
     """Compare the sources of each language with each other, and with the language as a whole.
 
@@ -194,21 +215,24 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     totals = counted.select("lang", "source", F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x).alias("n")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"))
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
-    groups = materialize(groups.fillna(0, ["total", "n_terms"]), f"{out}/groups")
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    groups = materialize(groups.fillna(0, ["total", "n_terms"]).withColumn("number", number), f"{out}/groups")
 
     shards = vocabulary.select("lang", "shard").distinct()
     every = groups.join(shards, "lang").join(counted, ["lang", "shard", "source"], "left")
-    parts = every.groupBy("lang", "shard").applyInArrow(_compare(top), "lang string, source string, item string, ordinal long, value long")
+    parts = every.groupBy("lang", "shard").applyInArrow(_compare(top), _COMPARED)
+    parts = parts.groupBy("lang", "source").applyInArrow(_rank(top), "lang string, source string, part string, ordinal long, value long, rank int")
     parts = materialize(parts, f"{out}/parts")
 
-    silent = groups.where("n_terms = 0").select("lang", "source")
-    silent = silent.join(silent.withColumnRenamed("source", "item"), "lang").where("source != item").withColumn("value", F.lit(0).cast("long"))
-    pairs = parts.where("item is not null").groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).unionByName(silent)
-    by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
-    terms = parts.where("item is null").select("lang", "source", "ordinal", "value", (-F.col("value")).alias("least"))
-    terms = first_n_per_group(terms, ["lang", "source"], ["least", "ordinal"], top).join(vocabulary, ["lang", "ordinal"])
-    return pairs.unionByName(terms.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank"))
+    names = groups.select("lang", F.col("number").cast("long").alias("ordinal"), F.col("source").alias("item"))
+    columns = ["lang", "source", "part", "item", "value", "rank"]
+    pairs = parts.where("part = 'pair'").join(names, ["lang", "ordinal"]).select(columns)
+    terms = parts.where("part = 'term'").join(vocabulary.withColumnRenamed("term", "item"), ["lang", "ordinal"]).select(columns)
+    # Without a vocabulary all divergences are 0, and the others follow by name.
+    silent = groups.where("n_terms = 0").select("lang", "source", "number").join(names, "lang").where("number != ordinal")
+    rank = (F.col("ordinal") + F.when(F.col("ordinal") < F.col("number"), 1).otherwise(0)).cast("int")
+    silent = silent.withColumns({"part": F.lit("pair"), "value": F.lit(0).cast("long"), "rank": rank}).select(columns)
+    return pairs.unionByName(silent).unionByName(terms)
 
 
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:

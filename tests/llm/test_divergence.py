@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from brute import LOWER
 
-from syncframe.llm.divergence import source_divergence
+from syncframe.llm.divergence import _compare, source_divergence
 from syncframe.llm.transducer import Transducer
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -50,6 +51,14 @@ def test_divergence_against_plain_counts(spark):
     assert source_divergence(docs.where("false")).count() == 0
 
 
+def test_a_shard_compares_sources_in_one_row_each():
+    n = 30
+    rows = {"lang": ["en"] * n, "shard": [0] * n, "source": [f"s{k:02}" for k in range(n)], "number": list(range(n)), "total": [10] * n, "n_terms": [2] * n}
+    table = pa.table({**rows, "ordinals": [[0, 1]] * n, "counts": [[k % 10, 10 - k % 10] for k in range(n)]})
+    got = _compare(5)((pa.scalar("en"), pa.scalar(0)), table)
+    assert got["source"].to_pylist() == rows["source"] and {len(x) for x in got["gaps"].to_pylist()} == {n}
+
+
 def test_transducer_numbers_terms_in_byte_order():
     rnd = random.Random(3)
     terms = sorted({"".join(rnd.choices("abcé", k=rnd.randint(1, 7))).encode() for _ in range(2000)})
