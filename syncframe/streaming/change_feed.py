@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from syncframe.functions import change_time
 from syncframe.operators.hr import EMP_KEY
 from syncframe.plans.expense import EMPLOYMENT_COLS, USER_FIELDS, apply_user_plan, desired_users, plan_users
-from syncframe.sources.tables import feed_path, feed_schema, materialize, new_run_dir, read_table
+from syncframe.sources.tables import feed_stream, materialize, new_run_dir, read_table
 from syncframe.streaming.versions import committed_versions, write_batch_version
 
 ORDER_COLS = ["dated", "changed_us", "row_no"]
@@ -57,7 +57,7 @@ def change_stream_sync(
     spark: SparkSession,
     base: str,
     state_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the change feed to its end (available-now trigger) and return the resulting plan.
 
@@ -66,13 +66,7 @@ def change_stream_sync(
     same folder to resume a stopped run or to pick up files that arrived since.
     """
     root = state_dir or new_run_dir(spark, "change_stream_sync")
-    schema = feed_schema(spark, base, "employment")
-    feed = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_path(base, "employment"))
-        .select(*EMPLOYMENT_COLS)
-    )
+    feed = feed_stream(spark, base, "employment", files_per_batch).select(*EMPLOYMENT_COLS)
     ordered = with_change_order(feed)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from syncframe.operators.runs import ACTION_CLASSES, action_class
-from syncframe.sources.tables import feed_path, feed_schema, new_run_dir
+from syncframe.sources.tables import feed_stream, new_run_dir
 from syncframe.streaming.versions import committed_versions, write_batch_version
 
 COUNTS = ["total", *ACTION_CLASSES.keys()]
@@ -60,20 +60,14 @@ def current_counts(spark: SparkSession, updates_root: str, schema) -> DataFrame:
     return u.groupBy("run_id", "day").agg(F.max_by(F.struct(*COUNTS), "_batch").alias("c")).select("run_id", "day", "c.*")
 
 
-def run_summary_stream(spark: SparkSession, base: str, state_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def run_summary_stream(spark: SparkSession, base: str, state_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per (run_id, UTC day): outcome counts and success rate, kept current batch by batch.
 
     `state_dir` holds the checkpoint (with the aggregation state) and the update versions; pass the
     same folder to resume or to take in outcome files that arrived since.
     """
     root = state_dir or new_run_dir(spark, "run_summary_stream")
-    schema = feed_schema(spark, base, "outcomes")
-    source = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_path(base, "outcomes"))
-    )
-    counts = counts_per_run_day(source.select("run_id", "action", "ts"))
+    counts = counts_per_run_day(feed_stream(spark, base, "outcomes", files_per_batch).select("run_id", "action", "ts"))
     updates_root = f"{root}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:

@@ -104,6 +104,15 @@ def test_run_summary_stream_equals_batch(spark, feed):
     assert got == _rows(with_rate(counts_per_run_day(read_table(spark, str(src), "outcomes"))))
 
 
+def test_small_files_share_a_batch(spark, feed):
+    src, landing, files, tmp = feed
+    for f in files[3:]:
+        shutil.copy(f, landing / f.name)
+    got = _rows(run_summary_stream(spark, str(landing), str(tmp / "summary")))
+    assert got == _rows(with_rate(counts_per_run_day(read_table(spark, str(src), "outcomes"))))
+    assert len(list((tmp / "summary" / "updates").glob("batch=*"))) == 1
+
+
 def test_batch_versions_are_written_once(spark, tmp_path):
     from syncframe.streaming.versions import committed_versions, write_batch_version
 
