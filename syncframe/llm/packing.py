@@ -57,7 +57,7 @@ class _Pieces(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         ranks = _merge_ranks(tokenizer_file)
-        # The same vocabulary in tiktoken encodes single words several times faster.
+        # The same vocabulary in tiktoken encodes several times faster.
         self.fast = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
 
     def encode(self, text: str) -> bytes:
@@ -72,8 +72,11 @@ class _Pieces(dict):
         return ids
 
     def of_text(self, text: str) -> bytes:
-        """A byte-level tokenizer never joins a word with the space after it, so words can be looked up one by one."""
-        if _UNEVEN_SPACE.search(text):
+        """A byte-level tokenizer never joins a word with the space after it, so words can be looked up one by one.
+
+        tiktoken encodes a whole text faster than that.
+        """
+        if self.fast or _UNEVEN_SPACE.search(text):
             return self.encode(text)
         first, *rest = text.replace("\n", " \n").split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, rest))

@@ -75,6 +75,12 @@ def test_pieces_round_trip_and_fill_sequences(spark):
     assert packing.pack_documents(docs.where("false"), TOKENIZER).count() == 0
 
 
+def test_encoding_keeps_no_words_in_memory():
+    known = packing._Pieces(TOKENIZER)
+    ids = np.frombuffer(known.of_text("one two\nthree rare words"), "<u4").tolist()
+    assert ids == Tokenizer.from_file(TOKENIZER).encode("one two\nthree rare words", add_special_tokens=False).ids and not known
+
+
 def test_pipeline(spark, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
