@@ -14,7 +14,7 @@ def test_the_next_vendor_sync_leaves_archived_vendors_archived(spark, tmp_path):
     snapshot = spark.read.parquet(str(next(tmp_path.glob("vendor_archive/*/snapshots/vendors"))))
     assert archived and {r.vendor_id for r in snapshot.where("status = 'archived'").collect()} >= archived
     _, after = payables.deliver_vendors(spark, base, str(tmp_path), snapshot.drop("version"))
-    assert {r.vendor_id for r in after.where("status = 'archived'").collect()} >= archived
+    assert {r.vendor_id for r in spark.read.parquet(after).where("status = 'archived'").collect()} >= archived
 
 
 def test_rows_without_a_key_do_not_meet_in_one_task(spark):
