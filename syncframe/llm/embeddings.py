embedding_near_dedup moves each vector less often and compares fewer pairs

Symptom: Grouping near-duplicate vectors took 551 CPU seconds per GB, and shuffled 117 MB for an input of 20 MB.
Evidence: Stage times showed the last join sorting and comparing whole vectors as its key, and Python turning every vector into lists of numbers. Cells also compared all their vectors with each other, even those only copied in from beyond a border.
Fix: Rows find their vector's result by 128 bits of hashes, floats stay floats on their way, Arrow columns become arrays directly, and only a cell's own vectors look for partners.
Effect: at 0.6 GB of input CPU 282 -> 239 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 46 MB; at 6 GB of input CPU 7760 -> 1109 s, shuffle 7.73 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.18 GB, longest task 172 -> 22 s, peak JVM execution memory of a task 210 -> 143 MB; with hot keys, at 0.6 GB of input CPU 294 -> 280 s, shuffle 0.15 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 43 MB.

@@ -4,7 +4,8 @@ On unit vectors a cosine bound is a bound on Euclidean distance.  Some vectors o
 and every vector belongs to the cell of its nearest pivot.  By the triangle inequality a partner in another
 cell can only exist within that bound of the border between the two, so vectors near a border are copied to
 the cell beyond it.  Every cell then finds all partners of its own vectors by itself.  Equal vectors are
-joined once and counted as often as they occur.
+joined once and counted as often as they occur.  Rows find the result of their vector by 128 bits of hashes,
+which among 10 billion different vectors coincide with a chance below 1 in 10^18.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ _BLOCK = 512
 
 def _unit(column: pa.Array) -> np.ndarray:
     """The vectors of a list column as rows of length one, in double precision."""
-    rows = np.array(column.to_pylist(), np.float64)
-    return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
+    rows = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    rows /= np.sqrt((rows * rows).sum(1, keepdims=True))
+    return rows
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -33,16 +35,23 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _join_cell(table: pa.Table, least: float) -> pa.Table:
-    """Links of a cell's own vectors (n_links) and, for all of its vectors, one they are connected with."""
+    """Links of a cell's own vectors (n_links) and, for all of its vectors, one they are connected with.
+
+    Only own vectors look for partners: two vectors from beyond the border meet in the cell of either.
+    """
     ids, copies, own = (table[c].to_numpy() for c in ("id", "copies", "own"))
-    unit = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(len(ids), -1)
+    unit = _unit(table["v"].combine_chunks())
     links = np.zeros(len(ids), np.int64)
-    for at in range(0, len(ids), _BLOCK):
-        linked = unit[at : at + _BLOCK] @ unit.T >= least
-        linked[np.arange(len(linked)), np.arange(at, at + len(linked))] = True
-        links[at : at + _BLOCK] = linked @ copies - 1
+    paired = np.zeros(len(ids), bool)
+    mine = np.flatnonzero(own)
+    for at in range(0, len(mine), _BLOCK):
+        rows = mine[at : at + _BLOCK]
+        linked = unit[rows] @ unit.T >= least
+        linked[np.arange(len(rows)), rows] = True
+        links[rows] = linked @ copies - 1
+        paired |= linked[links[rows] >= copies[rows]].any(0)  # those with a partner that isn't a copy
     group = np.arange(len(ids))
-    waiting = np.flatnonzero(links >= copies)  # those with a partner that isn't a copy
+    waiting = np.flatnonzero(paired)
     while len(waiting):
         first, front, waiting = waiting[0], waiting[:1], waiting[1:]
         while len(front) and len(waiting):
@@ -65,16 +74,19 @@ def embedding_components(vectors: DataFrame, min_cosine: float = 0.93, cell_rows
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "embeddings")
-    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"), F.col("label").cast("string").alias("label"))
+    # Floats are moved as they are, half as large as doubles; all computing is in double precision.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("v"), F.col("label").cast("string").alias("label"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("v", lambda x: x != 0)
-    space = F.concat_ws(":", F.size("v").cast("string"), "label")
-    distinct = vectors.where(usable).groupBy(space.alias("space"), "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, f"{folder}/distinct")
+    vectors = vectors.withColumn("space", F.concat_ws(":", F.size("v").cast("string"), "label"))
+    hashes = F.struct(F.xxhash64("space", "v"), F.xxhash64(F.lit(1), "space", "v"))
+    distinct = vectors.where(usable).groupBy("space", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("hashes", hashes), f"{folder}/distinct")
 
     # The vectors with the smallest hashes are pivots; their number follows the size of each label.
     share = F.lit(2.0**64 / cell_rows)
-    pivots = distinct.where(F.xxhash64("id").cast("double") + 2.0**63 < share).select("space", "id", "v").orderBy("id").toPandas()
+    pivots = distinct.where(F.xxhash64("id").cast("double") + 2.0**63 < share).select("space", "v").toPandas()
     places = {s: np.array(g["v"].tolist(), np.float64) for s, g in pivots.groupby("space")}
     places = {s: p / np.sqrt((p * p).sum(1, keepdims=True)) for s, p in places.items()}
     reach = float(np.sqrt(2 - 2 * min_cosine)) + 1e-9
@@ -96,19 +108,18 @@ def embedding_components(vectors: DataFrame, min_cosine: float = 0.93, cell_rows
                     near = beyond <= reach
                     near[np.arange(len(unit)), own_cell] = True
                     row, cell = np.nonzero(near)
-                columns = [pa.array([name] * len(row)), pa.array(cell), part["id"].take(pa.array(row)), part["copies"].take(pa.array(row))]
-                columns += [pa.array(own_cell[row] == cell), pa.array([unit[r].tobytes() for r in row], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["space", "cell", "id", "copies", "own", "unit"])
+                copied = part.select(["space", "id", "copies", "v"]).take(pa.array(row))
+                yield copied.append_column("cell", pa.array(cell)).append_column("own", pa.array(own_cell[row] == cell))
 
-    cells = distinct.mapInArrow(to_cells, "space string, cell long, id long, copies long, own boolean, unit binary")
+    cells = distinct.select("space", "id", "copies", "v").mapInArrow(to_cells, f"space string, id long, copies long, v {kind}, cell long, own boolean")
     found = cells.groupBy("space", "cell").applyInArrow(lambda t: _join_cell(t, min_cosine), "id long, n_links long, linked long")
     found = materialize(found, f"{folder}/found")
     groups = components(found.where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b")))
     named = found.where("n_links is not null").select("id", "n_links").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = distinct.join(named.join(smallest, "component").select("id", "n_links", "component_id"), "id").select("space", "v", "n_links", "component_id")
+    named = distinct.join(named.join(smallest, "component").select("id", "n_links", "component_id"), "id").select("hashes", "n_links", "component_id")
     named = materialize(named, f"{folder}/named")
-    joined = vectors.select("vec_id", F.when(usable, space).alias("space"), F.when(usable, F.col("v")).alias("v")).join(named, ["space", "v"], "left")
+    joined = vectors.select("vec_id", F.when(usable, hashes).alias("hashes")).join(named, "hashes", "left")
     return joined.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 
+import pyarrow as pa
 from brute import LOWER, WORD, components, made_up_texts
 
 from syncframe.llm import graph
-from syncframe.llm.embeddings import embedding_components
+from syncframe.llm.embeddings import _join_cell, embedding_components
 from syncframe.llm.near_duplicates import jaccard_components
 from syncframe.llm.repeats import remove_repeats
 
@@ -82,6 +84,23 @@ def test_near_duplicate_vectors(spark):
     assert embedding_components(df.where("false")).count() == 0
 
 
+def test_rows_find_their_vector_without_moving_it(spark):
+    x, y, zero = [1.0, 0.0, 0.1], [0.0, 1.0, 0.1], [0.0] * 3
+    rows = [(1, x, 1), (2, x, 1), (2, x, 1), (3, [1.0, -0.0, 0.1], 1), (4, [1.0, 0.1, 0.1], 1), (5, y, 1), (6, x, 2), (None, x, 1), (7, None, 1), (8, zero, 1), (8, zero, 1), (9, x, None)]
+    want = [(1, 4, 1), (2, 4, 1), (2, 4, 1), (3, 4, 1), (4, 4, 1), *[(k, 0, k) for k in (5, 6, 7, 8, 8, 9)]]
+    for number in ("float", "double"):
+        groups = embedding_components(spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>, label int"))
+        assert sorted((r.vec_id, r.n_links, r.component_id) for r in groups.collect()) == want
+        moved = [line for line in groups._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line or "Exchange" in line]
+        assert moved and not any(re.search(r"\bv#", line) for line in moved)
+
+
+def test_border_vectors_look_for_no_partners():
+    near = [math.cos(0.1), math.sin(0.1)]
+    cell = pa.table({"id": [1, 2, 3, 4], "copies": [1, 1, 1, 1], "own": [True, True, False, False], "v": [[1.0, 0.0], near, [0.0, 1.0], [0.0, 1.0]]})
+    assert _join_cell(cell, 0.93).to_pydict() == {"id": [1, 2, 3, 4], "n_links": [1, 1, None, None], "linked": [1, 1, 3, 4]}
+
+
 def test_components(spark):
     rnd = random.Random(2)
     links = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(200)] + [(k, k + 1) for k in range(1000, 1040)]
