mileage_driver_sync writes the next snapshot without shuffling its changes

Symptom: The driver sync shuffled 268 MB for an input of 50 MB.
Evidence: 70 MB were planned changes, shuffled to join target rows that the plan had already found. Another exchange carried labels that had been added before the join with the target.
Fix: The plan keeps each driver's target row, and the snapshot only looks up the target rows without a change. The target's manager is joined before the labels are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 986 s, shuffle 2.70 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.89 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 344 -> 445 MB; at 6 GB of input CPU 2859 -> 2719 s, shuffle 16.09 -> 11.22 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 5.31 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 621 -> 512 MB; with hot keys, at 1 GB of input CPU 953 -> 940 s, shuffle 2.68 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.88 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 344 -> 445 MB.

@@ -121,6 +121,13 @@ def built_drivers(spark: SparkSession, base: str, target: DataFrame | None = Non
     x = assemble_employees(
         asg, employment=employment, person=_t(spark, base, "person").select(*_PERSON_COLS), supervisor=sup, driver="assignment"
     )
+    if target is not None:
+        # Joined before the labels are added, which would make the shuffled rows wider.
+        t = pick_per_key(target.select("client_employee_id1", "row_no", "custom_variables"), ["client_employee_id1"], keep="last")
+        t = t.select(F.col("client_employee_id1").alias("employee_number"), first_attribute("custom_variables", MANAGER_ATTRIBUTE).alias("target_manager"))
+        x = x.join(t, "employee_number", "left")
+    else:
+        x = x.withColumn("target_manager", F.lit(None).cast("string"))
     flat = x.select(
         "*",
         F.col("emp.org_level1_code").alias("org_level1_code"),
@@ -134,13 +141,7 @@ def built_drivers(spark: SparkSession, base: str, target: DataFrame | None = Non
     programs = programs if programs is not None else enrich.default_programs(employment)
     flat = enrich.assign_program(flat, programs)
     hr_manager = F.when(F.col("sup").isNotNull(), trimmed(full_name(F.col("sup.supervisor_first_name"), F.col("sup.supervisor_last_name"))))
-    flat = flat.withColumn("hr_manager", hr_manager)
-    if target is not None:
-        t = pick_per_key(target.select("client_employee_id1", "row_no", "custom_variables"), ["client_employee_id1"], keep="last")
-        t = t.select(F.col("client_employee_id1").alias("employee_number"), first_attribute("custom_variables", MANAGER_ATTRIBUTE).alias("_tm"))
-        flat = flat.join(t, "employee_number", "left").withColumn("manager_name", F.coalesce("hr_manager", "_tm")).drop("_tm")
-    else:
-        flat = flat.withColumn("manager_name", F.col("hr_manager"))
+    flat = flat.withColumn("hr_manager", hr_manager).withColumn("manager_name", F.coalesce("hr_manager", "target_manager")).drop("target_manager")
     status = mileage_status(
         first_given(F.col("emp.date_of_termination"), F.col("emp.termination_date")),
         F.col("emp.employee_status_code"),
@@ -175,14 +176,14 @@ def latest_targets(target: DataFrame) -> DataFrame:
 
 def plan_drivers(drivers: DataFrame, target: DataFrame, as_of: str, days: int | None, job_codes: Sequence[str]) -> DataFrame:
     """skip missing_id / terminated / no_employment / no_program, else update when the target has
-    the driver, else create."""
+    the driver, else create.  The target's row stays with the driver, its columns named t_*."""
     x = drivers.withColumn("date_time_changed", F.col("asg.date_time_changed"))
     x = changed_since(x, days, f"{as_of}T00:00:00" if len(as_of) == 10 else as_of).drop("date_time_changed", "changed_at")
     if job_codes:
         x = x.where(job_code_match(F.col("emp.primary_job_code"), job_codes))
     t = latest_targets(target).select(
-        F.col("client_employee_id1").alias("employee_number"), F.col("end_date").alias("t_end_date"), F.lit(True).alias("_in_target"),
-        *[F.col(c).alias(f"t_{c}") for c in ["start_date", "custom_variables"]],
+        F.col("client_employee_id1").alias("employee_number"), F.lit(True).alias("_in_target"),
+        *[F.col(c).alias(f"t_{c}") for c in target.columns if c != "client_employee_id1"],
     )
     x = x.join(t, "employee_number", "left")
     terminated = F.coalesce(strict_date("t_end_date") <= date_lit(as_of), F.lit(False))
@@ -254,33 +255,28 @@ def mileage_driver_sync(
 
 
 def next_driver_snapshot(target: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
-    """Target drivers overlaid with planned changes (updates keep their start date), plus creates."""
-    cur = latest_targets(target)
-    new = changes.select(
-        F.col("employee_number").alias("client_employee_id1"),
-        F.col("action").alias("_action"),
-        F.col("program_id").alias("d_program_id"),
-        *[F.col(c).alias(f"d_{c}") for c in ["first_name", "last_name", "email", "address1", "address2", "city", "state_province", "country", "postal_code", "phone", "alternate_phone"]],
-        F.coalesce(_text_date("start_date"), F.lit(as_of)).alias("d_start_date"),
-        *[_text_date(c).alias(f"d_{c}") for c in ["end_date", "leave_start_date", "leave_end_date"]],
-        F.col("custom_variables").alias("d_custom_variables"),
-    )
-    x = cur.join(new, "client_employee_id1", "full_outer")
+    """Target drivers overlaid with planned changes (updates keep their start date), plus creates.
+
+    A planned change already holds its driver's target row (t_*), so only the other target rows are looked up.
+    """
+    dates = {c: _text_date(c) for c in ["end_date", "leave_start_date", "leave_end_date"]}
+    texts = ["first_name", "last_name", "email", "address1", "address2", "city", "state_province", "country", "postal_code", "phone", "alternate_phone"]
+    new = {c: blank_null(F.col(c)) for c in texts} | {c: blank_null(d) for c, d in dates.items()}
+    new |= {c: F.col(c) for c in ["program_id", "custom_variables"]}
     cols = []
     for f in target.columns:
         if f in ("row_no", "client_employee_id1"):
             continue
-        d = f"d_{f}"
+        old = F.col(f"t_{f}")
         if f == "start_date":
-            cols.append(F.when(F.col("_action") == "create", F.col(d)).otherwise(F.col(f)).alias(f))
-        elif d in new.columns:
-            cols.append(F.coalesce(blank_null(F.col(d)) if f != "program_id" and f != "custom_variables" else F.col(d), F.col(f)).alias(f))
-        else:
-            cols.append(F.col(f))
+            old = F.when(F.col("action") == "create", F.coalesce(_text_date(f), F.lit(as_of))).otherwise(old)
+        cols.append((F.coalesce(new[f], old) if f in new else old).alias(f))
+    changed = changes.select(F.col("t_row_no").alias("row_no"), F.col("employee_number").alias("client_employee_id1"), *cols)
+    others = latest_targets(target).join(changes.select(F.col("employee_number").alias("client_employee_id1")), "client_employee_id1", "left_anti")
+    x = changed.unionByName(others)
     # New drivers follow the last row, so the next run can tell which row of a driver is the latest.
     last = target.agg(F.coalesce(F.max("row_no"), F.lit(0))).first()[0]
-    row_no = F.coalesce("row_no", F.lit(last + 1) + F.monotonically_increasing_id()).alias("row_no")
-    return x.select(row_no, "client_employee_id1", *cols)
+    return x.withColumn("row_no", F.coalesce("row_no", F.lit(last + 1) + F.monotonically_increasing_id()))
 
 
 def driver_drift(spark: SparkSession, base: str) -> DataFrame:
