audit_new_hires shuffles only the columns that it checks

Symptom: The new-hire audit shuffled 81 MB for an input of 50 MB.
Evidence: Picking one row per employee keeps whole rows, so Spark could not prune columns, and every later shuffle carried them.
Fix: The audit names the HR columns it uses, and the others stay null before the pick.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 376 s, shuffle 0.67 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 411 -> 378 MB; at 6 GB of input CPU 890 -> 782 s, shuffle 4.86 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 387 -> 455 MB; with hot keys, at 1 GB of input CPU 428 -> 359 s, shuffle 0.67 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 411 -> 378 MB.

@@ -107,19 +107,32 @@ def attribute_list() -> Column:
     return F.filter(attrs, lambda a: a["value"].isNotNull() & (F.trim(a["value"]) != ""))
 
 
-def built_drivers(spark: SparkSession, base: str, target: DataFrame | None = None, programs: DataFrame | None = None) -> DataFrame:
+def _filled(table: DataFrame, used: Sequence[str] | None) -> DataFrame:
+    """The table with all columns but the `used` ones left null, so that they take no room in a shuffle."""
+    if used is None:
+        return table
+    return table.select(*[F.col(f.name) if f.name in used else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema])
+
+
+def built_drivers(
+    spark: SparkSession, base: str, target: DataFrame | None = None, programs: DataFrame | None = None, used: Sequence[str] | None = None
+) -> DataFrame:
     """Every assigned employee built as a driver, with program, derived status, manager and attributes.
 
     Manager name is the HR supervisor's name, else (when a target snapshot is given) the target's
-    first Manager Name attribute.
+    first Manager Name attribute.  A caller that needs few fields names their HR columns in `used`; what is
+    built from other columns is then not filled.
     """
     employment = _t(spark, base, "employment").select(*_EMP_COLS)
     asg = _t(spark, base, "assignment").select(
         "row_no", *EMP_KEY, "employee_id", "primary_project_code", "primary_project_description", "date_time_changed"
     )
     sup = _t(spark, base, "supervisor").select("row_no", *EMP_KEY, "supervisor_first_name", "supervisor_last_name")
+    person = _t(spark, base, "person").select(*_PERSON_COLS)
+    if used is not None:
+        used = ["row_no", *EMP_KEY, "employee_id", "primary_job_code", *used]
     x = assemble_employees(
-        asg, employment=employment, person=_t(spark, base, "person").select(*_PERSON_COLS), supervisor=sup, driver="assignment"
+        _filled(asg, used), employment=_filled(employment, used), person=_filled(person, used), supervisor=_filled(sup, used), driver="assignment"
     )
     if target is not None:
         # Joined before the labels are added, which would make the shuffled rows wider.
@@ -344,7 +357,8 @@ def _audit_rows(rows: DataFrame, keys: Sequence[str], checks: Sequence[tuple[str
 
 def audit_new_hires(spark: SparkSession, base: str) -> DataFrame:
     """New-hire audit of every assigned employee against the mileage system."""
-    x = built_drivers(spark, base)
+    contact = ["first_name", "last_name", "email_address", "address_line1", "address_city", "address_state", "address_zip_code"]
+    x = built_drivers(spark, base, used=[*contact, "original_hire_date"])
     in_target = latest_targets(_t(spark, base, "driver_target").select("client_employee_id1", "row_no")).select(
         F.col("client_employee_id1").alias("employee_number"), F.lit(True).alias("_in")
     )

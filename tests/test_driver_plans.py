@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from syncframe.plans.mileage import next_driver_snapshot, plan_drivers
+from oracle import data_dir
+from syncframe.plans.mileage import audit_new_hires, next_driver_snapshot, plan_drivers
 
 TEXTS = ["first_name", "last_name", "email", "address1", "address2", "city", "state_province", "country", "postal_code", "phone", "alternate_phone"]
 DATES = ["end_date", "leave_start_date", "leave_end_date"]
@@ -35,3 +36,9 @@ def test_snapshot_overlays_changes_without_shuffling_them(spark):
     ]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan and "FullOuter" not in plan
+
+
+def test_new_hire_audit_reads_only_what_it_checks(spark):
+    plan = audit_new_hires(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "original_hire_date#" in plan and "address_city#" in plan
+    assert not [c for c in ("job_title", "last_hire_date", "home_phone", "address_line2", "primary_project_description") if f"{c}#" in plan]
